@@ -90,13 +90,22 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> D
 def association_rules(w: Warehouse, min_support: float = MIN_SUPPORT,
                       min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT,
                       top: int = TOP_RULES) -> DataFrame:
-    baskets = race_baskets(w).select("items")
+    """Top rules by lift over the race baskets of the warehouse."""
+    return mine_rules(race_baskets(w), min_support, min_confidence, min_lift, top)
+
+
+def mine_rules(baskets: DataFrame, min_support: float = MIN_SUPPORT,
+               min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT,
+               top: int = TOP_RULES) -> DataFrame:
+    """Rules A -> C (both sides any size, disjoint) over an ``items`` array column."""
+    spark = baskets.sparkSession
+    baskets = baskets.select("items")
     n = baskets.count()
     distinct_items = baskets.select(F.explode("items").alias("i")).distinct().count()
     schema = ("antecedent string, consequent string, support double, confidence double, "
               "lift double, leverage double, conviction double, count bigint")
     if n < MIN_TRANSACTIONS or distinct_items < 2:
-        return w.spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     sets = frequent_itemsets(baskets, min_support).select(
         F.array_sort("items").alias("items"), (F.col("freq") / F.lit(n)).alias("support"))
     supports = sets.select(_set_key(F.col("items")).alias("key"), "support")

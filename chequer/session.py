@@ -8,6 +8,7 @@ built by :func:`local_session` sets one only when none is configured.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,10 +44,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared working folder named by the session, required for staged writes."""
+    """The shared working folder named by the session, required for staged writes.
+
+    On a cluster it must be configured (a shared file system). A local-mode
+    session without one gets a fresh folder of this machine, since there every
+    task runs on this machine.
+    """
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if not d:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for staged writes")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; name a shared folder for staged writes")
+        d = tempfile.mkdtemp(prefix="chequer-")
+        spark.conf.set(CHECKPOINT_CONF, d)
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
