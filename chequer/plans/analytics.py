@@ -137,8 +137,7 @@ def points_progression(w: Warehouse, season: int | None = None, top_drivers_n: i
     season_rows = [st.filter(F.col("season") == season)
                    .select("round", F.col(ref).alias("ref"), "points", F.lit(kind).alias("kind"))
                    for kind, st, ref, _ in kinds]
-    rounds = (season_rows[0].select("round").union(season_rows[1].select("round"))
-              .filter(F.col("round") > 0).distinct())
+    all_rounds = season_rows[0].select("round").union(season_rows[1].select("round")).distinct()
     leaders = []
     for (kind, _, _, n), rows in zip(kinds, season_rows):
         last = rows.agg(F.max("round")).scalar()
@@ -148,7 +147,8 @@ def points_progression(w: Warehouse, season: int | None = None, top_drivers_n: i
         leaders.append(top.select(F.lit(kind).alias("kind"), "ref"))
     entities = leaders[0].unionByName(leaders[1])
     # The axis is (leader, round): at most top_drivers_n + top_constructors_n leaders.
-    axis = rounds.join(F.broadcast(entities), how="cross")
+    # Rounds <= 0 stay on the axis while filling, so an earlier standing carries forward.
+    axis = all_rounds.join(F.broadcast(entities), how="cross")
     snaps = reduce(DataFrame.unionByName, season_rows).join(entities, ["kind", "ref"],
                                                            "left_semi")
     snap = snaps.groupBy("kind", "ref", "round").agg(F.max("points").alias("p"))
@@ -157,6 +157,7 @@ def points_progression(w: Warehouse, season: int | None = None, top_drivers_n: i
     return (axis.join(snap, ["kind", "ref", "round"], "left")
             .withColumn("points", F.coalesce(F.last("p", ignorenulls=True).over(w_fill),
                                              F.lit(0.0)))
+            .filter(F.col("round") > 0)
             .select("kind", "ref", "round", "points"))
 
 
