@@ -11,6 +11,8 @@ generated code small: a parser never re-inlines the cleaning expression.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "null", "n/a", "-", "\\n")
 
 # A plain decimal number as the API writes it: optional sign, digits, optional
-# fraction, optional exponent.
-NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction, optional exponent. Parsed as a wide decimal, which accepts exactly
+# this form (no NaN, Infinity or type suffixes) without a regular expression.
+NUMBER_TYPE = "decimal(38,10)"
 
 # Lap-time text minutes:seconds.fraction, e.g. 1:27.066 or 1:02.5.
 LAP_TIME_RE = r"^([0-9]+):([0-9]{2})\.([0-9]{1,3})$"
@@ -37,9 +40,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters collapsed by :func:`clean_text`.
+WHITESPACE = (" ", "\t", "\n", "\r", "\f", "\x0b")
+
+
 def clean_text(c, max_len: int | None = None) -> Column:
     """Collapse white-space runs, trim, map null-like text to NULL, cut to max_len."""
-    s = F.trim(F.regexp_replace(_col(c), r"\s+", " "))
+    v = _col(c)
+    # The regular expression runs only on values holding white space at all.
+    has_space = reduce(lambda a, b: a | b, [v.contains(ch) for ch in WHITESPACE])
+    s = F.when(has_space, F.trim(F.regexp_replace(v, r"\s+", " "))).otherwise(v)
     out = F.when(F.lower(s).isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(s)
     if max_len is not None:
         out = F.substring(out, 1, max_len)
@@ -48,13 +58,12 @@ def clean_text(c, max_len: int | None = None) -> Column:
 
 def to_number(c) -> Column:
     """Cleaned text read as a decimal number (double), else NULL."""
-    s = _col(c)
-    return F.when(s.rlike(NUMBER_RE), s.try_cast("double"))
+    return _col(c).try_cast(NUMBER_TYPE).try_cast("double")
 
 
 def to_int(c) -> Column:
     """Cleaned text read as a decimal number and truncated toward zero, else NULL."""
-    return to_number(c).try_cast("int")
+    return _col(c).try_cast(NUMBER_TYPE).try_cast("int")
 
 
 def number_of(c) -> Column:
@@ -97,9 +106,11 @@ def date_key(c) -> Column:
 def lap_time_ms(c) -> Column:
     """'1:27.066' -> 87066; '27.066' -> 27066; fraction right-padded to millis."""
     s = _col(c)
-    minutes = F.regexp_extract(s, LAP_TIME_RE, 1)
-    seconds = F.regexp_extract(s, LAP_TIME_RE, 2)
-    millis = F.rpad(F.regexp_extract(s, LAP_TIME_RE, 3), 3, "0")
+    # After the format check the parts split on ':' and '.' without more regex work.
+    rest = F.substring_index(s, ":", -1)
+    minutes = F.substring_index(s, ":", 1)
+    seconds = F.substring_index(rest, ".", 1)
+    millis = F.rpad(F.substring_index(rest, ".", -1), 3, "0")
     clock = (minutes.try_cast("bigint") * 60000 + seconds.try_cast("bigint") * 1000
              + millis.try_cast("bigint"))
     plain = F.round(to_number(s) * 1000).try_cast("bigint")
@@ -121,7 +132,8 @@ def duration_seconds(c) -> Column:
 
 def _whole(c) -> Column:
     s = _col(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+    return F.when(~s.contains(".") & ~s.contains("e") & ~s.contains("E"),
+                  s.try_cast(NUMBER_TYPE).try_cast("bigint"))
 
 
 def _seconds_ms(c) -> Column:

@@ -70,10 +70,29 @@ SCHEMAS: dict[str, T.StructType] = {
 
 LANDED_TABLES = tuple(SCHEMAS)
 
+# Child-record tables whose rows go through the text cleaning of the fact builders.
+FACT_SOURCES = ("race_results", "qualifying_rows", "pit_rows", "lap_timings",
+                "driver_standings_rows", "team_standings_rows")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Cleaning landed text is CPU-bound; a table stored as a few large row groups
+    would otherwise be cleaned by a few tasks. Large inputs already have more
+    splits than cores and are left alone, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
 
 def read_landed(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
     """One landed table, parquet, read with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{landed_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{landed_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in FACT_SOURCES else df
 
 
 @dataclass
