@@ -148,3 +148,100 @@ SELECT count(*) AS poles, count(*) FILTER (WHERE position = 1) AS conversions,
          AS conversion_pct
 FROM results_fact WHERE grid = 1 AND position IS NOT NULL
 """
+
+
+def _newest(source: str, key: str) -> str:
+    """Rows of ``source`` that are the newest copy of their key (ties left open)."""
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM {source}) WHERE rn = 1")
+
+
+QUALIFYING_FACT_CTE = f"""
+q_clean AS (
+  SELECT fetch_id, fetched_at, season, "round", {_t('driver_ref')} AS driver_ref,
+         {_t('constructor_ref')} AS constructor_ref, {_int('position')} AS pos,
+         {_t('q1')} AS t1, {_t('q2')} AS t2, {_t('q3')} AS t3
+  FROM qualifying_rows
+),
+q_accepted AS (SELECT * FROM q_clean WHERE driver_ref IS NOT NULL AND pos BETWEEN 0 AND 60),
+q_newest AS ({_newest('q_accepted', 'season, "round", driver_ref')})"""
+
+# The cleaned qualifying fact.
+LOAD_QUALIFYING_SQL = f"""
+WITH {QUALIFYING_FACT_CTE}
+SELECT season, "round", driver_ref, constructor_ref, pos AS position,
+       substr(t1, 1, 16) AS q1, substr(t2, 1, 16) AS q2, substr(t3, 1, 16) AS q3,
+       round({_lap_ms('t1')} / 1000.0, 3) AS q1_seconds,
+       round({_lap_ms('t2')} / 1000.0, 3) AS q2_seconds,
+       round({_lap_ms('t3')} / 1000.0, 3) AS q3_seconds
+FROM q_newest
+"""
+
+PIT_FACT_CTE = f"""
+p_clean AS (
+  SELECT fetch_id, fetched_at, season, "round", {_t('driver_ref')} AS driver_ref,
+         {_int('stop')} AS stop_number, {_int('lap')} AS lap,
+         trim(split_part({_t('duration')}, '(', 1)) AS head
+  FROM pit_rows WHERE season >= 2011
+),
+p_accepted AS (SELECT * FROM p_clean
+               WHERE driver_ref IS NOT NULL AND stop_number IS NOT NULL AND lap IS NOT NULL),
+p_newest AS ({_newest('p_accepted', 'season, "round", driver_ref, stop_number')}),
+p_fact AS (
+  SELECT p.season, p."round", p.driver_ref, p.stop_number, r.constructor_ref, p.lap,
+         CAST(coalesce(round({_num('p.head')}, 3), round({_lap_ms('p.head')} / 1000.0, 3))
+              AS DECIMAL(8,3)) AS duration
+  FROM p_newest p JOIN results_fact r
+    ON p.season = r.season AND p."round" = r."round" AND p.driver_ref = r.driver_ref
+)"""
+
+# The cleaned pit-stop fact (seasons from 2011), tied to the result's constructor.
+LOAD_PIT_STOPS_SQL = f"""
+WITH {RESULTS_FACT_CTE}, {PIT_FACT_CTE}
+SELECT *, CAST(round(duration * 1000) AS INTEGER) AS duration_ms FROM p_fact
+"""
+
+LAP_FACT_CTE = f"""
+l_clean AS (
+  SELECT fetch_id, fetched_at, season, "round", {_t('driver_ref')} AS driver_ref,
+         {_int('lap_number')} AS lap, {_int('position')} AS pos, {_t('lap_time')} AS lt
+  FROM lap_timings WHERE season >= 2015
+),
+l_accepted AS (SELECT * FROM l_clean WHERE driver_ref IS NOT NULL AND lap >= 1),
+l_newest AS ({_newest('l_accepted', 'season, "round", driver_ref, lap')})"""
+
+# The cleaned lap fact (seasons from 2015), tied to the result's constructor.
+LOAD_LAPS_SQL = f"""
+WITH {RESULTS_FACT_CTE}, {LAP_FACT_CTE}
+SELECT l.season, l."round", l.driver_ref, l.lap, r.constructor_ref,
+       CASE WHEN l.pos BETWEEN 0 AND 60 THEN l.pos END AS position,
+       substr(l.lt, 1, 16) AS lap_time, CAST({_lap_ms('l.lt')} AS INTEGER) AS lap_milliseconds
+FROM l_newest l JOIN results_fact r
+  ON l.season = r.season AND l."round" = r."round" AND l.driver_ref = r.driver_ref
+"""
+
+
+def _standings_sql(table: str, ref: str, extra: str) -> str:
+    rnd = (f"coalesce(nullif({_int('list_round')}, 0), requested_round, 0)")
+    return f"""
+WITH s_clean AS (
+  SELECT fetch_id, fetched_at, season, {rnd} AS "round", {_t(ref)} AS {ref},
+         {_int('position')} AS pos, {_num('points')} AS pts, {_int('wins')} AS w{extra}
+  FROM {table} WHERE season >= 1980
+),
+s_accepted AS (SELECT * FROM s_clean WHERE {ref} IS NOT NULL AND pos BETWEEN 0 AND 60),
+s_newest AS ({_newest('s_accepted', f'season, "round", {ref}')})
+SELECT season, "round", {ref}{', constructor_ref' if extra else ''},
+       round(coalesce(pts, 0.0), 2) AS points, pos AS position, coalesce(w, 0) AS wins
+FROM s_newest
+"""
+
+
+# The cleaned driver-standing fact (seasons from 1980); the team is the last one listed.
+LOAD_DRIVER_STANDINGS_SQL = _standings_sql(
+    "driver_standings_rows", "driver_ref",
+    f",\n         CASE WHEN len(constructors) > 0 THEN "
+    f"{_t('list_extract(constructors, -1).constructor_ref')} END AS constructor_ref")
+
+# The cleaned constructor-standing fact (seasons from 1980).
+LOAD_CONSTRUCTOR_STANDINGS_SQL = _standings_sql("team_standings_rows", "constructor_ref", "")

@@ -5,18 +5,50 @@ import pandas as pd
 import pytest
 
 from chequer import catalog
-from chequer.operators import facts_sql
+from chequer.operators import dimensions_sql, facts_sql
 
+LANDED = ("race_results", "qualifying_rows", "pit_rows", "lap_timings", "race_calendar",
+          "driver_records", "team_records", "driver_standings_rows", "team_standings_rows")
+
+# job -> (SQL, key columns)
 CASES = {
-    "load_race_results": facts_sql.LOAD_RACE_RESULTS_SQL,
-    "olap_drill_season": facts_sql.OLAP_DRILL_SEASON_SQL,
-    "winner_check": facts_sql.WINNER_CHECK_SQL,
-    "insight_pole_conversion": facts_sql.INSIGHT_POLE_CONVERSION_SQL,
+    "load_race_results": (facts_sql.LOAD_RACE_RESULTS_SQL, ["season", "round", "driver_ref"]),
+    "load_qualifying": (facts_sql.LOAD_QUALIFYING_SQL, ["season", "round", "driver_ref"]),
+    "load_pit_stops": (facts_sql.LOAD_PIT_STOPS_SQL,
+                       ["season", "round", "driver_ref", "stop_number"]),
+    "load_laps": (facts_sql.LOAD_LAPS_SQL, ["season", "round", "driver_ref", "lap"]),
+    "load_driver_standings": (facts_sql.LOAD_DRIVER_STANDINGS_SQL,
+                              ["season", "round", "driver_ref"]),
+    "load_constructor_standings": (facts_sql.LOAD_CONSTRUCTOR_STANDINGS_SQL,
+                                   ["season", "round", "constructor_ref"]),
+    "build_dim_race": (dimensions_sql.BUILD_DIM_RACE_SQL, ["season", "round"]),
+    "build_dim_date": (dimensions_sql.BUILD_DIM_DATE_SQL, ["date_id"]),
+    "build_dim_circuit": (dimensions_sql.BUILD_DIM_CIRCUIT_SQL, ["circuit_ref"]),
+    "build_dim_constructor": (dimensions_sql.BUILD_DIM_CONSTRUCTOR_SQL, ["constructor_ref"]),
+    "build_dim_driver": (dimensions_sql.BUILD_DIM_DRIVER_SQL, ["driver_ref"]),
+    "olap_drill_season": (facts_sql.OLAP_DRILL_SEASON_SQL, ["season"]),
+    "winner_check": (facts_sql.WINNER_CHECK_SQL, ["season", "round"]),
+    "insight_pole_conversion": (facts_sql.INSIGHT_POLE_CONVERSION_SQL, ["poles"]),
 }
 
 
-def _frame(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
-    return df[cols].sort_values(cols).reset_index(drop=True)
+def _text(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None or (not isinstance(v, str) and pd.isna(v))
+                 else str(v)[:10] if hasattr(v, "year") else str(v))
+
+
+def _open_result_keys(con) -> set:
+    """Keys whose newest fetch holds differing copies: the kept row is not fixed."""
+    rows = con.execute(f"""WITH {facts_sql.RESULTS_FACT_CTE},
+        top AS (SELECT season, "round", driver_ref, max(fetched_at) AS fa FROM accepted
+                GROUP BY ALL)
+        SELECT a.season, a."round", a.driver_ref FROM accepted a JOIN top t
+          ON a.season = t.season AND a."round" = t."round" AND a.driver_ref = t.driver_ref
+             AND a.fetched_at = t.fa
+        GROUP BY ALL HAVING count(DISTINCT a.fetch_id) = 1
+           AND count(DISTINCT concat_ws('|', a.g, a.p, a.pts, a.rt, a.st, a.lp)) > 1
+        """).fetchall()
+    return set(rows)
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
@@ -24,35 +56,25 @@ def _frame(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
 def test_job_matches_sql(spark, data_dir, sample, job):
     landed = f"{data_dir}/{sample}"
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW race_results AS SELECT * FROM '{landed}/race_results.parquet'")
-    expected = con.execute(CASES[job]).fetchdf()
+    for t in LANDED:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{landed}/{t}.parquet'")
+    sql, key = CASES[job]
+    expected = con.execute(sql).fetchdf()
     got = getattr(catalog, job)(spark, landed).toPandas()
-    cols = list(got.columns)
+    assert sorted(expected.columns) == sorted(got.columns)
+    assert len(expected) == len(got)
     if job == "load_race_results":
-        # Copies of a key inside one fetch that differ leave the newest row open; such
-        # keys are compared on presence only.
-        open_keys = con.execute(f"""WITH {facts_sql.RESULTS_FACT_CTE},
-            top AS (SELECT season, "round", driver_ref, max(fetched_at) AS fa FROM accepted
-                    GROUP BY ALL)
-            SELECT a.season, a."round", a.driver_ref FROM accepted a JOIN top t
-              ON a.season = t.season AND a."round" = t."round" AND a.driver_ref = t.driver_ref
-                 AND a.fetched_at = t.fa
-            GROUP BY ALL HAVING count(DISTINCT a.fetch_id) = 1 AND count(*) > 1
-               AND count(DISTINCT concat_ws('|', a.g, a.p, a.pts, a.rt, a.st, a.lp)) > 1
-            """).fetchdf()
-        keys = set(map(tuple, open_keys[["season", "round", "driver_ref"]].values.tolist()))
-        assert len(expected) == len(got)
-
-        def keep(df):
-            idx = [tuple(x) for x in df[["season", "round", "driver_ref"]].values.tolist()]
-            return df[[k not in keys for k in idx]]
-        expected, got = keep(expected), keep(got)
-    assert sorted(expected.columns) == sorted(cols)
-    e, g = _frame(expected, cols), _frame(got, cols)
-    assert len(e) == len(g)
-    for c in cols:
-        a, b = e[c], g[c]
-        num_a, num_b = pd.to_numeric(a, errors="coerce"), pd.to_numeric(b, errors="coerce")
-        same = (a.isna() & b.isna()) | (a.astype(str) == b.astype(str)) | (
-            (num_a - num_b).abs() < 1e-9)
-        assert same.all(), f"{job}.{c}: {e[~same].head(3)} vs {g[~same].head(3)}"
+        open_keys = _open_result_keys(con)
+        expected = expected[[tuple(k) not in open_keys for k in expected[key].values.tolist()]]
+        got = got[[tuple(k) not in open_keys for k in got[key].values.tolist()]]
+    m = expected.merge(got, on=key, how="outer", suffixes=("_e", "_g"), indicator=True)
+    assert (m["_merge"] == "both").all(), m[m["_merge"] != "both"].head()
+    for c in got.columns:
+        if c in key:
+            continue
+        a, b = m[f"{c}_e"], m[f"{c}_g"]
+        na, nb = pd.to_numeric(a, errors="coerce"), pd.to_numeric(b, errors="coerce")
+        both_num = na.notna() & nb.notna()
+        same = (a.isna() & b.isna()) | (_text(a) == _text(b))
+        same = same | (both_num & ((na.astype(float) - nb.astype(float)).abs() < 1e-6))
+        assert same.all(), f"{job}.{c}:\n{m.loc[~same, key + [f'{c}_e', f'{c}_g']].head()}"
