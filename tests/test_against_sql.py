@@ -6,6 +6,7 @@ import pytest
 
 from chequer import catalog
 from chequer.operators import dimensions_sql, facts_sql
+from chequer.plans import analytics_sql
 
 LANDED = ("race_results", "qualifying_rows", "pit_rows", "lap_timings", "race_calendar",
           "driver_records", "team_records", "driver_standings_rows", "team_standings_rows")
@@ -29,8 +30,28 @@ CASES = {
     "olap_drill_season": (facts_sql.OLAP_DRILL_SEASON_SQL, ["season"]),
     "winner_check": (facts_sql.WINNER_CHECK_SQL, ["season", "round"]),
     "insight_pole_conversion": (facts_sql.INSIGHT_POLE_CONVERSION_SQL, ["poles"]),
+    "races_by_season": (analytics_sql.RACES_BY_SEASON_SQL, ["season"]),
+    "seasons_overview": (analytics_sql.SEASONS_OVERVIEW_SQL, ["season"]),
+    "decade_trends": (analytics_sql.DECADE_TRENDS_SQL, ["decade"]),
+    "top_drivers": (analytics_sql.TOP_DRIVERS_SQL, ["driver_ref"]),
+    "olap_rollup": (analytics_sql.OLAP_ROLLUP_SQL, ["driver_ref", "constructor_ref", "season"]),
+    "performance_scores": (analytics_sql.PERFORMANCE_SCORES_SQL,
+                           ["season", "round", "driver_ref"]),
+    "quali_correlation": (analytics_sql.QUALI_CORRELATION_SQL, ["sample"]),
+    "quali_buckets": (analytics_sql.QUALI_BUCKETS_SQL, ["bucket"]),
+    "pit_summary": (analytics_sql.PIT_SUMMARY_SQL, ["stops"]),
+    "pit_histogram": (analytics_sql.PIT_HISTOGRAM_SQL, ["bucket"]),
+    "lap_time_profile": (analytics_sql.LAP_TIME_PROFILE_SQL, ["season", "round", "driver_ref"]),
+    "gain_consistency": (analytics_sql.GAIN_CONSISTENCY_SQL, ["season", "round", "driver_ref"]),
+    "insight_midfield_gain": (analytics_sql.INSIGHT_MIDFIELD_GAIN_SQL, ["n"]),
+    "circuit_list": (analytics_sql.CIRCUIT_LIST_SQL, ["circuit_ref"]),
+    "champions": (analytics_sql.CHAMPIONS_SQL, ["season"]),
 }
 
+# Rounded means can differ in the last digit where the exact mean ends in 5: Spark
+# rounds the decimal value half up, DuckDB the nearest binary double.
+LAST_DIGIT = {("lap_time_profile", "avg_ms"): 0.0100001}
+
 
 def _text(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None or (not isinstance(v, str) and pd.isna(v))
@@ -76,5 +97,6 @@ def test_job_matches_sql(spark, data_dir, sample, job):
         na, nb = pd.to_numeric(a, errors="coerce"), pd.to_numeric(b, errors="coerce")
         both_num = na.notna() & nb.notna()
         same = (a.isna() & b.isna()) | (_text(a) == _text(b))
-        same = same | (both_num & ((na.astype(float) - nb.astype(float)).abs() < 1e-6))
+        tol = LAST_DIGIT.get((job, c), 1e-6)
+        same = same | (both_num & ((na.astype(float) - nb.astype(float)).abs() <= tol))
         assert same.all(), f"{job}.{c}:\n{m.loc[~same, key + [f'{c}_e', f'{c}_g']].head()}"
