@@ -7,6 +7,10 @@ parameters. Jobs that need an entity (a driver, a team, a circuit, a race)
 pick the one with the most result rows (ties by ref), or the newest race, so
 the job always runs over real data. Jobs that write (loads, streams, snapshots)
 write under the session's shared working folder (``spark.checkpoint.dir``).
+
+Within one session the cleaned tables of a landing folder are written once under
+that folder and shared by all jobs (see ``Warehouse(keep_dir=...)``); a landing
+folder that changes during a session needs a new session or ``forget``.
 """
 
 from __future__ import annotations
@@ -28,8 +32,17 @@ from chequer.sources.landed import LandedTables
 from chequer.streaming import ingest
 
 
+# One warehouse per (session, landing folder): its cleaned tables are written once
+# under the shared folder and reused by every later job of the session.
+_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+
+
 def _w(spark: SparkSession, landed_dir: str) -> Warehouse:
-    return Warehouse.from_landed(spark, landed_dir)
+    key = (spark.sparkContext.applicationId, landed_dir.rstrip("/"))
+    if key not in _WAREHOUSES:
+        _WAREHOUSES[key] = Warehouse.from_landed(
+            spark, landed_dir, keep_dir=scratch_path(spark, "warehouse-keep"))
+    return _WAREHOUSES[key]
 
 
 def _busiest(df: DataFrame, col: str) -> str | None:
@@ -38,6 +51,11 @@ def _busiest(df: DataFrame, col: str) -> str | None:
     return row[0] if row else None
 
 
+def forget(spark: SparkSession, landed_dir: str) -> None:
+    """Drop the session's kept warehouse of ``landed_dir`` (after new pages land)."""
+    _WAREHOUSES.pop((spark.sparkContext.applicationId, landed_dir.rstrip("/")), None)
+
+
 def busiest_driver(w: Warehouse) -> str | None:
     return _busiest(w.results, "driver_ref")
 

@@ -9,6 +9,12 @@ until an analytic asks for rows; each property builds its plan once per object.
 
 ``star`` is the results cube: results (with pit-stop counts) joined to the race,
 driver, constructor and circuit dimensions.
+
+With ``keep_dir`` set, every cleaned table is written once to that folder (on a
+cluster: under the shared ``spark.checkpoint.dir``) the first time it is asked
+for and read back from there afterwards: later analytics in the session scan
+small parquet tables instead of re-cleaning the landed pages, and the lineage
+of long plans is cut.
 """
 
 from __future__ import annotations
@@ -22,6 +28,9 @@ from chequer.operators import dimensions as dims
 from chequer.operators import facts
 from chequer.sources.landed import LandedTables
 
+# Kept tables written by this process (keep folders are unique per session and source).
+_WRITTEN: set[str] = set()
+
 WAREHOUSE_TABLES = ("dim_date", "dim_driver", "dim_constructor", "dim_circuit", "dim_race",
                     "fact_race_result", "fact_qualifying", "fact_lap", "fact_pit_stop",
                     "fact_driver_standing", "fact_constructor_standing")
@@ -34,17 +43,20 @@ class Warehouse:
                  tables: dict[str, DataFrame] | None = None,
                  laps_min_season: int = facts.LAPS_MIN_SEASON,
                  pit_stops_min_season: int = facts.PIT_STOPS_MIN_SEASON,
-                 standings_min_season: int = facts.STANDINGS_MIN_SEASON):
+                 standings_min_season: int = facts.STANDINGS_MIN_SEASON,
+                 keep_dir: str | None = None):
         self.spark = spark
         self.landed = landed
         self._tables = tables or {}
+        self.keep_dir = keep_dir.rstrip("/") if keep_dir else None
         self.laps_min_season = laps_min_season
         self.pit_stops_min_season = pit_stops_min_season
         self.standings_min_season = standings_min_season
 
     @classmethod
-    def from_landed(cls, spark: SparkSession, landed_dir: str, **floors) -> "Warehouse":
-        return cls(spark, landed=LandedTables(spark, landed_dir), **floors)
+    def from_landed(cls, spark: SparkSession, landed_dir: str, keep_dir: str | None = None,
+                    **floors) -> "Warehouse":
+        return cls(spark, landed=LandedTables(spark, landed_dir), keep_dir=keep_dir, **floors)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, warehouse_dir: str) -> "Warehouse":
@@ -57,7 +69,17 @@ class Warehouse:
                 "pit_stops_min_season": self.pit_stops_min_season,
                 "standings_min_season": self.standings_min_season}
         args.update(floors)
-        return Warehouse(self.spark, self.landed, self._tables, **args)
+        return Warehouse(self.spark, self.landed, self._tables, keep_dir=self.keep_dir, **args)
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once under ``keep_dir`` and read back, or ``df`` itself."""
+        if self.keep_dir is None:
+            return df
+        path = f"{self.keep_dir}/{name}"
+        if path not in _WRITTEN:
+            df.write.mode("overwrite").parquet(path)
+            _WRITTEN.add(path)
+        return self.spark.read.parquet(path)
 
     def _given(self, name: str) -> DataFrame | None:
         return self._tables.get(name)
@@ -97,7 +119,7 @@ class Warehouse:
         given = self._given("fact_race_result")
         if given is not None:
             return given.select(*facts.RESULT_COLUMNS)
-        return self.results_build.rows
+        return self._keep("fact_race_result_base", self.results_build.rows)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -105,40 +127,45 @@ class Warehouse:
         given = self._given("fact_race_result")
         if given is not None:
             return given
-        return facts.with_pit_stop_count(self.results_base, self.pit_stops)
+        return self._keep(f"fact_race_result_{self.pit_stops_min_season}",
+                          facts.with_pit_stop_count(self.results_base, self.pit_stops))
 
     @cached_property
     def qualifying(self) -> DataFrame:
         given = self._given("fact_qualifying")
-        return given if given is not None else self.qualifying_build.rows
+        if given is not None:
+            return given
+        return self._keep("fact_qualifying", self.qualifying_build.rows)
 
     @cached_property
     def pit_stops(self) -> DataFrame:
         given = self._given("fact_pit_stop")
         if given is not None:
             return given.filter(F.col("season") >= self.pit_stops_min_season)
-        return self.pit_stops_build.rows
+        return self._keep(f"fact_pit_stop_{self.pit_stops_min_season}", self.pit_stops_build.rows)
 
     @cached_property
     def laps(self) -> DataFrame:
         given = self._given("fact_lap")
         if given is not None:
             return given.filter(F.col("season") >= self.laps_min_season)
-        return self.laps_build.rows
+        return self._keep(f"fact_lap_{self.laps_min_season}", self.laps_build.rows)
 
     @cached_property
     def driver_standings(self) -> DataFrame:
         given = self._given("fact_driver_standing")
         if given is not None:
             return given.filter(F.col("season") >= self.standings_min_season)
-        return self.driver_standings_build.rows
+        return self._keep(f"fact_driver_standing_{self.standings_min_season}",
+                          self.driver_standings_build.rows)
 
     @cached_property
     def constructor_standings(self) -> DataFrame:
         given = self._given("fact_constructor_standing")
         if given is not None:
             return given.filter(F.col("season") >= self.standings_min_season)
-        return self.constructor_standings_build.rows
+        return self._keep(f"fact_constructor_standing_{self.standings_min_season}",
+                          self.constructor_standings_build.rows)
 
     # ---- dimensions ----------------------------------------------------------------
     @cached_property
@@ -147,8 +174,8 @@ class Warehouse:
         if given is not None:
             return given
         lt = self.landed
-        return dims.build_dim_driver(lt.driver_records, lt.race_results, lt.qualifying_rows,
-                                     lt.driver_standings_rows)
+        return self._keep("dim_driver", dims.build_dim_driver(
+            lt.driver_records, lt.race_results, lt.qualifying_rows, lt.driver_standings_rows))
 
     @cached_property
     def dim_constructor(self) -> DataFrame:
@@ -156,23 +183,30 @@ class Warehouse:
         if given is not None:
             return given
         lt = self.landed
-        return dims.build_dim_constructor(lt.team_records, lt.race_results, lt.qualifying_rows,
-                                          lt.team_standings_rows, lt.driver_standings_rows)
+        return self._keep("dim_constructor", dims.build_dim_constructor(
+            lt.team_records, lt.race_results, lt.qualifying_rows, lt.team_standings_rows,
+            lt.driver_standings_rows))
 
     @cached_property
     def dim_circuit(self) -> DataFrame:
         given = self._given("dim_circuit")
-        return given if given is not None else dims.build_dim_circuit(self.landed.race_calendar)
+        if given is not None:
+            return given
+        return self._keep("dim_circuit", dims.build_dim_circuit(self.landed.race_calendar))
 
     @cached_property
     def dim_race(self) -> DataFrame:
         given = self._given("dim_race")
-        return given if given is not None else dims.build_dim_race(self.landed.race_calendar)
+        if given is not None:
+            return given
+        return self._keep("dim_race", dims.build_dim_race(self.landed.race_calendar))
 
     @cached_property
     def dim_date(self) -> DataFrame:
         given = self._given("dim_date")
-        return given if given is not None else dims.build_dim_date(self.dim_race)
+        if given is not None:
+            return given
+        return self._keep("dim_date", dims.build_dim_date(self.dim_race))
 
     def table(self, name: str) -> DataFrame:
         """A star table by its warehouse name."""
