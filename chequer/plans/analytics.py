@@ -451,12 +451,21 @@ def race_classification(w: Warehouse, race: tuple[int, int]) -> DataFrame:
 
 
 def race_summary(w: Warehouse, race: tuple[int, int]) -> DataFrame:
+    """One row: entries, retirements, stops, gainers, losers, biggest gain, fastest lap.
+
+    Counts are sums of 0/1 flags, so a race without rows gives entries 0 and NULLs.
+    """
     r = _race(w.results, race)
+
+    def flags(cond: Column) -> Column:
+        return F.sum(F.when(cond, 1).otherwise(0))
+
     return r.agg(
-        F.count(F.lit(1)).alias("entries"), dnfs().alias("dnfs"),
+        F.count(F.lit(1)).alias("entries"),
+        flags(F.col("position").isNull()).alias("dnfs"),
         F.round(F.avg("pit_stop_count"), 2).alias("avg_pit_stops"),
-        F.count_if(F.col("position_gain") > 0).alias("gainers"),
-        F.count_if(F.col("position").isNotNull() & (F.col("position") > F.col("grid")))
+        flags(F.col("position_gain") > 0).alias("gainers"),
+        flags(F.col("position").isNotNull() & (F.col("position") > F.col("grid")))
          .alias("losers"),
         F.max("position_gain").alias("biggest_gain"),
         F.min("fastest_lap_seconds").alias("fastest_lap_seconds"))
