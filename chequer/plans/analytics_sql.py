@@ -239,3 +239,202 @@ ORDER BY season DESC LIMIT 10
 CHAMPIONS_SQL = CHAMPIONS_SQL.format(
     drivers=LOAD_DRIVER_STANDINGS_SQL, teams=LOAD_CONSTRUCTOR_STANDINGS_SQL,
     dim_driver=BUILD_DIM_DRIVER_SQL, dim_constructor=BUILD_DIM_CONSTRUCTOR_SQL)
+
+# First page of the driver list, sorted by points.
+DRIVER_LIST_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT R.driver_ref, count(*) AS races, {_WINS} AS wins, {_PODIUMS} AS podiums,
+             round(sum(points), 2) AS points,
+             string_agg(DISTINCT c.name, ', ' ORDER BY c.name) AS teams
+      FROM R LEFT JOIN dim_constructor c USING (constructor_ref) GROUP BY R.driver_ref)
+SELECT d.driver_ref, d.full_name, d.code, d.nationality, t.races, t.wins, t.podiums,
+       t.points, t.teams, count(*) OVER () AS total
+FROM dim_driver d JOIN t USING (driver_ref)
+ORDER BY t.points DESC NULLS LAST, d.full_name, d.driver_ref LIMIT 50
+"""
+
+# First page of the constructor list, sorted by points.
+CONSTRUCTOR_LIST_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT constructor_ref, count(DISTINCT (season, "round")) AS races, count(*) AS entries,
+             {_WINS} AS wins, {_PODIUMS} AS podiums, round(sum(points), 2) AS points,
+             count(DISTINCT driver_ref) AS drivers, min(season) AS first_season,
+             max(season) AS last_season
+      FROM R GROUP BY constructor_ref)
+SELECT c.constructor_ref, c.name, c.nationality, t.races, t.entries, t.wins, t.podiums,
+       t.points, t.drivers, t.first_season, t.last_season, count(*) OVER () AS total
+FROM dim_constructor c JOIN t USING (constructor_ref)
+ORDER BY t.points DESC NULLS LAST, c.name, c.constructor_ref LIMIT 50
+"""
+
+_WINNER_NAMES = """wn AS (SELECT season, "round", string_agg(d.full_name, ', ' ORDER BY d.full_name)
+                       AS winner
+             FROM R LEFT JOIN dim_driver d USING (driver_ref) WHERE position = 1
+             GROUP BY season, "round")"""
+
+# First page of the race list, newest first.
+RACE_LIST_SQL = f"""
+WITH {STAR_CTE}, {_WINNER_NAMES},
+e AS (SELECT season, "round", count(*) AS entries FROM R GROUP BY ALL)
+SELECT dr.season, dr."round", dr.name, dr.date, c.name AS circuit,
+       coalesce(e.entries, 0) AS entries, wn.winner, count(*) OVER () AS total
+FROM dim_race dr LEFT JOIN dim_circuit c USING (circuit_ref)
+LEFT JOIN e USING (season, "round") LEFT JOIN wn USING (season, "round")
+ORDER BY dr.season DESC, dr."round" DESC LIMIT 50
+"""
+
+# The eight most recent winning rows with race, circuit, driver and team names.
+RECENT_RACES_SQL = f"""
+WITH {STAR_CTE}
+SELECT f.season, f."round", dr.name AS race, dr.date, c.name AS circuit, f.driver_ref,
+       d.full_name AS winner, k.name AS constructor
+FROM R f JOIN dim_race dr USING (season, "round")
+LEFT JOIN dim_circuit c ON c.circuit_ref = dr.circuit_ref
+LEFT JOIN dim_driver d ON d.driver_ref = f.driver_ref
+LEFT JOIN dim_constructor k ON k.constructor_ref = f.constructor_ref
+WHERE f.position = 1
+ORDER BY dr.date DESC NULLS LAST, f.season DESC, f."round" DESC, f.driver_ref LIMIT 8
+"""
+
+# Ten largest gains and ten largest losses.
+POSITION_CHANGES_SQL = f"""
+WITH {STAR_CTE},
+g AS (SELECT R.*, d.full_name AS driver FROM R LEFT JOIN dim_driver d USING (driver_ref)
+      WHERE position_gain IS NOT NULL)
+(SELECT 'gain' AS direction, season, "round", driver_ref, driver, grid, position, position_gain
+ FROM g WHERE position_gain > 0
+ ORDER BY position_gain DESC, season DESC, "round" DESC, driver_ref LIMIT 10)
+UNION ALL
+(SELECT 'loss', season, "round", driver_ref, driver, grid, position, position_gain
+ FROM g WHERE position_gain < 0
+ ORDER BY position_gain, season DESC, "round" DESC, driver_ref LIMIT 10)
+"""
+
+# The twenty fastest timed pit stops.
+PIT_FASTEST_SQL = f"""
+WITH {STAR_CTE}, {_STOPS}
+SELECT S.season, S."round", dr.name AS race, S.driver_ref, d.full_name AS driver,
+       c.name AS constructor, S.stop_number, S.lap, S.duration
+FROM S LEFT JOIN dim_race dr USING (season, "round")
+LEFT JOIN dim_driver d ON d.driver_ref = S.driver_ref
+LEFT JOIN dim_constructor c ON c.constructor_ref = S.constructor_ref
+ORDER BY S.duration, S.season DESC, S."round" DESC, S.driver_ref, S.stop_number LIMIT 20
+"""
+
+# Stops and mean duration of the sixty newest races with timed stops.
+PIT_BY_RACE_SQL = f"""
+WITH {STAR_CTE}, {_STOPS}
+SELECT S.season, S."round", any_value(dr.name) AS race, count(*) AS stops,
+       round(avg(d), 3) AS avg_duration, min(d) AS fastest
+FROM S LEFT JOIN dim_race dr USING (season, "round")
+GROUP BY S.season, S."round" ORDER BY S.season DESC, S."round" DESC LIMIT 60
+"""
+
+# Mean stop time per constructor with at least twenty timed stops.
+PIT_BY_CONSTRUCTOR_SQL = f"""
+WITH {STAR_CTE}, {_STOPS},
+t AS (SELECT constructor_ref, count(*) AS stops, avg(d) AS a,
+             count(DISTINCT (season, "round")) AS races
+      FROM S GROUP BY constructor_ref HAVING count(*) >= 20)
+SELECT t.constructor_ref, c.name, t.stops, round(t.a, 3) AS avg_duration, t.races
+FROM t LEFT JOIN dim_constructor c USING (constructor_ref) ORDER BY t.a, t.constructor_ref
+"""
+
+_PAIRS = """pairs AS (
+  SELECT round(avg(S.d), 3) AS x, any_value(rr.position) AS y
+  FROM S JOIN R rr USING (season, "round", driver_ref)
+  WHERE rr.position IS NOT NULL GROUP BY S.season, S."round", S.driver_ref)"""
+
+# Correlation of a drive's mean stop time with its finishing position.
+PIT_DURATION_CORRELATION_SQL = f"""
+WITH {STAR_CTE}, {_STOPS}, {_PAIRS}
+SELECT count(*) AS sample, {_r('x', 'y')} AS r FROM pairs
+"""
+
+# The same correlation over stops shorter than ninety seconds.
+INSIGHT_PIT_CORRELATION_SQL = f"""
+WITH {STAR_CTE}, S0 AS (SELECT *, CAST(duration AS DOUBLE) AS d FROM p_fact
+                        WHERE duration IS NOT NULL),
+S AS (SELECT * FROM S0 WHERE d < 90), {_PAIRS}
+SELECT count(*) AS n, {_r('x', 'y')} AS r FROM pairs
+"""
+
+# Highest mean gain over at least fifty starts.
+INSIGHT_BEST_GAINER_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT driver_ref, avg(position_gain) AS a, count(*) AS races FROM R
+      WHERE position_gain IS NOT NULL AND grid > 0 GROUP BY driver_ref HAVING count(*) >= 50)
+SELECT t.driver_ref, d.full_name AS driver, round(t.a, 2) AS avg_gain, t.races
+FROM t LEFT JOIN dim_driver d USING (driver_ref) ORDER BY t.a DESC, t.driver_ref LIMIT 1
+"""
+
+# Best constructor win rate at one circuit.
+INSIGHT_VENUE_DOMINANCE_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT f.constructor_ref, dr.circuit_ref, count(*) AS entries,
+             count(*) FILTER (WHERE position = 1) AS wins
+      FROM R f JOIN dim_race dr USING (season, "round") GROUP BY ALL
+      HAVING count(*) FILTER (WHERE position = 1) >= 5 AND count(*) >= 8)
+SELECT t.constructor_ref, c.name AS constructor, t.circuit_ref, ci.name AS circuit, t.wins,
+       t.entries, round(t.wins / t.entries, 3) AS win_rate
+FROM t LEFT JOIN dim_constructor c USING (constructor_ref)
+LEFT JOIN dim_circuit ci USING (circuit_ref)
+ORDER BY t.wins / t.entries DESC, t.wins DESC, t.constructor_ref, t.circuit_ref LIMIT 1
+"""
+
+# Retirement share per decade with first and last decade marked.
+INSIGHT_RELIABILITY_TREND_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT CAST(floor(season / 10) * 10 AS INTEGER) AS decade, count(*) AS entries,
+             round(100.0 * count(*) FILTER (WHERE position IS NULL) / count(*), 1) AS dnf_pct
+      FROM R GROUP BY 1)
+SELECT decade, entries, dnf_pct, decade = min(decade) OVER () AS is_first,
+       decade = max(decade) OVER () AS is_last FROM t
+"""
+
+# Mean stops per race by season.
+INSIGHT_STOPS_TREND_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT season, "round", count(*) AS stops FROM p_fact GROUP BY ALL)
+SELECT season, count(*) AS races, round(avg(stops), 2) AS avg_stops FROM t GROUP BY season
+"""
+
+# Races newest first with entries, points, retirements and winner names.
+OLAP_DRILL_RACE_SQL = f"""
+WITH {STAR_CTE},
+w AS (SELECT season, "round", string_agg(driver_name, ', ' ORDER BY driver_name) AS winner
+      FROM star WHERE position = 1 GROUP BY ALL),
+t AS (SELECT s.season, s."round", any_value(dr.name) AS race_name, any_value(dr.date) AS date,
+             any_value(s.circuit_name) AS circuit, count(*) AS entries,
+             round(sum(points), 2) AS points, count(*) FILTER (WHERE position IS NULL) AS dnfs
+      FROM star s JOIN dim_race dr USING (season, "round") GROUP BY ALL)
+SELECT t.season, t."round", printf('%d R%d — %s', t.season, t."round", t.race_name)
+         AS race_label, t.date, t.circuit, t.entries, t.points, t.dnfs, w.winner
+FROM t LEFT JOIN w USING (season, "round")
+ORDER BY t.season DESC, t."round" DESC LIMIT 500
+"""
+
+# Drivers with constructor name, top 500 by points.
+OLAP_DRILL_DRIVER_SQL = f"""
+WITH {STAR_CTE}
+SELECT R.driver_ref, any_value(d.full_name) AS driver_name, any_value(d.code) AS driver_code,
+       c.name AS constructor, count(*) AS races, {_WINS} AS wins, {_PODIUMS} AS podiums,
+       round(sum(points), 2) AS points, round(avg(position), 2) AS avg_finish,
+       round(avg(nullif(grid, 0)), 2) AS avg_grid,
+       count(*) FILTER (WHERE position IS NULL) AS dnfs,
+       round(avg(position_gain), 2) AS avg_position_gain
+FROM R JOIN dim_driver d USING (driver_ref) JOIN dim_constructor c USING (constructor_ref)
+GROUP BY R.driver_ref, c.name
+ORDER BY points DESC, R.driver_ref, c.name LIMIT 500
+"""
+
+# Qualifying averages of drivers with at least five sessions.
+TOP_QUALIFIERS_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT driver_ref, count(*) AS sessions, avg(position) AS a,
+             count(*) FILTER (WHERE position = 1) AS poles, min(position) AS best_quali
+      FROM Q GROUP BY driver_ref HAVING count(*) >= 5)
+SELECT t.driver_ref, d.full_name AS name, d.code, t.sessions,
+       round(t.a, 2) AS avg_quali_pos, t.poles, t.best_quali
+FROM t LEFT JOIN dim_driver d USING (driver_ref) ORDER BY t.a, t.driver_ref LIMIT 15
+"""

@@ -46,6 +46,23 @@ CASES = {
     "insight_midfield_gain": (analytics_sql.INSIGHT_MIDFIELD_GAIN_SQL, ["n"]),
     "circuit_list": (analytics_sql.CIRCUIT_LIST_SQL, ["circuit_ref"]),
     "champions": (analytics_sql.CHAMPIONS_SQL, ["season"]),
+    "driver_list": (analytics_sql.DRIVER_LIST_SQL, ["driver_ref"]),
+    "constructor_list": (analytics_sql.CONSTRUCTOR_LIST_SQL, ["constructor_ref"]),
+    "race_list": (analytics_sql.RACE_LIST_SQL, ["season", "round"]),
+    "recent_races": (analytics_sql.RECENT_RACES_SQL, ["season", "round", "driver_ref"]),
+    "position_changes": (analytics_sql.POSITION_CHANGES_SQL, ["direction", "season", "round", "driver_ref"]),
+    "pit_fastest": (analytics_sql.PIT_FASTEST_SQL, ["season", "round", "driver_ref", "stop_number"]),
+    "pit_by_race": (analytics_sql.PIT_BY_RACE_SQL, ["season", "round"]),
+    "pit_by_constructor": (analytics_sql.PIT_BY_CONSTRUCTOR_SQL, ["constructor_ref"]),
+    "pit_duration_correlation": (analytics_sql.PIT_DURATION_CORRELATION_SQL, ["sample"]),
+    "insight_pit_correlation": (analytics_sql.INSIGHT_PIT_CORRELATION_SQL, ["n"]),
+    "insight_best_gainer": (analytics_sql.INSIGHT_BEST_GAINER_SQL, ["driver_ref"]),
+    "insight_venue_dominance": (analytics_sql.INSIGHT_VENUE_DOMINANCE_SQL, ["constructor_ref"]),
+    "insight_reliability_trend": (analytics_sql.INSIGHT_RELIABILITY_TREND_SQL, ["decade"]),
+    "insight_stops_trend": (analytics_sql.INSIGHT_STOPS_TREND_SQL, ["season"]),
+    "olap_drill_race": (analytics_sql.OLAP_DRILL_RACE_SQL, ["season", "round"]),
+    "olap_drill_driver": (analytics_sql.OLAP_DRILL_DRIVER_SQL, ["driver_ref", "constructor"]),
+    "top_qualifiers": (analytics_sql.TOP_QUALIFIERS_SQL, ["driver_ref"]),
 }
 
 # Rounded means can differ in the last digit where the exact mean ends in 5: Spark
