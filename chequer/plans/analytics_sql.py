@@ -14,6 +14,7 @@ from chequer.operators.dimensions_sql import (
     BUILD_DIM_RACE_SQL,
 )
 from chequer.operators.facts_sql import (
+    _int,
     LOAD_CONSTRUCTOR_STANDINGS_SQL,
     LOAD_DRIVER_STANDINGS_SQL,
     LOAD_LAPS_SQL,
@@ -438,3 +439,157 @@ SELECT t.driver_ref, d.full_name AS name, d.code, t.sessions,
        round(t.a, 2) AS avg_quali_pos, t.poles, t.best_quali
 FROM t LEFT JOIN dim_driver d USING (driver_ref) ORDER BY t.a, t.driver_ref LIMIT 15
 """
+
+# Points and wins per constructor over the eight newest seasons, chart order.
+CONSTRUCTOR_POINTS_BY_SEASON_SQL = f"""
+WITH {STAR_CTE},
+t AS (SELECT season, constructor_ref, round(sum(points), 2) AS points, {_WINS} AS wins
+      FROM R WHERE season >= (SELECT max(season) FROM dim_race) - 8 + 1
+      GROUP BY ALL HAVING round(sum(points), 2) > 0)
+SELECT t.season, t.constructor_ref, c.name AS constructor, t.points, t.wins
+FROM t LEFT JOIN dim_constructor c USING (constructor_ref)
+ORDER BY t.season, t.points DESC, t.constructor_ref LIMIT 240
+"""
+
+_MEASURES = f"""count(*) AS races, {_WINS} AS wins, {_PODIUMS} AS podiums,
+       round(sum(points), 2) AS points, round(avg(position), 2) AS avg_finish,
+       round(avg(nullif(grid, 0)), 2) AS avg_grid,
+       count(*) FILTER (WHERE position IS NULL) AS dnfs,
+       round(count(*) FILTER (WHERE position IS NULL) / count(*), 3) AS dnf_rate,
+       round(avg(position_gain), 2) AS avg_position_gain,
+       round(avg(pit_stop_count), 2) AS avg_pit_stops"""
+
+# Sub-cube by season and constructor (top 500) plus the TOTAL row.
+OLAP_DICE_SQL = f"""
+WITH {STAR_CTE}
+(SELECT season, constructor_ref, constructor_name, {_MEASURES}
+ FROM star GROUP BY season, constructor_ref, constructor_name
+ ORDER BY points DESC, season, constructor_ref LIMIT 500)
+UNION ALL
+SELECT NULL, 'TOTAL', NULL, count(*), {_WINS}, {_PODIUMS}, round(sum(points), 2),
+       NULL, NULL, NULL, NULL, NULL, NULL
+FROM R
+"""
+
+# Calendar roll-up with subtotals at every level.
+OLAP_HIERARCHY_TIME_SQL = f"""
+WITH {STAR_CTE},
+s AS (SELECT star.*, year(dr.date) AS year, quarter(dr.date) AS quarter,
+             month(dr.date) AS month, day(dr.date) AS day
+      FROM star JOIN dim_race dr USING (season, "round") WHERE dr.date IS NOT NULL)
+SELECT CAST(4 - grouping(year) - grouping(quarter) - grouping(month) - grouping(day) AS INTEGER)
+         AS level, year, quarter, month, day, {_MEASURES}
+FROM s GROUP BY ROLLUP (year, quarter, month, day)
+"""
+
+# Place roll-up with subtotals at every level.
+OLAP_HIERARCHY_GEO_SQL = f"""
+WITH {STAR_CTE},
+s AS (SELECT star.*, c.country, c.location FROM star JOIN dim_circuit c USING (circuit_ref))
+SELECT CAST(3 - grouping(country) - grouping(location) - grouping(circuit_ref) AS INTEGER)
+         AS level, country, location, circuit_ref, {_MEASURES}
+FROM s GROUP BY ROLLUP (country, location, circuit_ref)
+"""
+
+# Non-null share of every non-key column of the results fact.
+COLUMN_COMPLETENESS_SQL = f"""
+WITH {STAR_CTE},
+u AS (UNPIVOT (SELECT count(*) AS total, count(constructor_ref) AS constructor_ref,
+                      count(grid) AS grid, count(position) AS position,
+                      count(position_text) AS position_text, count(points) AS points,
+                      count(laps) AS laps, count(status) AS status,
+                      count(time_milliseconds) AS time_milliseconds,
+                      count(fastest_lap_rank) AS fastest_lap_rank,
+                      count(fastest_lap_seconds) AS fastest_lap_seconds,
+                      count(position_gain) AS position_gain FROM res)
+      ON COLUMNS(* EXCLUDE (total)) INTO NAME column_name VALUE non_null)
+SELECT column_name, non_null, total,
+       CASE WHEN total > 0 THEN round(100.0 * non_null / total, 2) END AS completeness_pct
+FROM u
+"""
+
+# Fact rows without a dimension member, per fact and dimension.
+ORPHAN_FACTS_SQL = f"""
+WITH {STAR_CTE},
+f AS (SELECT 'fact_race_result' AS fact_table, season, "round", driver_ref, constructor_ref
+      FROM R
+      UNION ALL
+      SELECT 'fact_qualifying', season, "round", driver_ref, constructor_ref FROM Q),
+j AS (SELECT f.*, dr.season IS NOT NULL AS has_race, dr.circuit_ref,
+             f.driver_ref IN (SELECT driver_ref FROM dim_driver) AS has_driver,
+             f.constructor_ref IN (SELECT constructor_ref FROM dim_constructor) AS has_team,
+             dr.circuit_ref IN (SELECT circuit_ref FROM dim_circuit) AS has_circuit
+      FROM f LEFT JOIN dim_race dr USING (season, "round"))
+SELECT fact_table, dimension, orphans FROM (
+  SELECT fact_table,
+         count(*) FILTER (WHERE NOT has_race) AS race,
+         count(*) FILTER (WHERE NOT coalesce(has_driver, false)) AS driver,
+         count(*) FILTER (WHERE NOT coalesce(has_team, false)) AS constructor,
+         count(*) FILTER (WHERE NOT coalesce(has_circuit, false)) AS circuit
+  FROM j GROUP BY fact_table)
+UNPIVOT (orphans FOR dimension IN (race, driver, constructor, circuit))
+"""
+
+# Newest usable page per path and offset.
+LATEST_PAGES_SQL = f"""
+WITH u AS (
+  SELECT path, coalesce({_int('page_offset')}, 0) AS page_offset, fetch_id, fetched_at,
+         {_int('total')} AS total, row_count
+  FROM fetch_log WHERE status_code = 200 AND total IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY path, page_offset
+                               ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM u)
+WHERE rn = 1
+"""
+
+# Season with the closest final driver standings.
+INSIGHT_CLOSEST_TITLE_SQL = """
+WITH ds AS ({drivers}), dd AS ({dim_driver}),
+fin AS (SELECT season, max("round") AS r FROM ds GROUP BY season HAVING max("round") > 3),
+top AS (SELECT ds.*, row_number() OVER (PARTITION BY ds.season
+                                        ORDER BY position, driver_ref) AS k
+        FROM ds JOIN fin ON ds.season = fin.season AND ds."round" = fin.r),
+two AS (SELECT season, max(points) FILTER (WHERE k = 1) - max(points) FILTER (WHERE k = 2)
+               AS gap, any_value(driver_ref) FILTER (WHERE k = 1) AS leader_ref,
+               any_value(driver_ref) FILTER (WHERE k = 2) AS runner_up_ref
+        FROM top WHERE k <= 2 GROUP BY season HAVING count(*) = 2)
+SELECT two.season, two.gap, two.leader_ref, two.runner_up_ref, a.full_name AS leader,
+       b.full_name AS runner_up
+FROM two LEFT JOIN dd a ON a.driver_ref = two.leader_ref
+LEFT JOIN dd b ON b.driver_ref = two.runner_up_ref
+ORDER BY gap, season DESC LIMIT 1
+""".format(drivers=LOAD_DRIVER_STANDINGS_SQL, dim_driver=BUILD_DIM_DRIVER_SQL)
+
+# Performance labels overall and for the fifteen newest seasons.
+SCORE_DISTRIBUTION_SQL = f"""
+WITH s AS ({PERFORMANCE_SCORES_SQL}),
+seasons AS (SELECT DISTINCT season FROM s ORDER BY season DESC LIMIT 15)
+SELECT NULL::INTEGER AS season, label, count(*) AS results,
+       round(100.0 * count(*) / (SELECT count(*) FROM s), 1) AS pct
+FROM s GROUP BY label
+UNION ALL
+SELECT season, label, count(*),
+       round(100.0 * count(*) / any_value(n), 1)
+FROM (SELECT *, count(*) OVER (PARTITION BY season) AS n FROM s
+      WHERE season IN (SELECT season FROM seasons))
+GROUP BY season, label
+"""
+
+# Career score per driver over at least ten scored races.
+DRIVER_SCORE_CAREER_SQL = f"""
+WITH s AS ({PERFORMANCE_SCORES_SQL}), dd AS ({BUILD_DIM_DRIVER_SQL}),
+t AS (SELECT driver_ref, count(*) AS scored, round(avg(score), 4) AS avg_score,
+             round(100.0 * count(*) FILTER (WHERE label = 'EXCELLENT') / count(*), 1)
+               AS excellent_pct
+      FROM s WHERE score IS NOT NULL GROUP BY driver_ref HAVING count(*) >= 10)
+SELECT t.driver_ref, dd.full_name AS driver, t.scored, t.avg_score,
+       CASE WHEN t.avg_score >= 0.75 THEN 'EXCELLENT' WHEN t.avg_score >= 0.50 THEN 'STRONG'
+            WHEN t.avg_score >= 0.25 THEN 'AVERAGE' ELSE 'POOR' END AS label, t.excellent_pct
+FROM t LEFT JOIN dd USING (driver_ref)
+"""
+
+# Pit-stop count of every result row.
+REFRESH_PIT_STOP_COUNT_SQL = f"""
+WITH {STAR_CTE}
+SELECT season, "round", driver_ref, pit_stop_count FROM R
+"""

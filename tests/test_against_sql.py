@@ -8,7 +8,7 @@ from chequer import catalog
 from chequer.operators import dimensions_sql, facts_sql
 from chequer.plans import analytics_sql
 
-LANDED = ("race_results", "qualifying_rows", "pit_rows", "lap_timings", "race_calendar",
+LANDED = ("fetch_log", "race_results", "qualifying_rows", "pit_rows", "lap_timings", "race_calendar",
           "driver_records", "team_records", "driver_standings_rows", "team_standings_rows")
 
 # job -> (SQL, key columns)
@@ -50,8 +50,10 @@ CASES = {
     "constructor_list": (analytics_sql.CONSTRUCTOR_LIST_SQL, ["constructor_ref"]),
     "race_list": (analytics_sql.RACE_LIST_SQL, ["season", "round"]),
     "recent_races": (analytics_sql.RECENT_RACES_SQL, ["season", "round", "driver_ref"]),
-    "position_changes": (analytics_sql.POSITION_CHANGES_SQL, ["direction", "season", "round", "driver_ref"]),
-    "pit_fastest": (analytics_sql.PIT_FASTEST_SQL, ["season", "round", "driver_ref", "stop_number"]),
+    "position_changes": (analytics_sql.POSITION_CHANGES_SQL,
+                         ["direction", "season", "round", "driver_ref"]),
+    "pit_fastest": (analytics_sql.PIT_FASTEST_SQL,
+                    ["season", "round", "driver_ref", "stop_number"]),
     "pit_by_race": (analytics_sql.PIT_BY_RACE_SQL, ["season", "round"]),
     "pit_by_constructor": (analytics_sql.PIT_BY_CONSTRUCTOR_SQL, ["constructor_ref"]),
     "pit_duration_correlation": (analytics_sql.PIT_DURATION_CORRELATION_SQL, ["sample"]),
@@ -63,6 +65,28 @@ CASES = {
     "olap_drill_race": (analytics_sql.OLAP_DRILL_RACE_SQL, ["season", "round"]),
     "olap_drill_driver": (analytics_sql.OLAP_DRILL_DRIVER_SQL, ["driver_ref", "constructor"]),
     "top_qualifiers": (analytics_sql.TOP_QUALIFIERS_SQL, ["driver_ref"]),
+    "constructor_points_by_season": (analytics_sql.CONSTRUCTOR_POINTS_BY_SEASON_SQL,
+                                     ["season", "constructor_ref"]),
+    "olap_dice": (analytics_sql.OLAP_DICE_SQL,
+                  ["season", "constructor_ref"]),
+    "olap_hierarchy_time": (analytics_sql.OLAP_HIERARCHY_TIME_SQL,
+                            ["level", "year", "quarter", "month", "day"]),
+    "olap_hierarchy_geo": (analytics_sql.OLAP_HIERARCHY_GEO_SQL,
+                           ["level", "country", "location", "circuit_ref"]),
+    "column_completeness": (analytics_sql.COLUMN_COMPLETENESS_SQL,
+                            ["column_name"]),
+    "orphan_facts": (analytics_sql.ORPHAN_FACTS_SQL,
+                     ["fact_table", "dimension"]),
+    "latest_pages": (analytics_sql.LATEST_PAGES_SQL,
+                     ["path", "page_offset"]),
+    "insight_closest_title": (analytics_sql.INSIGHT_CLOSEST_TITLE_SQL,
+                              ["season"]),
+    "score_distribution": (analytics_sql.SCORE_DISTRIBUTION_SQL,
+                           ["season", "label"]),
+    "driver_score_career": (analytics_sql.DRIVER_SCORE_CAREER_SQL,
+                            ["driver_ref"]),
+    "refresh_pit_stop_count": (analytics_sql.REFRESH_PIT_STOP_COUNT_SQL,
+                               ["season", "round", "driver_ref"]),
 }
 
 # Rounded means can differ in the last digit where the exact mean ends in 5: Spark
