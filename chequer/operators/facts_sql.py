@@ -62,7 +62,8 @@ QUOTE = "'"
 
 def _fl_seconds(t: str) -> str:
     only_json = f"CASE WHEN starts_with({t}, '{{') THEN {t} END"
-    js_ms = f"TRY_CAST(trunc({_num(f'json_extract_string({only_json}, {QUOTE}$.milliseconds{QUOTE})')}) AS BIGINT)"
+    ms_text = f"json_extract_string({only_json}, {QUOTE}$.milliseconds{QUOTE})"
+    js_ms = f"TRY_CAST(trunc({_num(ms_text)}) AS BIGINT)"
     js_time = _t(f"json_extract_string({only_json}, '$.time')")
     ms = f"(CASE WHEN starts_with({t}, '{{') THEN {js_ms} ELSE {_lap_ms(t)} END)"
     text = f"(CASE WHEN starts_with({t}, '{{') THEN {js_time} ELSE {t} END)"

@@ -8,7 +8,8 @@ from chequer import catalog
 from chequer.operators import dimensions_sql, facts_sql
 from chequer.plans import analytics_sql
 
-LANDED = ("fetch_log", "race_results", "qualifying_rows", "pit_rows", "lap_timings", "race_calendar",
+LANDED = ("fetch_log", "race_results", "qualifying_rows", "pit_rows", "lap_timings",
+          "race_calendar",
           "driver_records", "team_records", "driver_standings_rows", "team_standings_rows")
 
 # job -> (SQL, key columns)
