@@ -593,3 +593,138 @@ REFRESH_PIT_STOP_COUNT_SQL = f"""
 WITH {STAR_CTE}
 SELECT season, "round", driver_ref, pit_stop_count FROM R
 """
+
+_BUSIEST_DRIVER = ('(SELECT driver_ref FROM R GROUP BY driver_ref '
+                   'ORDER BY count(*) DESC, driver_ref LIMIT 1)')
+_BUSIEST_TEAM = ('(SELECT constructor_ref FROM R GROUP BY constructor_ref '
+                 'ORDER BY count(*) DESC, constructor_ref LIMIT 1)')
+_BUSIEST_CIRCUIT = ('(SELECT dr.circuit_ref FROM R f JOIN dim_race dr USING (season, "round") '
+                    'WHERE dr.circuit_ref IS NOT NULL GROUP BY dr.circuit_ref '
+                    'ORDER BY count(*) DESC, dr.circuit_ref LIMIT 1)')
+_NEWEST_RACE = '(SELECT max(season * 100000 + "round") FROM R)'
+
+# Qualifying vs finish correlation with its strength label.
+INSIGHT_QUALI_CORRELATION_SQL = f"""
+WITH {STAR_CTE}, {_J},
+c AS (SELECT count(*) AS n, {_r('quali_pos', 'finish')} AS r FROM J WHERE finish IS NOT NULL)
+SELECT n, r, CASE WHEN r >= 0.6 THEN 'strong' WHEN r >= 0.35 THEN 'moderate' ELSE 'weak' END
+         AS strength, round(100 * (1 - r * r), 1) AS unexplained_pct
+FROM c
+"""
+
+# Career summary of the driver with most result rows.
+DRIVER_CAREER_SQL = f"""
+WITH {STAR_CTE},
+me AS (SELECT * FROM R WHERE driver_ref = {_BUSIEST_DRIVER}),
+poles AS (SELECT count(*) AS poles FROM Q
+          WHERE driver_ref = {_BUSIEST_DRIVER} AND position = 1),
+a AS (SELECT count(*) AS races, {_WINS} AS wins, {_PODIUMS} AS podiums,
+             round(sum(points), 2) AS points, count(*) FILTER (WHERE position IS NULL) AS dnfs,
+             count(*) FILTER (WHERE fastest_lap_rank = 1) AS fastest_laps,
+             sum(position_gain) AS total_position_gain, max(position_gain) AS best_gain,
+             min(season) AS first_season, max(season) AS last_season FROM me)
+SELECT d.driver_ref, d.full_name, a.races, a.wins, a.podiums, a.points, a.dnfs,
+       a.fastest_laps, poles.poles, a.total_position_gain, a.best_gain,
+       round(100.0 * a.wins / nullif(a.races, 0), 2) AS win_rate,
+       round(100.0 * a.podiums / nullif(a.races, 0), 2) AS podium_rate,
+       a.first_season, a.last_season
+FROM dim_driver d, a, poles WHERE d.driver_ref = {_BUSIEST_DRIVER}
+"""
+
+# Seasons of the constructor with most result rows.
+CONSTRUCTOR_SEASONS_SQL = """
+WITH {star}, cs AS ({teams}),
+me AS (SELECT * FROM R WHERE constructor_ref = {team}),
+fin AS (SELECT season, max("round") AS r FROM cs GROUP BY season),
+pos AS (SELECT cs.season, min(cs.position) AS championship_position FROM cs JOIN fin
+          ON cs.season = fin.season AND cs."round" = fin.r
+        WHERE cs.constructor_ref = {team} GROUP BY cs.season)
+SELECT season, count(DISTINCT "round") AS races, count(*) AS entries, {wins} AS wins,
+       {podiums} AS podiums, round(sum(points), 2) AS points,
+       count(DISTINCT driver_ref) AS drivers, any_value(pos.championship_position)
+         AS championship_position
+FROM me LEFT JOIN pos USING (season) GROUP BY season
+""".format(star=STAR_CTE, teams=LOAD_CONSTRUCTOR_STANDINGS_SQL, team=_BUSIEST_TEAM,
+           wins=_WINS, podiums=_PODIUMS)
+
+# Most successful drivers and constructors at the busiest circuit.
+CIRCUIT_LEADERS_SQL = f"""
+WITH {STAR_CTE},
+here AS (SELECT f.* FROM R f JOIN dim_race dr USING (season, "round")
+         WHERE dr.circuit_ref = {_BUSIEST_CIRCUIT}),
+drv AS (SELECT 'driver' AS kind, h.driver_ref AS ref, any_value(d.full_name) AS label,
+               count(*) AS starts, count(*) FILTER (WHERE position = 1) AS wins,
+               count(*) FILTER (WHERE position <= 3) AS podiums,
+               round(sum(points), 2) AS points
+        FROM here h LEFT JOIN dim_driver d USING (driver_ref) GROUP BY h.driver_ref
+        ORDER BY wins DESC, points DESC, ref LIMIT 10),
+team AS (SELECT 'constructor' AS kind, h.constructor_ref AS ref, any_value(c.name) AS label,
+                count(*) AS starts, count(*) FILTER (WHERE position = 1) AS wins,
+                count(*) FILTER (WHERE position <= 3) AS podiums,
+                round(sum(points), 2) AS points
+         FROM here h LEFT JOIN dim_constructor c USING (constructor_ref)
+         GROUP BY h.constructor_ref ORDER BY wins DESC, points DESC, ref LIMIT 10)
+SELECT * FROM drv UNION ALL SELECT * FROM team
+"""
+
+# Result sheet of the newest race.
+RACE_CLASSIFICATION_SQL = f"""
+WITH {STAR_CTE}
+SELECT f.driver_ref, d.full_name AS driver, c.name AS constructor, f.grid, f.position,
+       f.position_text, f.points, f.laps, f.status, f.time_milliseconds, f.fastest_lap_rank,
+       f.fastest_lap_seconds, f.position_gain, f.pit_stop_count,
+       CAST(row_number() OVER (ORDER BY f.position NULLS LAST, f.grid, f.driver_ref)
+            AS INTEGER) AS sort_order
+FROM R f LEFT JOIN dim_driver d USING (driver_ref)
+LEFT JOIN dim_constructor c USING (constructor_ref)
+WHERE f.season * 100000 + f."round" = {_NEWEST_RACE}
+"""
+
+# One-row summary of the newest race.
+RACE_SUMMARY_SQL = f"""
+WITH {STAR_CTE}
+SELECT count(*) AS entries, sum(CASE WHEN position IS NULL THEN 1 ELSE 0 END) AS dnfs,
+       round(avg(pit_stop_count), 2) AS avg_pit_stops,
+       sum(CASE WHEN position_gain > 0 THEN 1 ELSE 0 END) AS gainers,
+       sum(CASE WHEN position IS NOT NULL AND position > grid THEN 1 ELSE 0 END) AS losers,
+       max(position_gain) AS biggest_gain, min(fastest_lap_seconds) AS fastest_lap_seconds
+FROM R WHERE season * 100000 + "round" = {_NEWEST_RACE}
+"""
+
+# Items of every result row.
+RACE_BASKETS_SQL = f"""
+WITH {STAR_CTE},
+tp AS (SELECT season, constructor_ref,
+              row_number() OVER (PARTITION BY season ORDER BY sum(points) DESC,
+                                 constructor_ref) AS rk
+       FROM R GROUP BY season, constructor_ref),
+b AS (SELECT f.*, qq.position AS qp, tp.rk
+      FROM R f LEFT JOIN Q qq ON qq.season = f.season AND qq."round" = f."round"
+                              AND qq.driver_ref = f.driver_ref
+      LEFT JOIN tp ON tp.season = f.season AND tp.constructor_ref = f.constructor_ref)
+SELECT season, "round", driver_ref, list_sort(list_distinct(list_filter([
+  CASE WHEN qp IS NULL THEN NULL WHEN qp <= 3 THEN 'Q_TOP3' WHEN qp <= 10 THEN 'Q_4_10'
+       WHEN qp <= 20 THEN 'Q_11_20' ELSE 'Q_21P' END,
+  CASE WHEN grid <= 0 THEN NULL WHEN grid = 1 THEN 'GRID_POLE' WHEN grid <= 3 THEN 'GRID_TOP3'
+       WHEN grid <= 10 THEN 'GRID_4_10' WHEN grid <= 20 THEN 'GRID_11_20' ELSE 'GRID_21P' END,
+  CASE WHEN rk IS NULL THEN NULL WHEN rk <= 3 THEN 'CTOR_TIER1' WHEN rk <= 10 THEN 'CTOR_TIER2'
+       ELSE 'CTOR_TIER3' END,
+  CASE WHEN pit_stop_count = 0 THEN 'PIT_NONE' WHEN pit_stop_count = 1 THEN 'PIT_ONE'
+       ELSE 'PIT_TWO_PLUS' END,
+  CASE WHEN position = 1 THEN 'OUT_WIN' WHEN position <= 3 THEN 'OUT_PODIUM'
+       WHEN points > 0 THEN 'OUT_POINTS' ELSE 'OUT_NO_SCORE' END,
+  CASE WHEN position_gain > 0 THEN 'GAINED' WHEN position_gain < 0 THEN 'LOST'
+       WHEN position_gain = 0 THEN 'NO_CHANGE' END,
+  CASE WHEN position IS NULL THEN 'DNF' ELSE 'CLASSIFIED' END,
+  CASE WHEN fastest_lap_rank IS NULL THEN NULL WHEN fastest_lap_rank <= 5 THEN 'FL_FAST'
+       ELSE 'FL_SLOW' END], lambda x: x IS NOT NULL))) AS items
+FROM b
+"""
+
+# The twenty-five most frequent basket items.
+ITEM_FREQUENCY_SQL = f"""
+WITH b AS ({RACE_BASKETS_SQL}), n AS (SELECT count(*) AS n FROM b)
+SELECT item, count(*) AS transactions, round(count(*) / any_value(n.n), 4) AS support
+FROM (SELECT unnest(items) AS item FROM b), n GROUP BY item
+ORDER BY transactions DESC, item LIMIT 25
+"""

@@ -86,6 +86,22 @@ CASES = {
                            ["season", "label"]),
     "driver_score_career": (analytics_sql.DRIVER_SCORE_CAREER_SQL,
                             ["driver_ref"]),
+    "insight_quali_correlation": (analytics_sql.INSIGHT_QUALI_CORRELATION_SQL,
+                                  ["n"]),
+    "driver_career": (analytics_sql.DRIVER_CAREER_SQL,
+                      ["driver_ref"]),
+    "constructor_seasons": (analytics_sql.CONSTRUCTOR_SEASONS_SQL,
+                            ["season"]),
+    "circuit_leaders": (analytics_sql.CIRCUIT_LEADERS_SQL,
+                        ["kind", "ref"]),
+    "race_classification": (analytics_sql.RACE_CLASSIFICATION_SQL,
+                            ["driver_ref"]),
+    "race_summary": (analytics_sql.RACE_SUMMARY_SQL,
+                     ["entries"]),
+    "race_baskets": (analytics_sql.RACE_BASKETS_SQL,
+                     ["season", "round", "driver_ref"]),
+    "item_frequency": (analytics_sql.ITEM_FREQUENCY_SQL,
+                       ["item"]),
     "refresh_pit_stop_count": (analytics_sql.REFRESH_PIT_STOP_COUNT_SQL,
                                ["season", "round", "driver_ref"]),
 }
@@ -96,8 +112,15 @@ LAST_DIGIT = {("lap_time_profile", "avg_ms"): 0.0100001}
 
 
 def _text(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None or (not isinstance(v, str) and pd.isna(v))
-                 else str(v)[:10] if hasattr(v, "year") else str(v))
+    def one(v):
+        if v is None:
+            return None
+        if hasattr(v, "__len__") and not isinstance(v, str):
+            return ",".join(str(x) for x in v)
+        if pd.isna(v):
+            return None
+        return str(v)[:10] if hasattr(v, "year") else str(v)
+    return s.map(one)
 
 
 def _open_result_keys(con) -> set:
