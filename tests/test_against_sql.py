@@ -107,8 +107,9 @@ CASES = {
 }
 
 # Rounded means can differ in the last digit where the exact mean ends in 5: Spark
-# rounds the decimal value half up, DuckDB the nearest binary double.
-LAST_DIGIT = {("lap_time_profile", "avg_ms"): 0.0100001}
+# rounds the decimal value half up, DuckDB the nearest binary double. Means are
+# rounded to 2 or 3 decimals, so one unit of the second decimal bounds the gap.
+MEAN_TOLERANCE = 0.0100001
 
 
 def _text(s: pd.Series) -> pd.Series:
@@ -162,6 +163,6 @@ def test_job_matches_sql(spark, data_dir, sample, job):
         na, nb = pd.to_numeric(a, errors="coerce"), pd.to_numeric(b, errors="coerce")
         both_num = na.notna() & nb.notna()
         same = (a.isna() & b.isna()) | (_text(a) == _text(b))
-        tol = LAST_DIGIT.get((job, c), 1e-6)
+        tol = MEAN_TOLERANCE if c.startswith("avg_") else 1e-6
         same = same | (both_num & ((na.astype(float) - nb.astype(float)).abs() <= tol))
         assert same.all(), f"{job}.{c}:\n{m.loc[~same, key + [f'{c}_e', f'{c}_g']].head()}"
