@@ -15,6 +15,7 @@ from chequer.operators.dimensions_sql import (
 )
 from chequer.operators.facts_sql import (
     _int,
+    _lap_ms as _lap_ms_sql,
     LOAD_CONSTRUCTOR_STANDINGS_SQL,
     LOAD_DRIVER_STANDINGS_SQL,
     LOAD_LAPS_SQL,
@@ -728,3 +729,152 @@ SELECT item, count(*) AS transactions, round(count(*) / any_value(n.n), 4) AS su
 FROM (SELECT unnest(items) AS item FROM b), n GROUP BY item
 ORDER BY transactions DESC, item LIMIT 25
 """
+
+_NEWEST_QUALI = '(SELECT max(season * 100000 + "round") FROM Q)'
+_NEWEST_PIT = '(SELECT max(season * 100000 + "round") FROM p_fact)'
+
+# Season record of the driver with most result rows, with final championship place.
+DRIVER_SEASONS_SQL = """
+WITH {star}, ds AS ({drivers}),
+me AS (SELECT f.*, c.name AS team FROM R f LEFT JOIN dim_constructor c USING (constructor_ref)
+       WHERE f.driver_ref = {drv}),
+fin AS (SELECT season, max("round") AS r FROM ds GROUP BY season),
+pos AS (SELECT ds.season, min(ds.position) AS championship_position FROM ds JOIN fin
+          ON ds.season = fin.season AND ds."round" = fin.r
+        WHERE ds.driver_ref = {drv} GROUP BY ds.season)
+SELECT season, count(*) AS races, {wins} AS wins, {podiums} AS podiums,
+       round(sum(points), 2) AS points, round(avg(position), 2) AS avg_finish,
+       string_agg(DISTINCT team, ', ' ORDER BY team) AS teams,
+       any_value(pos.championship_position) AS championship_position
+FROM me LEFT JOIN pos USING (season) GROUP BY season
+""".format(star=STAR_CTE, drivers=LOAD_DRIVER_STANDINGS_SQL, drv=_BUSIEST_DRIVER,
+           wins=_WINS, podiums=_PODIUMS)
+
+# Each driver's share of the busiest constructor's points per season.
+CONSTRUCTOR_CONTRIBUTION_SQL = f"""
+WITH {STAR_CTE},
+me AS (SELECT * FROM R WHERE constructor_ref = {_BUSIEST_TEAM}),
+team AS (SELECT season, sum(points) AS tp FROM me GROUP BY season),
+per AS (SELECT season, driver_ref, count(*) AS races, sum(points) AS p, {_WINS} AS wins
+        FROM me GROUP BY ALL)
+SELECT per.season, per.driver_ref, d.full_name, per.races, round(per.p, 2) AS points,
+       per.wins, CASE WHEN team.tp <> 0 THEN round(100.0 * per.p / team.tp, 1) END AS share_pct
+FROM per JOIN team USING (season) LEFT JOIN dim_driver d USING (driver_ref)
+"""
+
+# Circuits where the busiest driver won most often.
+WINS_BY_CIRCUIT_SQL = f"""
+WITH {STAR_CTE}
+SELECT ci.circuit_ref, ci.name AS circuit, count(*) AS wins
+FROM R f JOIN dim_race dr USING (season, "round") JOIN dim_circuit ci USING (circuit_ref)
+WHERE f.driver_ref = {_BUSIEST_DRIVER} AND f.position = 1
+GROUP BY ci.circuit_ref, ci.name ORDER BY wins DESC, circuit, circuit_ref LIMIT 10
+"""
+
+# Measure set of the six drivers with most points.
+COMPARE_DRIVERS_SQL = f"""
+WITH {STAR_CTE},
+top AS (SELECT driver_ref FROM R GROUP BY driver_ref
+        ORDER BY round(sum(points), 2) DESC, {_WINS} DESC NULLS LAST, driver_ref LIMIT 6)
+SELECT driver_ref, any_value(driver_name) AS full_name, {_MEASURES}
+FROM star WHERE driver_ref IN (SELECT driver_ref FROM top) GROUP BY driver_ref
+"""
+
+# Qualifying beside grid and finish for the busiest driver.
+QUALI_VS_FINISH_SQL = f"""
+WITH {STAR_CTE}
+SELECT qq.season, qq."round", qq.position AS quali_position, f.grid, f.position AS finish,
+       f.position_gain, f.points
+FROM Q qq JOIN R f ON f.season = qq.season AND f."round" = qq."round"
+                   AND f.driver_ref = qq.driver_ref
+WHERE qq.driver_ref = {_BUSIEST_DRIVER}
+"""
+
+# Fifteen newest results of the busiest driver.
+DRIVER_RECENT_RESULTS_SQL = f"""
+WITH {STAR_CTE}
+SELECT f.season, f."round", dr.name AS race, dr.date, c.name AS constructor, f.grid,
+       f.position, f.position_text, f.points, f.status
+FROM R f JOIN dim_race dr USING (season, "round")
+LEFT JOIN dim_constructor c ON c.constructor_ref = f.constructor_ref
+WHERE f.driver_ref = {_BUSIEST_DRIVER}
+ORDER BY f.season DESC, f."round" DESC LIMIT 15
+"""
+
+# Qualifying sheet of the newest qualifying session with race results beside it.
+RACE_QUALIFYING_SHEET_SQL = f"""
+WITH {STAR_CTE},
+qs AS (SELECT * FROM q_newest WHERE season * 100000 + "round" = {_NEWEST_QUALI})
+SELECT qs.driver_ref, d.full_name AS driver, c.name AS constructor, qs.pos AS position,
+       substr(qs.t1, 1, 16) AS q1, substr(qs.t2, 1, 16) AS q2, substr(qs.t3, 1, 16) AS q3,
+       round({_lap_ms_sql('qs.t1')} / 1000.0, 3) AS q1_seconds,
+       round({_lap_ms_sql('qs.t2')} / 1000.0, 3) AS q2_seconds,
+       round({_lap_ms_sql('qs.t3')} / 1000.0, 3) AS q3_seconds,
+       f.grid, f.position AS finish, f.points
+FROM qs LEFT JOIN R f ON f.season = qs.season AND f."round" = qs."round"
+                      AND f.driver_ref = qs.driver_ref
+LEFT JOIN dim_driver d ON d.driver_ref = qs.driver_ref
+LEFT JOIN dim_constructor c ON c.constructor_ref = qs.constructor_ref
+"""
+
+# Pit stops of the newest race with stops, by duration (untimed first).
+RACE_PIT_STOP_SHEET_SQL = f"""
+WITH {STAR_CTE}
+SELECT p.driver_ref, d.full_name AS driver, p.stop_number, p.lap, p.duration,
+       CAST(round(p.duration * 1000) AS INTEGER) AS duration_ms,
+       CAST(row_number() OVER (ORDER BY p.duration NULLS FIRST, p.driver_ref, p.stop_number)
+            AS INTEGER) AS sort_order
+FROM p_fact p LEFT JOIN dim_driver d USING (driver_ref)
+WHERE p.season * 100000 + p."round" = {_NEWEST_PIT}
+"""
+
+# Lap record, lap statistics and pit statistics at the busiest circuit.
+CIRCUIT_LAP_PIT_STATS_SQL = f"""
+WITH {STAR_CTE}, L AS ({LOAD_LAPS_SQL}),
+here AS (SELECT season, "round" FROM dim_race WHERE circuit_ref = {_BUSIEST_CIRCUIT}),
+lp AS (SELECT * FROM L JOIN here USING (season, "round") WHERE lap_milliseconds IS NOT NULL),
+ps AS (SELECT CAST(duration AS DOUBLE) AS d FROM p_fact JOIN here USING (season, "round")
+       WHERE duration IS NOT NULL),
+rec AS (SELECT lap_milliseconds, driver_ref, season, "round" FROM lp
+        ORDER BY lap_milliseconds, season, "round", driver_ref LIMIT 1)
+SELECT (SELECT lap_milliseconds FROM rec) AS record_ms,
+       (SELECT driver_ref FROM rec) AS record_driver_ref,
+       (SELECT season FROM rec) AS record_season, (SELECT "round" FROM rec) AS record_round,
+       (SELECT count(*) FROM lp) AS laps,
+       (SELECT round(avg(lap_milliseconds), 0) FROM lp) AS avg_lap_ms,
+       (SELECT count(*) FROM ps) AS pit_stops,
+       (SELECT round(avg(d), 3) FROM ps) AS avg_pit_s,
+       (SELECT round(min(d), 3) FROM ps) AS fastest_pit_s
+"""
+
+# Slice on the busiest driver: totals and a breakdown by season.
+OLAP_SLICE_SQL = f"""
+WITH {STAR_CTE},
+m AS (SELECT * FROM star WHERE driver_ref = {_BUSIEST_DRIVER}
+                           OR driver_name = {_BUSIEST_DRIVER}),
+b AS (SELECT CAST(season AS VARCHAR) AS group_ref, CAST(season AS VARCHAR) AS group_value,
+             count(*) AS entries, NULL::BIGINT AS races, {_WINS} AS wins,
+             round(sum(points), 2) AS points, round(avg(position), 2) AS avg_finish
+      FROM m GROUP BY season ORDER BY points DESC, season LIMIT 200)
+SELECT 'TOTAL' AS group_ref, NULL AS group_value, count(*) AS entries,
+       count(DISTINCT (season, "round")) AS races, {_WINS} AS wins,
+       round(sum(points), 2) AS points, round(avg(position), 2) AS avg_finish FROM m
+UNION ALL SELECT * FROM b
+"""
+
+# Fastest lap, biggest gain and most points in a race.
+INSIGHT_RECORDS_SQL = f"""
+WITH {STAR_CTE}, L AS ({LOAD_LAPS_SQL}),
+a AS (SELECT 'fastest_lap' AS record, CAST(lap_milliseconds AS DOUBLE) AS value, season,
+             "round", driver_ref FROM L WHERE lap_milliseconds IS NOT NULL
+      ORDER BY value, season, "round", driver_ref LIMIT 1),
+b AS (SELECT 'biggest_gain', CAST(position_gain AS DOUBLE) AS value, season, "round",
+             driver_ref FROM R WHERE position_gain IS NOT NULL
+      ORDER BY value DESC, season, "round", driver_ref LIMIT 1),
+c AS (SELECT 'top_points', points AS value, season, "round", driver_ref FROM R
+      ORDER BY value DESC, season, "round", driver_ref LIMIT 1),
+u AS (SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM c)
+SELECT u.record, u.value, u.season, u."round", u.driver_ref, d.full_name AS driver,
+       dr.name AS race
+FROM u LEFT JOIN dim_driver d USING (driver_ref) LEFT JOIN dim_race dr USING (season, "round")
+"""

@@ -102,6 +102,28 @@ CASES = {
                      ["season", "round", "driver_ref"]),
     "item_frequency": (analytics_sql.ITEM_FREQUENCY_SQL,
                        ["item"]),
+    "driver_seasons": (analytics_sql.DRIVER_SEASONS_SQL,
+                       ["season"]),
+    "constructor_contribution": (analytics_sql.CONSTRUCTOR_CONTRIBUTION_SQL,
+                                 ["season", "driver_ref"]),
+    "wins_by_circuit": (analytics_sql.WINS_BY_CIRCUIT_SQL,
+                        ["circuit_ref"]),
+    "compare_drivers": (analytics_sql.COMPARE_DRIVERS_SQL,
+                        ["driver_ref"]),
+    "quali_vs_finish": (analytics_sql.QUALI_VS_FINISH_SQL,
+                        ["season", "round"]),
+    "driver_recent_results": (analytics_sql.DRIVER_RECENT_RESULTS_SQL,
+                              ["season", "round"]),
+    "race_qualifying_sheet": (analytics_sql.RACE_QUALIFYING_SHEET_SQL,
+                              ["driver_ref"]),
+    "race_pit_stop_sheet": (analytics_sql.RACE_PIT_STOP_SHEET_SQL,
+                            ["driver_ref", "stop_number"]),
+    "circuit_lap_pit_stats": (analytics_sql.CIRCUIT_LAP_PIT_STATS_SQL,
+                              ["laps"]),
+    "olap_slice": (analytics_sql.OLAP_SLICE_SQL,
+                   ["group_ref"]),
+    "insight_records": (analytics_sql.INSIGHT_RECORDS_SQL,
+                        ["record"]),
     "refresh_pit_stop_count": (analytics_sql.REFRESH_PIT_STOP_COUNT_SQL,
                                ["season", "round", "driver_ref"]),
 }
