@@ -878,3 +878,103 @@ SELECT u.record, u.value, u.season, u."round", u.driver_ref, d.full_name AS driv
        dr.name AS race
 FROM u LEFT JOIN dim_driver d USING (driver_ref) LEFT JOIN dim_race dr USING (season, "round")
 """
+
+# Cumulative standings of the newest season's eight leading drivers and six teams,
+# carried forward over rounds without a standing.
+POINTS_PROGRESSION_SQL = """
+WITH ds AS ({drivers}), cs AS ({teams}), dr AS ({races}),
+season AS (SELECT max(season) AS s FROM dr),
+rows_ AS (SELECT 'driver' AS kind, driver_ref AS ref, "round", points FROM ds
+          WHERE season = (SELECT s FROM season)
+          UNION ALL
+          SELECT 'constructor', constructor_ref, "round", points FROM cs
+          WHERE season = (SELECT s FROM season)),
+last_ AS (SELECT kind, max("round") AS r FROM rows_ GROUP BY kind),
+lead AS (SELECT kind, ref FROM (
+           SELECT r.kind, r.ref, row_number() OVER (PARTITION BY r.kind
+                                                    ORDER BY max(r.points) DESC, r.ref) AS k
+           FROM rows_ r JOIN last_ l ON r.kind = l.kind AND r."round" = l.r
+           GROUP BY r.kind, r.ref)
+         WHERE (kind = 'driver' AND k <= 8) OR (kind = 'constructor' AND k <= 6)),
+rounds AS (SELECT DISTINCT "round" FROM rows_),
+axis AS (SELECT lead.kind, lead.ref, rounds."round" FROM lead, rounds),
+snap AS (SELECT kind, ref, "round", max(points) AS p FROM rows_ GROUP BY ALL)
+SELECT kind, ref, "round", points FROM (
+  SELECT a.kind, a.ref, a."round",
+         coalesce(last_value(s.p IGNORE NULLS) OVER (
+           PARTITION BY a.kind, a.ref ORDER BY a."round"
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS points
+  FROM axis a LEFT JOIN snap s USING (kind, ref, "round"))
+WHERE "round" > 0
+""".format(drivers=LOAD_DRIVER_STANDINGS_SQL, teams=LOAD_CONSTRUCTOR_STANDINGS_SQL,
+           races=BUILD_DIM_RACE_SQL)
+
+_PIVOT_CELLS = f"""
+cols AS (SELECT CAST(season AS VARCHAR) AS col_ref, CAST(season AS VARCHAR) AS col_label
+         FROM star GROUP BY season ORDER BY count(*) DESC, CAST(season AS VARCHAR) LIMIT 30),
+inside AS (SELECT * FROM star WHERE CAST(season AS VARCHAR) IN (SELECT col_ref FROM cols)),
+rws AS (SELECT constructor_ref AS row_ref, any_value(constructor_name) AS row_label
+        FROM inside GROUP BY constructor_ref
+        ORDER BY sum(points) DESC NULLS LAST, constructor_ref LIMIT 30),
+cells AS (SELECT constructor_ref AS row_ref, CAST(season AS VARCHAR) AS col_ref,
+                 round(sum(points), 2) AS v FROM inside GROUP BY ALL),
+long AS (SELECT rws.row_ref, rws.row_label, cols.col_ref, cols.col_label,
+                coalesce(cells.v, 0.0) AS value
+         FROM rws CROSS JOIN cols LEFT JOIN cells USING (row_ref, col_ref))"""
+
+# Points by constructor (rows) and season (columns), long form.
+OLAP_PIVOT_SQL = f"""
+WITH {STAR_CTE}, {_PIVOT_CELLS}
+SELECT * FROM long
+"""
+
+# Row, column and grand totals of the points pivot.
+OLAP_PIVOT_TOTALS_SQL = f"""
+WITH {STAR_CTE}, {_PIVOT_CELLS}
+SELECT 'row' AS axis, row_ref AS ref, round(sum(value), 2) AS total FROM long GROUP BY row_ref
+UNION ALL
+SELECT 'col', col_ref, round(sum(value), 2) FROM long GROUP BY col_ref
+UNION ALL
+SELECT 'grand', 'ALL', round(coalesce(sum(value), 0), 2) FROM long
+"""
+
+# Scheduled races of the newest season without results.
+MISSING_ROUNDS_SQL = f"""
+WITH {STAR_CTE}
+SELECT season, "round", race_ref FROM dim_race
+WHERE season = (SELECT max(season) FROM dim_race)
+  AND (season, "round") NOT IN (SELECT (season, "round") FROM R)
+"""
+
+# Row counts of the eleven warehouse tables and their total.
+TABLE_INVENTORY_SQL = f"""
+WITH {STAR_CTE}, L AS ({LOAD_LAPS_SQL}),
+ds AS ({LOAD_DRIVER_STANDINGS_SQL}), cs AS ({LOAD_CONSTRUCTOR_STANDINGS_SQL}),
+dd AS (SELECT DISTINCT date FROM dim_race WHERE date IS NOT NULL),
+t AS (SELECT 'dim_date' AS table_name, (SELECT count(*) FROM dd) AS rows
+      UNION ALL SELECT 'dim_driver', (SELECT count(*) FROM dim_driver)
+      UNION ALL SELECT 'dim_constructor', (SELECT count(*) FROM dim_constructor)
+      UNION ALL SELECT 'dim_circuit', (SELECT count(*) FROM dim_circuit)
+      UNION ALL SELECT 'dim_race', (SELECT count(*) FROM dim_race)
+      UNION ALL SELECT 'fact_race_result', (SELECT count(*) FROM R)
+      UNION ALL SELECT 'fact_qualifying', (SELECT count(*) FROM Q)
+      UNION ALL SELECT 'fact_lap', (SELECT count(*) FROM L)
+      UNION ALL SELECT 'fact_pit_stop', (SELECT count(*) FROM p_fact)
+      UNION ALL SELECT 'fact_driver_standing', (SELECT count(*) FROM ds)
+      UNION ALL SELECT 'fact_constructor_standing', (SELECT count(*) FROM cs))
+SELECT * FROM t UNION ALL SELECT 'total', sum(rows) FROM t
+"""
+
+# Expected page offsets of each path without a usable page.
+PAGE_GAPS_SQL = f"""
+WITH u AS (
+  SELECT path, coalesce({_int('page_offset')}, 0) AS page_offset, {_int('total')} AS total,
+         {_int('page_limit')} AS page_limit
+  FROM fetch_log WHERE status_code = 200 AND total IS NOT NULL),
+p AS (SELECT path, max(total) AS total, max(page_limit) AS page_limit FROM u GROUP BY path
+      HAVING max(page_limit) > 0 AND max(total) > 0),
+e AS (SELECT path, total, page_limit, unnest(range(0, total, page_limit)) AS page_offset
+      FROM p)
+SELECT path, CAST(page_offset AS INTEGER) AS page_offset, total, page_limit FROM e
+WHERE (path, page_offset) NOT IN (SELECT (path, page_offset) FROM u)
+"""

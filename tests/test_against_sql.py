@@ -124,6 +124,18 @@ CASES = {
                    ["group_ref"]),
     "insight_records": (analytics_sql.INSIGHT_RECORDS_SQL,
                         ["record"]),
+    "points_progression": (analytics_sql.POINTS_PROGRESSION_SQL,
+                           ["kind", "ref", "round"]),
+    "olap_pivot": (analytics_sql.OLAP_PIVOT_SQL,
+                   ["row_ref", "col_ref"]),
+    "olap_pivot_totals": (analytics_sql.OLAP_PIVOT_TOTALS_SQL,
+                          ["axis", "ref"]),
+    "missing_rounds": (analytics_sql.MISSING_ROUNDS_SQL,
+                       ["season", "round"]),
+    "table_inventory": (analytics_sql.TABLE_INVENTORY_SQL,
+                        ["table_name"]),
+    "page_gaps": (analytics_sql.PAGE_GAPS_SQL,
+                  ["path", "page_offset"]),
     "refresh_pit_stop_count": (analytics_sql.REFRESH_PIT_STOP_COUNT_SQL,
                                ["season", "round", "driver_ref"]),
 }
