@@ -14,7 +14,9 @@ from chequer.operators.dimensions_sql import (
     BUILD_DIM_RACE_SQL,
 )
 from chequer.operators.facts_sql import (
+    LAP_FACT_CTE,
     _int,
+    _t,
     _lap_ms as _lap_ms_sql,
     LOAD_CONSTRUCTOR_STANDINGS_SQL,
     LOAD_DRIVER_STANDINGS_SQL,
@@ -978,3 +980,83 @@ e AS (SELECT path, total, page_limit, unnest(range(0, total, page_limit)) AS pag
 SELECT path, CAST(page_offset AS INTEGER) AS page_offset, total, page_limit FROM e
 WHERE (path, page_offset) NOT IN (SELECT (path, page_offset) FROM u)
 """
+
+def _std_round(table: str) -> str:
+    return f"coalesce(nullif({_int('list_round')}, 0), requested_round, 0)"
+
+
+# Natural keys landing on more than one row, per landed table.
+DUPLICATE_KEYS_SQL = f"""
+WITH k AS (
+  SELECT 'race_results' AS table_name,
+         concat_ws('|', season, "round", {_t('driver_ref')}) AS natural_key
+  FROM race_results
+  WHERE {_t('driver_ref')} IS NOT NULL AND {_t('constructor_ref')} IS NOT NULL
+  UNION ALL
+  SELECT 'qualifying_rows', concat_ws('|', season, "round", {_t('driver_ref')})
+  FROM qualifying_rows WHERE {_t('driver_ref')} IS NOT NULL
+  UNION ALL
+  SELECT 'pit_rows', concat_ws('|', season, "round", {_t('driver_ref')},
+                               {_int('stop')})
+  FROM pit_rows WHERE {_t('driver_ref')} IS NOT NULL AND {_int('stop')} IS NOT NULL
+  UNION ALL
+  SELECT 'lap_timings', concat_ws('|', season, "round", {_t('driver_ref')},
+                                  {_int('lap_number')})
+  FROM lap_timings
+  WHERE {_t('driver_ref')} IS NOT NULL AND {_int('lap_number')} >= 1
+  UNION ALL
+  SELECT 'driver_standings_rows', concat_ws('|', season, {_std_round('d')},
+                                            {_t('driver_ref')})
+  FROM driver_standings_rows WHERE {_t('driver_ref')} IS NOT NULL
+  UNION ALL
+  SELECT 'team_standings_rows', concat_ws('|', season, {_std_round('t')},
+                                          {_t('constructor_ref')})
+  FROM team_standings_rows WHERE {_t('constructor_ref')} IS NOT NULL)
+SELECT table_name, natural_key, count(*) AS copies FROM k GROUP BY ALL HAVING count(*) > 1
+"""
+
+_FEATURES = ("avg_finish", "avg_quali", "win_rate", "podium_rate", "dnf_rate",
+             "points_per_race", "avg_position_gain", "avg_lap_seconds")
+
+# Median-imputed, standardised career features of drivers with at least fifteen starts.
+DRIVER_CLUSTER_FEATURES_SQL = f"""
+WITH {STAR_CTE}, L AS ({LOAD_LAPS_SQL}),
+raw AS (
+  SELECT driver_ref, count(*) AS races, avg(position) AS avg_finish,
+         100.0 * {_WINS} / count(*) AS win_rate, 100.0 * {_PODIUMS} / count(*) AS podium_rate,
+         100.0 * count(*) FILTER (WHERE position IS NULL) / count(*) AS dnf_rate,
+         sum(points) / count(*) AS points_per_race, avg(position_gain) AS avg_position_gain
+  FROM R GROUP BY driver_ref HAVING count(*) >= 15),
+f AS (SELECT raw.*, qa.avg_quali, la.avg_lap_seconds FROM raw
+      LEFT JOIN (SELECT driver_ref, avg(position) AS avg_quali FROM Q GROUP BY 1) qa
+        USING (driver_ref)
+      LEFT JOIN (SELECT driver_ref, avg(lap_milliseconds) / 1000.0 AS avg_lap_seconds
+                 FROM L GROUP BY 1) la USING (driver_ref)),
+med AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in _FEATURES)} FROM f),
+imp AS (SELECT driver_ref, races,
+               {", ".join(f"coalesce({c}, m_{c}, 0.0) AS {c}" for c in _FEATURES)}
+        FROM f, med),
+mom AS (SELECT {", ".join(f"avg({c}) AS mu_{c}, stddev_pop({c}) AS sd_{c}" for c in _FEATURES)}
+        FROM imp)
+SELECT driver_ref, races,
+       {", ".join(f"CASE WHEN sd_{c} > 0 THEN ({c} - mu_{c}) / sd_{c} ELSE 0.0 END AS z_{c}"
+                  for c in _FEATURES)}
+FROM imp, mom
+"""
+
+# Lap rows of the newest race with timings (laps from 1996), driver and team names.
+OLAP_DRILL_LAP_SQL = f"""
+WITH {STAR_CTE},
+{LAP_FACT_CTE.replace("season >= 2015", "season >= 1996")},
+lf AS (SELECT l.*, f.constructor_ref FROM l_newest l JOIN R f
+         ON l.season = f.season AND l."round" = f."round" AND l.driver_ref = f.driver_ref),
+one AS (SELECT * FROM lf WHERE season * 100000 + "round" =
+          (SELECT max(season * 100000 + "round") FROM lf))
+SELECT one.driver_ref, one.lap, 'LAP ' || one.lap AS lap_name,
+       CASE WHEN one.pos BETWEEN 0 AND 60 THEN one.pos END AS position,
+       substr(one.lt, 1, 16) AS lap_time, CAST({_lap_ms_sql('one.lt')} AS INTEGER)
+         AS lap_milliseconds, d.full_name AS driver, c.name AS constructor
+FROM one LEFT JOIN dim_driver d USING (driver_ref)
+LEFT JOIN dim_constructor c USING (constructor_ref)
+ORDER BY one.driver_ref, one.lap LIMIT 2000
+"""

@@ -136,6 +136,12 @@ CASES = {
                         ["table_name"]),
     "page_gaps": (analytics_sql.PAGE_GAPS_SQL,
                   ["path", "page_offset"]),
+    "duplicate_keys": (analytics_sql.DUPLICATE_KEYS_SQL,
+                       ["table_name", "natural_key"]),
+    "driver_cluster_features": (analytics_sql.DRIVER_CLUSTER_FEATURES_SQL,
+                                ["driver_ref"]),
+    "olap_drill_lap": (analytics_sql.OLAP_DRILL_LAP_SQL,
+                       ["driver_ref", "lap"]),
     "refresh_pit_stop_count": (analytics_sql.REFRESH_PIT_STOP_COUNT_SQL,
                                ["season", "round", "driver_ref"]),
 }
