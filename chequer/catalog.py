@@ -45,6 +45,17 @@ def _w(spark: SparkSession, landed_dir: str) -> Warehouse:
     return _WAREHOUSES[key]
 
 
+# Fitted mining results per (session, landing folder), shared by their report jobs.
+_MODELS: dict[tuple[str, str, str], object] = {}
+
+
+def _model(spark: SparkSession, landed_dir: str, name: str, fit):
+    key = (spark.sparkContext.applicationId, landed_dir.rstrip("/"), name)
+    if key not in _MODELS:
+        _MODELS[key] = fit(_w(spark, landed_dir))
+    return _MODELS[key]
+
+
 def _busiest(df: DataFrame, col: str) -> str | None:
     row = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col(col).asc()).select(col).first())
@@ -264,6 +275,12 @@ def circuit_leaders(spark, landed_dir):
     return an.circuit_leaders(w, busiest_circuit(w))
 
 
+def circuit_winners(spark, landed_dir):
+    """Winners at the busiest circuit, newest first."""
+    w = _w(spark, landed_dir)
+    return an.circuit_winners(w, busiest_circuit(w))
+
+
 def circuit_lap_pit_stats(spark, landed_dir):
     w = _w(spark, landed_dir)
     return an.circuit_lap_pit_stats(w, busiest_circuit(w))
@@ -476,13 +493,51 @@ def driver_cluster_features(spark, landed_dir):
     return cluster.driver_cluster_features(_w(spark, landed_dir))
 
 
+def _clustering(spark, landed_dir) -> cluster.ClusteringResult:
+    return _model(spark, landed_dir, "clustering", cluster.driver_clustering)
+
+
 def driver_clustering(spark, landed_dir):
-    return cluster.driver_clustering(_w(spark, landed_dir)).assignments
+    return _clustering(spark, landed_dir).assignments
+
+
+def driver_clustering_scores(spark, landed_dir):
+    """Inertia and silhouette of every k tried."""
+    return _clustering(spark, landed_dir).scores
+
+
+def driver_clustering_centroids(spark, landed_dir):
+    """Size, mean starts and centroid in original units of every cluster."""
+    return _clustering(spark, landed_dir).clusters
+
+
+def driver_clustering_profile(spark, landed_dir):
+    """Each cluster's three features furthest from the overall mean."""
+    return _clustering(spark, landed_dir).profile
 
 
 def winner_prediction_features(spark, landed_dir):
     return predict.winner_prediction_features(_w(spark, landed_dir))
 
 
+def _prediction(spark, landed_dir) -> predict.PredictionResult:
+    return _model(spark, landed_dir, "prediction", predict.winner_prediction)
+
+
 def winner_prediction(spark, landed_dir):
-    return predict.winner_prediction(_w(spark, landed_dir)).picks
+    return _prediction(spark, landed_dir).picks
+
+
+def winner_prediction_metrics(spark, landed_dir):
+    """Accuracy, precision, recall, F1, macro F1, ROC-AUC and confusion counts per model."""
+    return _prediction(spark, landed_dir).metrics
+
+
+def winner_prediction_importances(spark, landed_dir):
+    """Feature importances of the trees and sorted coefficients of the regression."""
+    return _prediction(spark, landed_dir).importances
+
+
+def winner_prediction_recent_picks(spark, landed_dir):
+    """The last 25 picks of the forest, oldest first."""
+    return predict.last_picks(_prediction(spark, landed_dir))
