@@ -101,7 +101,7 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     count = np.diff(found.first)
     n = len(found.code)
     code = np.zeros(n, np.uint64)
-    factor = powers(size)
+    factor = powers(size + 1)
     for k in range(size):
         code[: n - k or n] += found.code[k:] * factor[k] if k < n else np.uint64(0)
     keep = np.ones(n, bool)
@@ -111,7 +111,7 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for row in short:
         at, m = found.first[row], count[row]
         keep[at] = True
-        code[at] = (found.code[at : at + m] * factor[:m]).sum(dtype=np.uint64) + np.uint64(size - m) * INVERSE
+        code[at : at + 1] = (found.code[at : at + m] * factor[:m]).sum(dtype=np.uint64, keepdims=True) + factor[m] * INVERSE
     sizes = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     return mix(code[keep]), np.concatenate(([0], np.cumsum(sizes)))
 
