@@ -32,7 +32,7 @@ from chequer.llm.components import connected_components
 from chequer.llm.text import MULTIPLIER, Slice, mix, over_slices, slices, windows, words
 from chequer.session import scratch_path
 
-BUCKET_BITS, SIGNATURE_LONGS, FILTER_BITS = 20, 16, 1 << 22
+BUCKET_BITS, FILTER_BITS = 20, 1 << 22
 
 
 def ngram_sets(part: Slice, size: int) -> list[np.ndarray]:
@@ -78,7 +78,8 @@ def read_documents(docs: DataFrame, key: str, text: str, size: int, percent: int
             for codes in ngram_sets(part, size):
                 n = len(codes)
                 k, k2 = int(mix(codes).sum(dtype=np.uint64)), int(mix(codes ^ MULTIPLIER).sum(dtype=np.uint64))
-                odd = np.bincount((codes & np.uint64(64 * SIGNATURE_LONGS - 1)).astype(np.int64), minlength=64 * SIGNATURE_LONGS) & 1
+                bits = 1 << max(8, n.bit_length())  # more than n-grams, so that signatures tell sets of any size apart
+                odd = np.bincount((codes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 head = codes[:0]
                 if n and k not in seen:
                     seen.add(k)
@@ -124,8 +125,13 @@ def can_overlap(n: Column, at: Column, n0: Column, at0: Column, percent: int) ->
 
 
 def few_differences(a: Column, b: Column, n: Column, n0: Column, percent: int) -> Column:
-    """Whether the signatures differ in no more bits than the sets may differ in n-grams."""
-    bits = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    """Whether the signatures differ in no more bits than the sets may differ in n-grams.
+
+    A signature has the parity of each bucket of n-grams. One of double length is folded to the other's.
+    """
+    size = F.least(F.size(a), F.size(b))
+    folded = lambda s, i: F.get(s, i).bitwiseXOR(F.coalesce(F.get(s, i + size), F.lit(0).cast("long")))
+    bits = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda total, i: total + F.bit_count(folded(a, i).bitwiseXOR(folded(b, i))))
     return (100 + percent) * bits <= (100 - percent) * (n + n0)
 
 
@@ -192,7 +198,7 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     part = connected_components(links, "a", "b")
 
     # The remaining block: rows that share a column but no component yet.
-    fold = lambda i: F.expr(f"signature[{i}] ^ signature[{i + 4}] ^ signature[{i + 8}] ^ signature[{i + 12}]").alias(f"f{i}")
+    fold = lambda i: F.aggregate(F.filter("signature", lambda x, at: at % 4 == i), F.lit(0).cast("long"), lambda s, x: s.bitwiseXOR(x)).alias(f"f{i}")
     marked = (rows.join(part, rows["row"] == part["node"], "left")
               .select("k", F.coalesce("root", "row").alias("part"), *[fold(i) for i in range(4)]))
     heads = columns.select("g", F.col("at0").alias("at"), F.col("n0").alias("n"), F.col("k0").alias("k")).distinct()
