@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, jaccard, mixing, quality, reputation, toxicity
+from chequer.llm import decontaminate, jaccard, mixing, quality, repeats, reputation, toxicity
 
 # Verdict, host and path of the URL rules that always hold.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -62,3 +62,9 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by 85 percent or more of common four-word n-grams."""
     linked = jaccard.linked_documents(_table(spark, sf_dir, "documents"), size=4, percent=85)
     return linked.select(F.col("id").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document when passages of 400 bytes that occur elsewhere are taken out."""
+    out = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return out.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
