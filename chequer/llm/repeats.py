@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequer.llm.suffixes import HashedText
@@ -32,6 +32,7 @@ from chequer.llm.text import Slice, mix, slices
 from chequer.session import scratch_path
 
 PIECE, CHUNK_BYTES = 160, 1 << 21
+RUN = ["id", "text_hash", "at", "n", "anchor", "g", "code", "times"]
 
 
 def anchored_runs(part: Slice, size: int) -> tuple[np.ndarray, ...]:
@@ -91,22 +92,27 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0)):
-                row, *rest = anchored_runs(part, size)
+                row, at, n, anchor, g, code = anchored_runs(part, size)
                 own = [c.take(pa.array(row + part.first)) for c in batch.columns[1:]]
-                yield pa.RecordBatch.from_arrays([*own, *[pa.array(x.astype(np.int64)) for x in rest]], ["id", "text_hash", "at", "n", "anchor", "g", "code"])
+                # Equal runs of one slice are known as repeats; one of them goes on for all, the others anywhere.
+                _, first, which, times = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+                known = np.minimum(times, 2)[which]
+                known[np.setdiff1d(np.arange(len(code)), first)] = 3
+                g = np.where(known == 3, mix((code + at + row).astype(np.uint64)).view(np.int64), g)
+                yield pa.RecordBatch.from_arrays([*own, *map(pa.array, (at.astype(np.int64), n.astype(np.int64), anchor.astype(np.int64), g, code, known.astype(np.int64)))], RUN)
 
     source = docs.select(F.col(text).alias("text"), F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"))
-    runs_path = scratch_path(spark, "repeat-runs")
-    source.mapInArrow(find, f"id {kind}, text_hash long, at long, n long, anchor long, g long, code long").write.parquet(runs_path)
+    runs = source.mapInArrow(find, f"id {kind}, text_hash long, " + ", ".join(f"{c} long" for c in RUN[2:]))
+    of_anchor, by_code = Window.partitionBy("g"), Window.partitionBy("g").orderBy("code")
+    again = F.coalesce(F.lag("code").over(by_code) == F.col("code"), F.lit(False))
+    more = F.coalesce(F.lead("code").over(by_code) == F.col("code"), F.lit(False))
+    runs = (runs.withColumns({"_again": again, "_more": more, "_unlike": F.min("code").over(of_anchor) != F.max("code").over(of_anchor)})
+            .withColumn("times", F.greatest("times", F.when(F.col("_again") | F.col("_more"), 2).otherwise(1)))
+            .withColumn("asked", F.col("_unlike") & ~F.col("_again")).where("times > 1 or asked").drop("_again", "_more", "_unlike", "code"))
+    runs.write.parquet(runs_path := scratch_path(spark, "repeat-runs"))
     runs = spark.read.parquet(runs_path)
-
-    kinds = runs.groupBy("g", "code").agg(F.count("*").alias("times"), F.min(F.struct("id", "text_hash", "at", "n", "anchor")).alias("one"))
-    whole = (runs.join(kinds.where("times > 1").select("g", "code"), ["g", "code"])
-             .select("id", "text_hash", F.struct("at", (F.col("at") + F.col("n") + size - 1).alias("end")).alias("span")))
-
-    unlike = kinds.groupBy("g").agg(F.count("*").alias("kinds")).where("kinds > 1").select("g")
-    asked = (kinds.join(unlike, "g").select("g", "times", "one.*")
-             .groupBy("id", "text_hash").agg(F.collect_list(F.struct("g", "times", "at", "n", "anchor")).alias("runs")))
+    whole = runs.where("times > 1").select("id", "text_hash", F.struct("at", (F.col("at") + F.col("n") + size - 1).alias("end")).alias("span"))
+    asked = (runs.where("asked").groupBy("id", "text_hash").agg(F.collect_list(F.struct("g", "times", "at", "n", "anchor")).alias("runs")))
 
     piece_type = f"id {kind}, text_hash long, g long, times long, at long, n long, anchor long, piece binary"
 
