@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, jaccard, mixing, quality, repeats, reputation, toxicity
+from chequer.llm import decontaminate, jaccard, language_model, mixing, quality, repeats, reputation, toxicity
 
 # Verdict, host and path of the URL rules that always hold.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -68,3 +68,10 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document when passages of 400 bytes that occur elsewhere are taken out."""
     out = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return out.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document, learnt from those outside the held-out seventh."""
+    docs = _table(spark, sf_dir, "documents")
+    scored = language_model.score_texts(docs, docs.where(_part_of("doc_id", 7) != 2))
+    return scored.withColumnRenamed("id", "doc_id").withColumn("held_out", _part_of("doc_id", 7) == 2)
