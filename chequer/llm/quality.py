@@ -16,6 +16,8 @@ content, and the plain rules decide alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,6 +185,22 @@ def judge_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], key:
     ``base_failed`` is true with fewer than ``least_words`` words, or more than ``most_repeated``
     percent of them in repeated windows; ``kept`` needs a content share of ``least_content`` besides.
     """
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(F.col(text).alias("text"), key).mapInArrow(
+        over_slices(_judge(model, least_words, most_repeated, least_content), [key, *COUNTS, "content_share", "base_failed", "kept"]),
+        f"`{key}` {kind}, {', '.join(f'{c} long' for c in COUNTS)}, content_share double, base_failed boolean, kept boolean")
+
+
+def keep_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "text", least_words: int = 50,
+                   most_repeated: int = 50, least_content: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, that :func:`judge_documents` keeps."""
+    rows = docs.select(F.col(text).alias("text"), F.struct("*").alias("doc"))
+    judge = _judge(model, least_words, most_repeated, least_content)
+    return (rows.mapInArrow(over_slices(lambda part: judge(part)[-1:], ["doc", "kept"]), f"doc {rows.schema['doc'].dataType.simpleString()}, kept boolean")
+            .where("kept").select("doc.*"))
+
+
+def _judge(model: tuple[np.ndarray, np.ndarray], least_words: int, most_repeated: int, least_content: float) -> Callable[[Slice], list]:
     weights, change = model
 
     def work(part: Slice) -> list:
@@ -192,10 +210,7 @@ def judge_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], key:
         failed = (r["n_words"] < least_words) | (100 * r["n_repeat_words"] > most_repeated * r["n_words"])
         return [*[r[c] for c in COUNTS], content, failed, ~failed & (content >= least_content)]
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(text).alias("text"), key).mapInArrow(
-        over_slices(work, [key, *COUNTS, "content_share", "base_failed", "kept"]),
-        f"`{key}` {kind}, {', '.join(f'{c} long' for c in COUNTS)}, content_share double, base_failed boolean, kept boolean")
+    return work
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -203,3 +203,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
 
     return joined.select(F.col(f"doc.`{text}`").alias("text"), "doc", "spans").mapInArrow(
         run, f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+
+
+def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 400) -> DataFrame:
+    """The documents with all their columns, their texts without repeats. A null text stays null."""
+    out = remove_repeats(docs, key, text, size)
+    left = F.when(F.col(f"doc.`{text}`").isNotNull(), F.col("kept"))
+    return out.select(*[left.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
