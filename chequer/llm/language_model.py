@@ -35,7 +35,7 @@ from chequer.llm.text import Slice, over_slices, slices, sums, words
 from chequer.session import scratch_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-HALF, WIDTH, CLASSES, BATCH = 16, 16, 192, 2048
+HALF, WIDTH, CLASSES, BATCH = 16, 16, 192, 192  # a batch of windows fits a processor's cache
 END_WORD = 0x5EED  # stands for the end of a text among word codes
 WEIGHTS = [0.5, 0.9, 0.97, 0.995]  # of word counts against the attention model
 MOST_SENT = 500_000
@@ -94,8 +94,11 @@ class AttentionModel:
         self.w = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()}
         self.causal = np.arange(2 * HALF)[None, :] <= HALF + np.arange(HALF)[:, None]
 
-    def forward(self, classes: np.ndarray, place: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
-        """Read windows whose second halves start at ``place``. The input at a place is the subword before it."""
+    def forward(self, classes: np.ndarray, place: np.ndarray, start: np.ndarray, room: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Read windows whose second halves start at ``place``. The input at a place is the subword before it.
+
+        ``room`` is an array for the class scores ``z``, to be used again and again.
+        """
         w, at = self.w, place[:, None] + np.arange(-HALF, HALF)[None, :]
         real = at >= start[:, None]
         before = np.where(at > start[:, None], classes[np.clip(at - 1, 0, len(classes) - 1)], len(w["b"]))
@@ -103,10 +106,12 @@ class AttentionModel:
         late = x[:, HALF:]
         q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
         a = np.where(self.causal & real[:, None, :], q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5), np.float32(-1e9))
-        a = np.exp(a - a.max(2, keepdims=True))
+        a -= a.max(2, keepdims=True)
+        np.exp(a, out=a)
         a /= a.sum(2, keepdims=True)
         h = late + a @ v
-        z = h.reshape(-1, WIDTH) @ w["u"] + w["b"]
+        z = np.matmul(h.reshape(-1, WIDTH), w["u"], out=None if room is None else room[: h.shape[0] * HALF])
+        z += w["b"]
         z -= z.max(1, keepdims=True)
         return {"before": before, "x": x, "late": late, "q": q, "k": k, "v": v, "a": a, "h": h, "z": z}
 
@@ -114,18 +119,19 @@ class AttentionModel:
         """Natural logs for each subword after those before it in its text: of its own probability, of its
         class's, and of the chance that a word begins there."""
         classes, out = self.classes[ids], np.zeros((3, len(ids)))
+        both = np.stack((np.ones_like(self.opening), self.opening), axis=1)
+        room = np.empty((BATCH * HALF, len(self.opening)), np.float32)
         places, starts = windows_of(first)
         ends = first[np.searchsorted(first, places, side="right")] if len(places) else places
         for i in range(0, len(places), BATCH):
             place = places[i : i + BATCH]
-            z = self.forward(classes, place, starts[i : i + BATCH])["z"]
+            z = self.forward(classes, place, starts[i : i + BATCH], room)["z"]
             at = (place[:, None] + np.arange(HALF)).ravel()
             live = at < np.repeat(ends[i : i + BATCH], HALF)
-            z, at = z[live], at[live]
-            e = np.exp(z)
-            total = np.log(e.sum(1))
-            out[1, at] = z[np.arange(len(at)), classes[at]] - total
-            out[2, at] = np.log(e @ self.opening + 1e-30) - total
+            chosen = z[np.arange(len(at)), classes[np.minimum(at, len(classes) - 1)]]
+            total, opening = np.log(np.exp(z, out=z) @ both + 1e-30).T
+            out[1, at[live]] = (chosen - total)[live]
+            out[2, at[live]] = (opening - total)[live]
         out[0] = out[1] + self.share[ids]
         return out
 
