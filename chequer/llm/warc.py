@@ -18,6 +18,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<title\b[^>]*>.*?(?:</title\s*>|\Z)", re.S | re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|\Z)", re.S | re.I)
@@ -33,7 +34,10 @@ def visible_text(page: str) -> str:
     return LINES.sub("\n", SPACES.sub(" ", text)).strip()
 
 
-@F.pandas_udf("text string, title string, links array<string>")
+PAGE = T.StructType([T.StructField("text", T.StringType()), T.StructField("title", T.StringType()), T.StructField("links", T.ArrayType(T.StringType()))])
+
+
+@F.pandas_udf(PAGE)
 def read_html(pages: pd.Series) -> pd.DataFrame:
     pages = pages.fillna("")
     title = lambda p: " ".join(html.unescape(m[1]).split()) if (m := TITLE.search(p)) else ""
