@@ -286,10 +286,10 @@ def clean_pit_stops(landed: DataFrame, results: DataFrame,
     secs = duration_seconds(F.col("_duration_text"))
     staged = ok.select(
         "fetch_id", "fetched_at", "season", "round", "driver_ref", "stop_number", "lap",
-        secs.cast("decimal(8,3)").alias("duration"),
+        secs.try_cast("decimal(8,3)").alias("duration"),
         F.round(secs * 1000).try_cast("int").alias("duration_ms"),
         _flag(secs.isNull()).alias("_missing"),
-        _flag(F.col("_duration_text").isNotNull() & secs.isNull()).alias("_invalid"),
+        _flag(F.col("_duration_text").isNotNull() & secs.try_cast("decimal(8,3)").isNull()).alias("_invalid"),
     )
     latest = latest_per_key(staged.drop("_missing", "_invalid"), PIT_STOP_KEY)
     joined = latest.join(_constructor_of_race(results), list(RESULT_KEY), "left")

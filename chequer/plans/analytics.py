@@ -613,9 +613,9 @@ def top_qualifiers(w: Warehouse, season: int | None = None, min_races: int = 5,
         F.count_if(F.col("position") == 1).alias("poles"), F.min("position").alias("best_quali"))
         .filter(F.col("sessions") >= min_races))
     return (agg.join(_names(w), "driver_ref", "left")
-            .orderBy("_avg", "driver_ref").limit(limit)
             .select("driver_ref", F.col("full_name").alias("name"), "code", "sessions",
-                    F.round("_avg", 2).alias("avg_quali_pos"), "poles", "best_quali"))
+                    F.round("_avg", 2).alias("avg_quali_pos"), "poles", "best_quali")
+            .orderBy("avg_quali_pos", "driver_ref").limit(limit))
 
 
 # ---------------------------------------------------------------- pit stops

@@ -61,7 +61,7 @@ def _scoped(landed: LandedTables, seasons: list[int] | None,
         if seasons is not None:
             df = df.filter(F.col("season").isin(seasons))
         if rounds is not None and "round" in df.columns:
-            df = df.join(F.broadcast(rounds), ["season", "round"], "left_semi")
+            df = df.join(rounds, ["season", "round"], "left_semi")
         frames[name] = df
     return landed.with_frames(**frames)
 
@@ -92,6 +92,10 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
         else:
             todo = missing_rounds(current, target).select("season", "round")
         seasons = [target]
+        # The results stage changes what this list is read from, so it is written first.
+        path = scratch_path(spark, "missing-rounds")
+        todo.write.parquet(path)
+        todo = spark.read.parquet(path)
         if todo.limit(1).count() > 0:
             rounds, scope = todo, f"update {target}: missing rounds"
         else:
@@ -107,7 +111,7 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
             row.update(counters)
             row.update(status="SUCCESS", finished_at=dt.datetime.now())
         except Exception as exc:
-            row.update(status="FAILED", finished_at=dt.datetime.now(), message=repr(exc))
+            row.update(status="FAILED", finished_at=dt.datetime.now(), message=str(exc))
             append_audit(spark, root, row)
             raise
         append_audit(spark, root, row)
@@ -143,8 +147,10 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
                           keep=("pit_stop_count",))
 
     def pit_stops() -> dict:
-        out = write_fact(w.pit_stops_build)
-        stops = (spark.read.parquet(f"{root}/fact_pit_stop")
+        build = w.pit_stops_build
+        out = write_fact(build)
+        # A table without stops so far has no file to tell its columns.
+        stops = (spark.read.schema(build.rows.schema).parquet(f"{root}/fact_pit_stop")
                  .groupBy(*fb.RESULT_KEY).agg(F.count(F.lit(1)).cast("int").alias(
                      "pit_stop_count")))
         update_column(spark, f"{root}/fact_race_result", stops, fb.RESULT_KEY,

@@ -69,9 +69,8 @@ def pearson(x: str, y: str, digits: int = 4) -> Column:
     """Pearson r of two columns; NULL with fewer than 3 pairs or a constant side."""
     pair = F.col(x).isNotNull() & F.col(y).isNotNull()
     xs, ys = F.when(pair, F.col(x)), F.when(pair, F.col(y))
-    n = F.count(xs)
-    ok = (n >= 3) & (F.stddev_pop(xs) > 0) & (F.stddev_pop(ys) > 0)
-    return F.when(ok, F.round(F.corr(xs, ys), digits))
+    r = F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
+    return F.when(F.count(xs) >= 3, F.round(r, digits))
 
 
 def pct(part: Column, whole: Column, digits: int) -> Column:
