@@ -90,7 +90,7 @@ def update_column(spark: SparkSession, target: str, values: DataFrame, key: Sequ
                .select(*cols))
     staging = scratch_path(spark, "update-staging")
     _write(updated, staging, "overwrite", partition)
-    staged = spark.read.schema(merged.select(*cols).schema).parquet(staging).select(*cols)  # may be empty
+    staged = spark.read.schema(updated.schema).parquet(staging).select(*cols)  # may be empty
     if partition:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(target))

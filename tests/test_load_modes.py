@@ -13,7 +13,8 @@ def test_update_load_fills_a_missing_round(spark, data_dir):
     source, landed, target = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="warehouse-")
     results = spark.read.parquet(f"{source}/race_results.parquet")
     calendar = spark.read.parquet(f"{source}/race_calendar.parquet")
-    season = calendar.join(results, ["season", "round"]).agg(F.max("season")).first()[0]
+    held = calendar.join(results, ["season", "round"]).groupBy("season").agg(F.countDistinct("round").alias("n"))
+    season = held.orderBy(F.desc("n"), F.desc("season")).first()[0]
     gone = calendar.join(results, ["season", "round"]).where(F.col("season") == season).agg(F.max("round")).first()[0]
     for name in ("fetch_log", "race_calendar", "driver_records", "team_records", "race_results", "qualifying_rows", "pit_rows",
                  "lap_timings", "driver_standings_rows", "team_standings_rows"):
