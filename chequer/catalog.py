@@ -22,9 +22,9 @@ from chequer.mining import basket, cluster, predict, score
 from chequer.operators import quality
 from chequer.operators.facts import LAP_COLUMNS, RESULT_COLUMNS
 from chequer.plans import analytics as an
+from chequer.plans import careers, olap, racecraft
 from chequer.plans import insights as ins
 from chequer.plans import load as ld
-from chequer.plans import olap
 from chequer.plans.warehouse import Warehouse
 from chequer.session import scratch_path
 from chequer.sources import pages
@@ -63,8 +63,12 @@ def _busiest(df: DataFrame, col: str) -> str | None:
 
 
 def forget(spark: SparkSession, landed_dir: str) -> None:
-    """Drop the session's kept warehouse of ``landed_dir`` (after new pages land)."""
-    _WAREHOUSES.pop((spark.sparkContext.applicationId, landed_dir.rstrip("/")), None)
+    """Drop what the session keeps of ``landed_dir``, models included (after new pages land)."""
+    key = (spark.sparkContext.applicationId, landed_dir.rstrip("/"))
+    _WAREHOUSES.pop(key, None)
+    _LOADED.pop(key, None)
+    for model in [m for m in _MODELS if m[:2] == key]:
+        del _MODELS[model]
 
 
 def busiest_driver(w: Warehouse) -> str | None:
@@ -178,8 +182,29 @@ def run_warehouse_load(spark, landed_dir):
     return ld.run_warehouse_load(spark, landed_dir, scratch_path(spark, "warehouse"))
 
 
+# Folder of the warehouse loaded per (session, landing folder), shared by the reports on its log.
+_LOADED: dict[tuple[str, str], str] = {}
+
+
+def _loaded(spark: SparkSession, landed_dir: str) -> str:
+    key = (spark.sparkContext.applicationId, landed_dir.rstrip("/"))
+    if key not in _LOADED:
+        target = scratch_path(spark, "warehouse")
+        ld.run_warehouse_load(spark, landed_dir, target)
+        _LOADED[key] = target
+    return _LOADED[key]
+
+
 def etl_audit_log(spark, landed_dir):
-    return run_warehouse_load(spark, landed_dir)
+    return ld.audit_log(spark, _loaded(spark, landed_dir))
+
+
+def last_load_status(spark, landed_dir):
+    return ld.last_load_status(spark, _loaded(spark, landed_dir))
+
+
+def quarantine_summary(spark, landed_dir):
+    return ld.quarantine_summary(ld.write_quarantine(_w(spark, landed_dir), scratch_path(spark, "quarantine")))
 
 
 def warehouse_snapshot(spark, landed_dir):
@@ -541,3 +566,36 @@ def winner_prediction_importances(spark, landed_dir):
 def winner_prediction_recent_picks(spark, landed_dir):
     """The last 25 picks of the forest, oldest first."""
     return predict.last_picks(_prediction(spark, landed_dir))
+
+
+# ---- profiles and racecraft ------------------------------------------------------------
+def constructor_career(spark, landed_dir):
+    return careers.constructor_career(_w(spark, landed_dir))
+
+
+def circuit_summary(spark, landed_dir):
+    return careers.circuit_summary(_w(spark, landed_dir))
+
+
+def race_fastest_laps(spark, landed_dir):
+    return careers.race_fastest_laps(_w(spark, landed_dir))
+
+
+def contribution_pivot(spark, landed_dir):
+    return careers.contribution_pivot(_w(spark, landed_dir))
+
+
+def quali_by_round(spark, landed_dir):
+    return careers.quali_by_round(_w(spark, landed_dir))
+
+
+def race_overtaking(spark, landed_dir):
+    return racecraft.race_overtaking(_w(spark, landed_dir))
+
+
+def race_stints(spark, landed_dir):
+    return racecraft.race_stints(_w(spark, landed_dir))
+
+
+def teammate_comparison(spark, landed_dir):
+    return racecraft.teammate_comparison(_w(spark, landed_dir))

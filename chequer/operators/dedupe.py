@@ -2,8 +2,9 @@
 
 A page fetched again lands a second copy of its rows under a new ``fetch_id``,
 sometimes with corrected values, so every fact keeps, per natural key, the row
-of the latest ``fetched_at`` and then the largest ``fetch_id``. A hash of the
-remaining columns breaks the last ties so reruns always keep the same row.
+of the latest ``fetched_at`` and then the largest ``fetch_id``. The smallest landed
+row (its values in table order, nulls first) breaks the last ties, or a hash of the
+remaining columns where the landed values are gone, so reruns always keep the same row.
 
 ``row_number() == 1`` over the key lets Spark plan a partial per-key top-1
 before the shuffle (window group limit), so repeated copies are dropped
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RECENCY = ("fetched_at", "fetch_id")
+# Column with a row's landed values, from cleaning until its newest copy is known.
+LANDED_ROW = "landed_row"
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], recency: Sequence[str] = RECENCY,
@@ -26,7 +29,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str], recency: Sequence[str] = R
     rest = [c for c in (tiebreak if tiebreak is not None else df.columns)
             if c not in key and c not in recency]
     order: list[Column] = [F.col(c).desc_nulls_last() for c in recency]
-    if rest:
+    if LANDED_ROW in rest:
+        order.append(F.col(LANDED_ROW).asc())
+    elif rest:
         order.append(F.xxhash64(*[F.col(c) for c in rest]).desc())
     w = Window.partitionBy(*key).orderBy(*order)
     return (df.withColumn("_copy", F.row_number().over(w))

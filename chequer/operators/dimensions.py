@@ -31,6 +31,7 @@ from chequer.functions.clean import (
     race_ref,
     title_from_ref,
 )
+from chequer.operators.dedupe import LANDED_ROW, RECENCY
 
 DRIVER_COLUMNS = ("driver_ref", "forename", "surname", "full_name", "code", "number",
                   "date_of_birth", "nationality", "url")
@@ -48,10 +49,11 @@ def _refs(*cols: Column) -> DataFrame:
 
 
 def _newest_non_null(value: Column, name: str) -> Column:
-    """Aggregate: the newest non-null ``value`` by (fetched_at, fetch_id)."""
-    packed = F.when(value.isNotNull(), F.struct(F.col("fetched_at"), F.col("fetch_id"),
-                                                value.alias("v")))
-    return F.max(packed).getField("v").alias(name)
+    """Aggregate: the newest non-null ``value`` by (fetched_at, fetch_id), of the smallest landed row."""
+    age = -F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    packed = F.when(value.isNotNull(), F.struct(age.alias("age"), (-F.col("fetch_id")).alias("fetch"),
+                                                F.col(LANDED_ROW), value.alias("v")))
+    return F.min(packed).getField("v").alias(name)
 
 
 def build_dim_driver(driver_records: DataFrame, race_results: DataFrame,
@@ -63,7 +65,9 @@ def build_dim_driver(driver_records: DataFrame, race_results: DataFrame,
         qualifying_rows.select(clean_text("driver_ref").alias("ref")),
         driver_standings_rows.select(clean_text("driver_ref").alias("ref")),
     )
+    values = [c for c in driver_records.columns if c not in RECENCY]
     attrs = (driver_records
+             .withColumn(LANDED_ROW, F.struct(*values))
              .withColumn("ref", clean_text("driver_ref"))
              .filter(F.col("ref").isNotNull())
              .groupBy("ref")

@@ -3,10 +3,10 @@
 Each builder is one DataFrame plan over a whole landed table:
 
 1. clean every column with the rules of :mod:`chequer.functions.clean`;
-2. split off rejected rows (missing ref, invalid key part) with a reason;
-3. keep the newest copy per natural key (:func:`latest_per_key`);
-4. attach what the fact needs from other facts (a lap's constructor comes from
-   the driver's result row of that race).
+2. attach what the fact needs from other facts (a lap's constructor comes from
+   the driver's result row of that race);
+3. split off rejected rows with the first reason that holds and their landed values;
+4. keep the newest copy per natural key (:func:`latest_per_key`).
 
 The builder returns a :class:`FactBuild` with the fact rows, the quarantine
 rows and the per-row flags the audit counters are summed from. Nothing is
@@ -33,7 +33,7 @@ from chequer.functions.clean import (
     to_int,
     to_number,
 )
-from chequer.operators.dedupe import latest_per_key
+from chequer.operators.dedupe import LANDED_ROW, latest_per_key
 
 # Full-load season floors of the detail facts: earlier seasons are out of scope.
 LAPS_MIN_SEASON = 2015
@@ -68,13 +68,15 @@ class FactBuild:
 
     ``staged`` holds accepted rows before de-duplication with integer flags
     ``_missing`` / ``_invalid`` (values defaulted or nulled by a rule);
-    ``rows`` is the fact; ``rejects`` the quarantine with a ``reason``.
+    ``newest`` is its newest row per key, still with the landed values; ``rows`` is the
+    fact; ``rejects`` the quarantine: ``reason`` and the landed values as JSON text.
     """
 
     name: str
     key: tuple[str, ...]
     landed: DataFrame
     staged: DataFrame
+    newest: DataFrame
     rows: DataFrame
     rejects: DataFrame
     notes: DataFrame | None = field(default=None)
@@ -86,21 +88,15 @@ class FactBuild:
             F.coalesce(F.sum("_missing"), F.lit(0)).alias("missing_fixed"),
             F.coalesce(F.sum("_invalid"), F.lit(0)).alias("invalid_fixed"),
         ).first()
-        r = self.rejects.agg(
-            F.count(F.lit(1)).alias("rejected"),
-            F.count_if(F.col("_stage") == "after_dedupe").alias("late"),
-        ).first()
         loaded = self.rows.count()
         return {
             "records_extracted": self.landed.count(),
             "records_transformed": int(s["transformed"]),
             "records_loaded": loaded,
-            # Accepted rows that neither reached the fact nor were rejected
-            # after de-duplication were older copies of a key.
-            "duplicates_removed": int(s["transformed"]) - loaded - int(r["late"]),
+            "duplicates_removed": int(s["transformed"]) - loaded,
             "missing_values_fixed": int(s["missing_fixed"]),
             "invalid_values_fixed": int(s["invalid_fixed"]),
-            "errors": int(r["rejected"]),
+            "errors": self.rejects.count(),
         }
 
 
@@ -108,24 +104,30 @@ def _flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def _reject(df: DataFrame, reason: Column, stage: str = "clean") -> DataFrame:
-    return (df.withColumn("reason", reason)
-              .filter(F.col("reason").isNotNull())
-              .withColumn("_stage", F.lit(stage)))
+def _landed_row(landed: DataFrame) -> Column:
+    """A landed row's own values in table order, without its page's id and time."""
+    return F.struct(*[c for c in landed.columns if c not in ("fetch_id", "fetched_at")]).alias(LANDED_ROW)
+
 
+def _split(cleaned: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows, and rejected rows as quarantined."""
+    judged = cleaned.withColumn("reason", reason)
+    rejects = judged.filter(F.col("reason").isNotNull()).select(
+        "fetch_id", "fetched_at", "season", "round", "reason",
+        F.to_json(LANDED_ROW, {"ignoreNullFields": "false"}).alias("landed"))
+    return judged.filter(F.col("reason").isNull()).drop("reason"), rejects
 
-def _rejects_frame(*parts: DataFrame) -> DataFrame:
-    cols = ["fetch_id", "fetched_at", "season", "round", "reason", "_stage"]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+
+def _build(name: str, key: tuple[str, ...], columns: tuple[str, ...], landed: DataFrame,
+           staged: DataFrame, rejects: DataFrame, notes: DataFrame | None = None) -> FactBuild:
+    newest = latest_per_key(staged.drop("_missing", "_invalid"), key)
+    return FactBuild(name, key, landed, staged, newest, newest.select(*columns), rejects, notes)
 
 
 def _constructor_of_race(results: DataFrame) -> DataFrame:
     """(season, round, driver_ref) -> constructor_ref from the results fact."""
     return results.select("season", "round", "driver_ref",
-                          F.col("constructor_ref").alias("_result_constructor"))
+                          "constructor_ref")
 
 
 def clean_race_results(landed: DataFrame) -> FactBuild:
@@ -139,6 +141,7 @@ def clean_race_results(landed: DataFrame) -> FactBuild:
         clean_text("status").alias("_status"),
         clean_text(F.col("fastest_lap.rank")).alias("_fl_rank_text"),
         clean_text(F.col("fastest_lap.time")).alias("_fl_time_text"),
+        _landed_row(landed),
     )
     c = text.select(
         "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref",
@@ -151,12 +154,10 @@ def clean_race_results(landed: DataFrame) -> FactBuild:
         race_time_ms("_race_time_text").alias("time_milliseconds"),
         to_int("_fl_rank_text").alias("fastest_lap_rank"),
         fastest_lap_seconds("_fl_time_text").alias("fastest_lap_seconds"),
+        LANDED_ROW,
     )
-    reason = (F.when(F.col("driver_ref").isNull(), F.lit("missing driver_ref"))
-               .when(F.col("constructor_ref").isNull(), F.lit("missing constructor_ref")))
-    c = c.withColumn("reason", reason)
-    rejects = _reject(c.drop("reason"), reason)
-    ok = c.filter(F.col("reason").isNull()).drop("reason")
+    ok, rejects = _split(c, F.when(F.col("driver_ref").isNull(), "missing driver")
+                             .when(F.col("constructor_ref").isNull(), "missing constructor"))
 
     retired = F.col("position_text").isNotNull() & ~is_digits(F.col("position_text"))
     grid_clamped = clamp_position(F.col("_grid"))
@@ -177,10 +178,9 @@ def clean_race_results(landed: DataFrame) -> FactBuild:
          + _flag(F.col("_laps").isNull()) + _flag(F.col("_status").isNull())).alias("_missing"),
         (_flag(F.col("_grid").isNotNull() & grid_clamped.isNull())
          + _flag(F.col("_position").isNotNull() & pos_clamped.isNull())).alias("_invalid"),
+        LANDED_ROW,
     ).withColumn("position_gain", position_gain("grid", "position"))
-    rows = latest_per_key(staged.drop("_missing", "_invalid"), RESULT_KEY).select(*RESULT_COLUMNS)
-    return FactBuild("fact_race_result", RESULT_KEY, landed, staged, rows,
-                     _rejects_frame(rejects))
+    return _build("fact_race_result", RESULT_KEY, RESULT_COLUMNS, landed, staged, rejects)
 
 
 def clean_qualifying(landed: DataFrame) -> FactBuild:
@@ -191,14 +191,11 @@ def clean_qualifying(landed: DataFrame) -> FactBuild:
         clean_text("constructor_ref").alias("constructor_ref"),
         clean_text("position").alias("_position_text"),
         *[clean_text(q).alias(f"_{q}") for q in ("q1", "q2", "q3")],
+        _landed_row(landed),
     ).withColumn("_position", to_int("_position_text"))
     c = c.withColumn("position", clamp_position(F.col("_position")))
-    reason = (F.when(F.col("driver_ref").isNull(), F.lit("missing driver_ref"))
-               .when(F.col("_position").isNull(), F.lit("missing position"))
-               .when(F.col("position").isNull(), F.lit("position out of range")))
-    c = c.withColumn("reason", reason)
-    rejects = _reject(c.drop("reason"), reason)
-    ok = c.filter(F.col("reason").isNull()).drop("reason")
+    ok, rejects = _split(c, F.when(F.col("driver_ref").isNull(), "missing driver")
+                             .when(F.col("position").isNull(), "invalid position"))
     staged = ok.select(
         "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref", "position",
         *[F.substring(F.col(f"_{q}"), 1, 16).alias(q) for q in ("q1", "q2", "q3")],
@@ -207,11 +204,9 @@ def clean_qualifying(landed: DataFrame) -> FactBuild:
         F.lit(0).alias("_missing"),
         sum((_flag(F.col(f"_{q}").isNotNull() & lap_time_ms(F.col(f"_{q}")).isNull())
              for q in ("q1", "q2", "q3")), F.lit(0)).alias("_invalid"),
+        LANDED_ROW,
     )
-    rows = latest_per_key(staged.drop("_missing", "_invalid"), QUALIFYING_KEY).select(
-        *QUALIFYING_COLUMNS)
-    return FactBuild("fact_qualifying", QUALIFYING_KEY, landed, staged, rows,
-                     _rejects_frame(rejects))
+    return _build("fact_qualifying", QUALIFYING_KEY, QUALIFYING_COLUMNS, landed, staged, rejects)
 
 
 def clean_laps(landed: DataFrame, results: DataFrame,
@@ -227,41 +222,29 @@ def clean_laps(landed: DataFrame, results: DataFrame,
         clean_text("lap_number").alias("_lap_text"),
         clean_text("position").alias("_position_text"),
         clean_text("lap_time").alias("_lap_time"),
+        _landed_row(landed),
     ).select("fetch_id", "fetched_at", "season", "round", "driver_ref",
              to_int("_lap_text").alias("lap"), to_int("_position_text").alias("_position"),
-             "_lap_time")
-    reason = (F.when(F.col("driver_ref").isNull(), F.lit("missing driver_ref"))
-               .when(F.col("lap").isNull(), F.lit("missing lap"))
-               .when(F.col("lap") < 1, F.lit("lap below 1")))
-    c = c.withColumn("reason", reason)
-    rejects = _reject(c.drop("reason"), reason)
-    ok = c.filter(F.col("reason").isNull()).drop("reason")
+             "_lap_time", LANDED_ROW)
+    c = c.join(_constructor_of_race(results), list(RESULT_KEY), "left")
+    ok, rejects = _split(c, F.when(F.col("constructor_ref").isNull(), "unknown driver")
+                             .when(F.col("lap").isNull() | (F.col("lap") < 1), "invalid lap"))
     pos = clamp_position(F.col("_position"))
     ms = lap_time_ms(F.col("_lap_time"))
     staged = ok.select(
-        "fetch_id", "fetched_at", "season", "round", "driver_ref", "lap",
+        "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref", "lap",
         pos.alias("position"),
         F.substring(F.col("_lap_time"), 1, 16).alias("lap_time"),
         ms.try_cast("int").alias("lap_milliseconds"),
         _flag(F.col("_lap_time").isNull()).alias("_missing"),
         (_flag(F.col("_position").isNotNull() & pos.isNull())
          + _flag(F.col("_lap_time").isNotNull() & ms.isNull())).alias("_invalid"),
+        LANDED_ROW,
     )
-    latest = latest_per_key(staged.drop("_missing", "_invalid"), LAP_KEY)
-    owners = _constructor_of_race(results)
-    joined = latest.join(owners, list(RESULT_KEY), "left")
-    rows = (joined.filter(F.col("_result_constructor").isNotNull())
-                  .withColumn("constructor_ref", F.col("_result_constructor"))
-                  .select(*LAP_COLUMNS))
-    orphans = _reject(joined, F.when(F.col("_result_constructor").isNull(),
-                                     F.lit("no result row for driver in race")),
-                      stage="after_dedupe")
-    race_keys = results.select("season", "round").distinct()
-    notes = (latest.select("season", "round").distinct()
-                   .join(race_keys, ["season", "round"], "left_anti")
-                   .withColumn("note", F.lit("race has no results; laps skipped")))
-    return FactBuild("fact_lap", LAP_KEY, scoped, staged, rows,
-                     _rejects_frame(rejects, orphans), notes)
+    notes = (rejects.select("season", "round").distinct()
+             .join(results.select("season", "round").distinct(), ["season", "round"], "left_anti")
+             .withColumn("note", F.lit("race has no results; laps skipped")))
+    return _build("fact_lap", LAP_KEY, LAP_COLUMNS, scoped, staged, rejects, notes)
 
 
 def clean_pit_stops(landed: DataFrame, results: DataFrame,
@@ -274,33 +257,25 @@ def clean_pit_stops(landed: DataFrame, results: DataFrame,
         clean_text("stop").alias("_stop_text"),
         clean_text("lap").alias("_lap_text"),
         clean_text("duration").alias("_duration_text"),
+        _landed_row(landed),
     ).select("fetch_id", "fetched_at", "season", "round", "driver_ref",
              to_int("_stop_text").alias("stop_number"), to_int("_lap_text").alias("lap"),
-             "_duration_text")
-    reason = (F.when(F.col("driver_ref").isNull(), F.lit("missing driver_ref"))
-               .when(F.col("stop_number").isNull(), F.lit("missing stop number"))
-               .when(F.col("lap").isNull(), F.lit("missing lap")))
-    c = c.withColumn("reason", reason)
-    rejects = _reject(c.drop("reason"), reason)
-    ok = c.filter(F.col("reason").isNull()).drop("reason")
+             "_duration_text", LANDED_ROW)
+    c = c.join(_constructor_of_race(results), list(RESULT_KEY), "left")
+    ok, rejects = _split(c, F.when(F.col("constructor_ref").isNull(), "unknown driver")
+                             .when(F.col("stop_number").isNull() | F.col("lap").isNull(),
+                                   "invalid stop or lap"))
     secs = duration_seconds(F.col("_duration_text"))
     staged = ok.select(
-        "fetch_id", "fetched_at", "season", "round", "driver_ref", "stop_number", "lap",
+        "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref",
+        "stop_number", "lap",
         secs.try_cast("decimal(8,3)").alias("duration"),
         F.round(secs * 1000).try_cast("int").alias("duration_ms"),
         _flag(secs.isNull()).alias("_missing"),
         _flag(F.col("_duration_text").isNotNull() & secs.try_cast("decimal(8,3)").isNull()).alias("_invalid"),
+        LANDED_ROW,
     )
-    latest = latest_per_key(staged.drop("_missing", "_invalid"), PIT_STOP_KEY)
-    joined = latest.join(_constructor_of_race(results), list(RESULT_KEY), "left")
-    rows = (joined.filter(F.col("_result_constructor").isNotNull())
-                  .withColumn("constructor_ref", F.col("_result_constructor"))
-                  .select(*PIT_STOP_COLUMNS))
-    orphans = _reject(joined, F.when(F.col("_result_constructor").isNull(),
-                                     F.lit("no result row for driver in race")),
-                      stage="after_dedupe")
-    return FactBuild("fact_pit_stop", PIT_STOP_KEY, scoped, staged, rows,
-                     _rejects_frame(rejects, orphans))
+    return _build("fact_pit_stop", PIT_STOP_KEY, PIT_STOP_COLUMNS, scoped, staged, rejects)
 
 
 def standing_round(list_round, requested_round) -> Column:
@@ -322,16 +297,13 @@ def _clean_standings(landed: DataFrame, ref: str, key: tuple[str, ...],
         clean_text("points").alias("_points_text"),
         clean_text("wins").alias("_wins_text"),
         *extra,
+        _landed_row(landed),
     ).withColumn("_position", to_int("_position_text")) \
      .withColumn("_points", to_number("_points_text")) \
      .withColumn("_wins", to_int("_wins_text"))
     c = c.withColumn("position", clamp_position(F.col("_position")))
-    reason = (F.when(F.col(ref).isNull(), F.lit(f"missing {ref}"))
-               .when(F.col("_position").isNull(), F.lit("missing position"))
-               .when(F.col("position").isNull(), F.lit("position out of range")))
-    c = c.withColumn("reason", reason)
-    rejects = _reject(c.drop("reason"), reason)
-    ok = c.filter(F.col("reason").isNull()).drop("reason")
+    ok, rejects = _split(c, F.when(F.col("position").isNull(), "invalid position")
+                             .when(F.col(ref).isNull(), f"missing {ref.removesuffix('_ref')}"))
     staged = ok.select(
         "fetch_id", "fetched_at", "season", "round", ref,
         *[x for x in columns if x not in key and x not in ("points", "position", "wins")],
@@ -340,9 +312,9 @@ def _clean_standings(landed: DataFrame, ref: str, key: tuple[str, ...],
         F.coalesce(F.col("_wins"), F.lit(0)).alias("wins"),
         (_flag(F.col("_points").isNull()) + _flag(F.col("_wins").isNull())).alias("_missing"),
         F.lit(0).alias("_invalid"),
+        LANDED_ROW,
     )
-    rows = latest_per_key(staged.drop("_missing", "_invalid"), key).select(*columns)
-    return FactBuild(name, key, scoped, staged, rows, _rejects_frame(rejects))
+    return _build(name, key, columns, scoped, staged, rejects)
 
 
 def clean_driver_standings(landed: DataFrame,

@@ -71,6 +71,16 @@ def _fl_seconds(t: str) -> str:
             f"ELSE round({_lap_ms(text)} / 1000.0, 3) END)")
 
 
+def _landed_order(*columns: str) -> str:
+    """Sort key over landed values: in turn, nulls first, text by code point."""
+    return "[" + ", ".join(f"coalesce('1' || {c}, '')" for c in columns) + "]"
+
+
+RESULT_ORDER = _landed_order(
+    "driver_ref", "constructor_ref", "car_number", "grid", "position", "position_text", "points",
+    "laps", "status", "race_time", "CASE WHEN fastest_lap IS NOT NULL THEN '' END",
+    "fastest_lap.rank", "fastest_lap.lap", "fastest_lap.time", "fastest_lap.avg_speed")
+
 RESULTS_FACT_CTE = f"""
 cleaned AS (
   SELECT fetch_id, fetched_at, season, "round",
@@ -84,7 +94,8 @@ cleaned AS (
          {_t('status')} AS st,
          {_t('race_time')} AS rt,
          {_int('fastest_lap.rank')} AS fastest_lap_rank,
-         {_t('fastest_lap.time')} AS flt
+         {_t('fastest_lap.time')} AS flt,
+         {RESULT_ORDER} AS landed_order
   FROM race_results
 ),
 accepted AS (
@@ -93,7 +104,7 @@ accepted AS (
 newest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY season, "round", driver_ref
-                                 ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                                 ORDER BY fetched_at DESC, fetch_id DESC, landed_order) AS rn
     FROM accepted) WHERE rn = 1
 ),
 results_fact AS (

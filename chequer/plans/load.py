@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,8 +144,7 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
     def results() -> dict:
         b = w.results_build
         rows = b.rows.withColumn("pit_stop_count", F.lit(0))
-        return write_fact(fb.FactBuild(b.name, b.key, b.landed, b.staged, rows, b.rejects),
-                          keep=("pit_stop_count",))
+        return write_fact(replace(b, rows=rows), keep=("pit_stop_count",))
 
     def pit_stops() -> dict:
         build = w.pit_stops_build
@@ -171,6 +171,32 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
     return spark.read.parquet(f"{root}/etl_run_log").filter(F.col("run_id") == run_id)
 
 
+def audit_log(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """One row per stage of every load run so far."""
+    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{warehouse_dir.rstrip('/')}/etl_run_log")
+
+
+def last_load_status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Audit rows of the newest load run: how fresh the warehouse is, stage by stage."""
+    log = audit_log(spark, warehouse_dir)
+    return log.filter(F.col("run_id") == log.select(F.max("run_id")).scalar()).orderBy("started_at")
+
+
+def write_quarantine(w: Warehouse, target_dir: str) -> DataFrame:
+    """Every landed row that a full load rejects, written with its stage, reason and landed values."""
+    builds = [("results", w.results_build), ("qualifying", w.qualifying_build),
+              ("pitstops", w.pit_stops_build), ("laps", w.laps_build),
+              ("standings", w.driver_standings_build), ("standings", w.constructor_standings_build)]
+    for stage, build in builds:
+        build.rejects.withColumn("stage", F.lit(stage)).write.mode("append").parquet(target_dir)
+    return w.spark.read.parquet(target_dir)
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Rejected rows per load stage and reason."""
+    return quarantine.groupBy("stage", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def warehouse_snapshot(w: Warehouse, target_dir: str) -> DataFrame:
     """Write every warehouse table to its own folder; never overwrite a snapshot."""
     spark = w.spark

@@ -3,7 +3,7 @@
 The file source tracks which landed files were taken in its checkpoint, so a
 restarted query never takes a file twice. Each micro-batch is cleaned with the
 same plan as the batch load and merged into a state table that keeps the
-recency columns (``fetched_at``, ``fetch_id``) beside the fact columns: the
+recency columns and the landed values beside the fact columns: the
 merge keeps, per natural key, the newest row over stored and incoming rows, so
 a page fetched earlier but landing later never replaces a newer row, and a
 replayed batch changes nothing. Rejected rows go to a quarantine folder per
@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chequer.operators import facts as fb
-from chequer.operators.dedupe import latest_per_key
-from chequer.operators.upsert import table_exists, upsert
+from chequer.operators.dedupe import LANDED_ROW, RECENCY
+from chequer.operators.upsert import upsert
 from chequer.sources.landed import SCHEMAS
 
-RECENCY = ("fetched_at", "fetch_id")
-
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str,
                   files_per_trigger: int | None = None) -> DataFrame:
@@ -35,9 +33,8 @@ def landed_stream(spark: SparkSession, landing_dir: str, table: str,
 
 
 def _latest_rows(build: fb.FactBuild, columns: tuple[str, ...]) -> DataFrame:
-    """Newest accepted row per key of one batch, with its recency columns."""
-    staged = build.staged.drop("_missing", "_invalid")
-    return latest_per_key(staged, build.key).select(*RECENCY, *columns)
+    """Newest accepted row per key of one batch, with what later copies are compared with."""
+    return build.newest.select(*RECENCY, LANDED_ROW, *columns)
 
 
 def _merge(spark: SparkSession, state_dir: str, rows: DataFrame, key) -> None:
@@ -67,13 +64,7 @@ def laps_batch_writer(target: str, results: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         build = fb.clean_laps(batch, results)
-        staged = build.staged.drop("_missing", "_invalid")
-        owners = results.select("season", "round", "driver_ref",
-                                F.col("constructor_ref").alias("_c"))
-        rows = (latest_per_key(staged, build.key).join(owners, list(fb.RESULT_KEY), "inner")
-                .withColumn("constructor_ref", F.col("_c"))
-                .select(*RECENCY, *fb.LAP_COLUMNS))
-        _merge(spark, f"{target}/state", rows, build.key)
+        _merge(spark, f"{target}/state", _latest_rows(build, fb.LAP_COLUMNS), build.key)
         _quarantine(build.rejects, target, batch_id)
     return write
 

@@ -164,20 +164,6 @@ def _text(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
-def _open_result_keys(con) -> set:
-    """Keys whose newest fetch holds differing copies: the kept row is not fixed."""
-    rows = con.execute(f"""WITH {facts_sql.RESULTS_FACT_CTE},
-        top AS (SELECT season, "round", driver_ref, max(fetched_at) AS fa FROM accepted
-                GROUP BY ALL)
-        SELECT a.season, a."round", a.driver_ref FROM accepted a JOIN top t
-          ON a.season = t.season AND a."round" = t."round" AND a.driver_ref = t.driver_ref
-             AND a.fetched_at = t.fa
-        GROUP BY ALL HAVING count(DISTINCT a.fetch_id) = 1
-           AND count(DISTINCT concat_ws('|', a.g, a.p, a.pts, a.rt, a.st, a.lp)) > 1
-        """).fetchall()
-    return set(rows)
-
-
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, sample, job):
@@ -190,10 +176,6 @@ def test_job_matches_sql(spark, data_dir, sample, job):
     got = getattr(catalog, job)(spark, landed).toPandas()
     assert sorted(expected.columns) == sorted(got.columns)
     assert len(expected) == len(got)
-    if job == "load_race_results":
-        open_keys = _open_result_keys(con)
-        expected = expected[[tuple(k) not in open_keys for k in expected[key].values.tolist()]]
-        got = got[[tuple(k) not in open_keys for k in got[key].values.tolist()]]
     m = expected.merge(got, on=key, how="outer", suffixes=("_e", "_g"), indicator=True)
     assert (m["_merge"] == "both").all(), m[m["_merge"] != "both"].head()
     for c in got.columns:
