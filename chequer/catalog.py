@@ -456,8 +456,9 @@ def olap_drill_driver(spark, landed_dir):
 
 def olap_drill_lap(spark, landed_dir):
     w = _w(spark, landed_dir)
-    laps = w.with_floors(laps_min_season=olap.LAP_DRILL_MIN_SEASON).laps
-    return olap.drill_lap(w, newest_race(w, laps))
+    race = (newest_race(w, w.laps)
+            or newest_race(w, w.with_floors(laps_min_season=olap.LAP_DRILL_MIN_SEASON).laps))
+    return olap.drill_lap(w, race)
 
 
 def olap_slice(spark, landed_dir):

@@ -503,7 +503,7 @@ def race_qualifying_sheet(w: Warehouse, race: tuple[int, int]) -> DataFrame:
 
 
 def race_pit_stop_sheet(w: Warehouse, race: tuple[int, int]) -> DataFrame:
-    p = _race(w.with_floors(pit_stops_min_season=race[0]).pit_stops, race)
+    p = _race(w.of_race(race, pit_stops_min_season=race[0]).pit_stops, race)
     order = Window.partitionBy("season", "round").orderBy(
         F.col("duration").asc_nulls_first(), "driver_ref", "stop_number")
     return (p.join(_names(w).select("driver_ref", F.col("full_name").alias("driver")),

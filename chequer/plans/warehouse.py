@@ -71,6 +71,15 @@ class Warehouse:
         args.update(floors)
         return Warehouse(self.spark, self.landed, self._tables, keep_dir=self.keep_dir, **args)
 
+    def of_race(self, race: tuple[int, int], **floors) -> "Warehouse":
+        """The facts of one race: only its landed rows are read and cleaned."""
+        if self.landed is None or self._tables:
+            return self.with_floors(**floors)
+        one = (F.col("season") == race[0]) & (F.col("round") == race[1])
+        rows = {t: self.landed.table(t).filter(one)
+                for t in ("race_results", "qualifying_rows", "pit_rows", "lap_timings")}
+        return Warehouse(self.spark, self.landed.with_frames(**rows), **floors)
+
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` written once under ``keep_dir`` and read back, or ``df`` itself."""
         if self.keep_dir is None:
