@@ -111,7 +111,7 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for row in short:
         at, m = found.first[row], count[row]
         keep[at] = True
-        code[at : at + 1] = (found.code[at : at + m] * factor[:m]).sum(dtype=np.uint64, keepdims=True) + factor[m] * INVERSE
+        code[at : at + 1] = (found.code[at : at + m] * factor[:m]).sum(dtype=np.uint64, keepdims=True) + factor[m : m + 1] * INVERSE
     sizes = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     return mix(code[keep]), np.concatenate(([0], np.cumsum(sizes)))
 

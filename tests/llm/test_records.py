@@ -51,4 +51,6 @@ def test_rules_come_before_reputation(spark):
     assert got[0] == ("a.example.net", "/en/1", "example.net/en/", "allow") and got[1] == ("a.example.net", "/fr/", "net/", "block")
     assert got[2] == got[3] == ("", "", None, "allow") and got[4] == ("fine.org", "", None, "allow")
     assert got[5][3] == "block" and got[70][3] == "allow"
-    assert reputation.host_reputation(pages.withColumn("host", reputation.host_of(F.col("url")))).count() == 7
+    judged = reputation.host_reputation(pages.withColumn("host", reputation.host_of(F.col("url")))).collect()
+    assert sorted((r["host"], r["n"]) for r in judged) == [
+        ("", 0), ("a.example.net", 2), ("bad.com", 60), ("fine.com", 600), ("fine.org", 1), ("new.com", 0)]
