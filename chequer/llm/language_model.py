@@ -82,6 +82,18 @@ def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[text] + HALF * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)), first[text]
 
 
+def exponentials(x: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Exponentials in place, up to a factor for each row, which is 1 unless a value could leave the range of
+    32-bit floats. Places where ``seen`` is 0 become 0."""
+    if x.size and max(x.max(), -x.min()) > 60:
+        x -= (x if seen is None else np.where(seen > 0, x, -np.inf)).max(-1, keepdims=True)
+        np.minimum(x, 0, out=x)
+    np.exp(x, out=x)
+    if seen is not None:
+        x *= seen
+    return x
+
+
 class AttentionModel:
     """One layer of causal self-attention over subword classes."""
 
@@ -92,48 +104,48 @@ class AttentionModel:
         n = int(classes.max()) + 1
         shapes = {"e": (n + 1, WIDTH), "p": (2 * HALF, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "u": (WIDTH, n), "b": (n,)}
         self.w = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()}
-        self.causal = np.arange(2 * HALF)[None, :] <= HALF + np.arange(HALF)[:, None]
+        self.causal = np.tri(HALF, 2 * HALF, HALF, np.float32)
 
     def forward(self, classes: np.ndarray, place: np.ndarray, start: np.ndarray, room: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """Read windows whose second halves start at ``place``. The input at a place is the subword before it.
 
-        ``room`` is an array for the class scores ``z``, to be used again and again.
+        ``z`` has the class scores without their constant part ``b``. ``room`` is an array for it, to be used
+        again and again.
         """
         w, at = self.w, place[:, None] + np.arange(-HALF, HALF)[None, :]
-        real = at >= start[:, None]
         before = np.where(at > start[:, None], classes[np.clip(at - 1, 0, len(classes) - 1)], len(w["b"]))
         x = w["e"][before] + w["p"]
         late = x[:, HALF:]
         q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
-        a = np.where(self.causal & real[:, None, :], q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5), np.float32(-1e9))
-        a -= a.max(2, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(2, keepdims=True)
+        seen = self.causal * (at >= start[:, None]).astype(np.float32)[:, None, :]
+        a = exponentials((q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1), seen)
+        a *= 1 / (a.reshape(-1, 2 * HALF) @ np.ones(2 * HALF, np.float32)).reshape(*a.shape[:2], 1)
         h = late + a @ v
         z = np.matmul(h.reshape(-1, WIDTH), w["u"], out=None if room is None else room[: h.shape[0] * HALF])
-        z += w["b"]
-        z -= z.max(1, keepdims=True)
         return {"before": before, "x": x, "late": late, "q": q, "k": k, "v": v, "a": a, "h": h, "z": z}
 
     def log_probabilities(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural logs for each subword after those before it in its text: of its own probability, of its
         class's, and of the chance that a word begins there."""
-        classes, out = self.classes[ids], np.zeros((3, len(ids)))
-        both = np.stack((np.ones_like(self.opening), self.opening), axis=1)
+        classes, constant = self.classes[ids], np.exp(self.w["b"])
+        both = np.stack((constant, constant * self.opening), axis=1)
         room = np.empty((BATCH * HALF, len(self.opening)), np.float32)
         places, starts = windows_of(first)
-        ends = first[np.searchsorted(first, places, side="right")] if len(places) else places
+        at = places[:, None] + np.arange(HALF)
+        live = at < first[np.searchsorted(first, places, side="right")][:, None] if len(places) else at > 0
+        wanted = classes[np.minimum(at, len(classes) - 1)].ravel()
+        chosen, mass = np.empty(at.size, np.float32), np.empty((at.size, 2), np.float32)
         for i in range(0, len(places), BATCH):
-            place = places[i : i + BATCH]
-            z = self.forward(classes, place, starts[i : i + BATCH], room)["z"]
-            at = (place[:, None] + np.arange(HALF)).ravel()
-            live = at < np.repeat(ends[i : i + BATCH], HALF)
-            chosen = z[np.arange(len(at)), classes[np.minimum(at, len(classes) - 1)]]
-            total, opening = np.log(np.exp(z, out=z) @ both + 1e-30).T
-            out[1, at[live]] = (chosen - total)[live]
-            out[2, at[live]] = (opening - total)[live]
-        out[0] = out[1] + self.share[ids]
-        return out
+            z = self.forward(classes, places[i : i + BATCH], starts[i : i + BATCH], room)["z"]
+            rows = slice(i * HALF, i * HALF + len(z))
+            z = exponentials(z)
+            chosen[rows] = z[np.arange(len(z)), wanted[rows]]
+            np.matmul(z, both, out=mass[rows])
+        # Windows follow each other as their texts do, so their live places are all places in order.
+        live = live.ravel()
+        total, opening = np.log(mass[live] + np.float32(1e-30)).T
+        of_class = np.log(chosen[live] + np.float32(1e-30)) + self.w["b"][classes] - total
+        return np.stack((of_class + self.share[ids], of_class, opening - total))
 
     def fit(self, ids: np.ndarray, first: np.ndarray, rounds: int = 900, batch: int = 96, rate: float = 0.01, seed: int = 0) -> AttentionModel:
         """Train by Adam on random windows of the texts."""
@@ -145,7 +157,7 @@ class AttentionModel:
             f = self.forward(classes, places[pick], starts[pick])
             at = (places[pick][:, None] + np.arange(HALF)).ravel()
             live = (at < np.repeat(first[np.searchsorted(first, places[pick], side="right")], HALF)).astype(np.float32)
-            dz = np.exp(f["z"])
+            dz = exponentials(f["z"] + w["b"])
             dz /= dz.sum(1, keepdims=True)
             dz[np.arange(len(at)), classes[np.minimum(at, len(classes) - 1)]] -= 1
             dz *= live[:, None] / max(live.sum(), 1)
