@@ -55,7 +55,8 @@ class Subwords:
         self.opens[[i for token, i in ranks.items() if token.startswith(b" ")] + [self.end]] = True
 
     def read(self, part: Slice) -> tuple[np.ndarray, ...]:
-        """Of a slice: word codes with ends, where texts start in them, subword ids, and where words start in those."""
+        """Of a slice: codes of its different words and the end, which of them each word or end is, where texts start
+        in those, subword ids, and where words start in them."""
         found = words(part)
         code, where, which = np.unique(found.code, return_index=True, return_inverse=True)
         folded = np.where((part.data >= 65) & (part.data <= 90), part.data + 32, part.data).astype(np.uint8).tobytes()
@@ -72,7 +73,7 @@ class Subwords:
         length = np.diff(first)[which]
         start = np.concatenate(([0], np.cumsum(length)))
         flat = np.arange(start[-1]) + np.repeat(first[which] - start[:-1], length)
-        return np.append(code, np.uint64(END_WORD)).view(np.int64)[which], text, ids[flat], start
+        return np.append(code, np.uint64(END_WORD)).view(np.int64), which, text, ids[flat], start
 
 
 def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +83,10 @@ def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[text] + HALF * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)), first[text]
 
 
-def exponentials(x: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+def exponentials(x: np.ndarray, seen: np.ndarray | None = None, bound: float = np.inf) -> np.ndarray:
     """Exponentials in place, up to a factor for each row, which is 1 unless a value could leave the range of
-    32-bit floats. Places where ``seen`` is 0 become 0."""
-    if x.size and max(x.max(), -x.min()) > 60:
+    32-bit floats. Places where ``seen`` is 0 become 0. No value is further from 0 than ``bound``."""
+    if x.size and bound > 60 and max(x.max(), -x.min()) > 60:
         x -= (x if seen is None else np.where(seen > 0, x, -np.inf)).max(-1, keepdims=True)
         np.minimum(x, 0, out=x)
     np.exp(x, out=x)
@@ -113,11 +114,13 @@ class AttentionModel:
         again and again.
         """
         w, at = self.w, place[:, None] + np.arange(-HALF, HALF)[None, :]
-        before = np.where(at > start[:, None], classes[np.clip(at - 1, 0, len(classes) - 1)], len(w["b"]))
-        x = w["e"][before] + w["p"]
+        before = np.where(at > start[:, None], classes.take(at - 1, mode="clip"), len(w["b"]))
+        x = w["e"].take(before, axis=0)
+        x += w["p"]
         late = x[:, HALF:]
         q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
-        seen = self.causal * (at >= start[:, None]).astype(np.float32)[:, None, :]
+        real = at >= start[:, None]
+        seen = self.causal if real.all() else self.causal * real.astype(np.float32)[:, None, :]
         a = exponentials((q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1), seen)
         a *= 1 / (a.reshape(-1, 2 * HALF) @ np.ones(2 * HALF, np.float32)).reshape(*a.shape[:2], 1)
         h = late + a @ v
@@ -130,15 +133,16 @@ class AttentionModel:
         classes, constant = self.classes[ids], np.exp(self.w["b"])
         both = np.stack((constant, constant * self.opening), axis=1)
         room = np.empty((BATCH * HALF, len(self.opening)), np.float32)
+        longest = np.sqrt(np.square(self.w["u"]).sum(0).max())
         places, starts = windows_of(first)
         at = places[:, None] + np.arange(HALF)
         live = at < first[np.searchsorted(first, places, side="right")][:, None] if len(places) else at > 0
         wanted = classes[np.minimum(at, len(classes) - 1)].ravel()
         chosen, mass = np.empty(at.size, np.float32), np.empty((at.size, 2), np.float32)
         for i in range(0, len(places), BATCH):
-            z = self.forward(classes, places[i : i + BATCH], starts[i : i + BATCH], room)["z"]
-            rows = slice(i * HALF, i * HALF + len(z))
-            z = exponentials(z)
+            f = self.forward(classes, places[i : i + BATCH], starts[i : i + BATCH], room)
+            rows = slice(i * HALF, i * HALF + len(f["z"]))
+            z = exponentials(f["z"], bound=longest * np.sqrt(np.square(f["h"]).sum(-1).max()))
             chosen[rows] = z[np.arange(len(z)), wanted[rows]]
             np.matmul(z, both, out=mass[rows])
         # Windows follow each other as their texts do, so their live places are all places in order.
@@ -237,7 +241,7 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
 
     sample = training.select(F.col(text).alias("text"), F.xxhash64(key).alias("order")).orderBy("order").limit(most_texts).select("text").toArrow()
     subwords = Subwords(ranks)
-    read = [subwords.read(part)[1:] for part in slices(sample["text"].combine_chunks())] if len(sample) else []
+    read = [subwords.read(part)[2:] for part in slices(sample["text"].combine_chunks())] if len(sample) else []
     ids, first = [np.array([subwords.end], np.int32)], [np.array([0, 1])]
     for starts, found, at in read:
         ids.append(found)
@@ -251,15 +255,19 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
         subwords = Subwords(ranks)
 
         def work(part: Slice) -> list:
-            code, text, ids, start = subwords.read(part)
+            different, which, text, ids, start = subwords.read(part)
+            code = different[which]
             own, of_class, opening = model.log_probabilities(ids, start[text])
             # A word ends where the next begins; after the end of a text that is certain.
             after = np.where(code == END_WORD, 0.0, np.append(opening, 0.0)[start[1:]])
             chance = np.exp(np.maximum(sums(own, start) - opening[start[:-1]] + after, -600))
             lift = np.exp(of_class[start[:-1]] - opening[start[:-1]]) / begins[model.classes[ids[start[:-1]]]]
-            place = np.minimum(np.searchsorted(sent_code, code), max(len(sent_code) - 1, 0))
-            known = sent_code[place] == code if len(sent_code) else np.zeros(len(code), bool)
-            times = np.where(known, sent_times[place], 0) if len(sent_code) else np.zeros(len(code), np.int64)
+            times = np.zeros(len(different), np.int64)
+            if len(sent_code):
+                place = np.minimum(np.searchsorted(sent_code, different), len(sent_code) - 1)
+                times = np.where(sent_code[place] == different, sent_times[place], 0)
+            times = times[which]
+            known = times > 0
             done = known | (len(sent_code) < MOST_SENT)  # nothing but the sent words was ever counted
             logs = [np.log10((times + 1) / (total + distinct + 1)), *[np.log10(w * lift * times / max(total, 1) + (1 - w) * chance) for w in WEIGHTS]]
             parts = np.stack([sums(np.where(done, x, 0.0), text) for x in logs], axis=1)
