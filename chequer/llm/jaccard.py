@@ -217,6 +217,14 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are linked to one with a smaller id."""
-    out = linked_documents(docs, key, text, size, percent).where("component <> id").select(F.col("id").alias("_id"))
-    return docs.join(out, docs[key] == out["_id"], "left_anti")
+    """One document of each linked group: that with the smallest id, a null id last.
+
+    Rows are told apart by a number written with them, so of rows with equal or null ids one stays too.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "numbered-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    linked = linked_documents(rows, "_row", text, size, percent)
+    order = F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))
+    first = rows.select(key, "_row").join(linked.select(F.col("id").alias("_row"), "component"), "_row").groupBy("component").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

@@ -45,6 +45,17 @@ def test_near_copies_equal_brute_force(make_docs):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_one_of_repeated_rows_stays_whole(spark):
+    """Copies with one id, and copies without any, keep one text that the next stage leaves alone."""
+    a, b, c = (" ".join(random.Random(k).choices([f"w{i}" for i in range(300)], k=150)) for k in range(3))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, b + " more"), (3, c), (2, c), (None, c), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = jaccard.drop_near_copies(docs)
+    got = Counter((r["doc_id"], r["text"]) for r in repeats.cut_repeats(left).collect())
+    assert sum(got.values()) == 6 and got[1, a] == got[2, c] == 1 and got[None, b] + got[None, b + " more"] == 1
+    assert got[4, None] == 2 and got[5, ""] == 1
+
+
 def test_repeats_equal_brute_force(make_docs):
     rng = random.Random(2)
     passage = "".join(rng.choices("abcdé ", k=900))
