@@ -12,6 +12,11 @@ another document or the same. All such strings are found, in three steps:
    a repeat can reach to either side.
 3. Strings within that reach are compared by hash and confirmed byte by byte.
 
+A passage that stands in a large part of the corpus gives one anchor any number of surroundings.
+Beyond ``MOST_PIECES`` they are not gathered: their strings are divided into blocks by distance
+from the anchor. Blocks, and the strings of those that are only partly alike, are told apart by
+two 64-bit hashes and counted by Spark, which adds up equal ones before it moves them.
+
 Null and empty texts have nothing to remove. Rows with equal ids and texts are two places
 like any others. Cuts may fall inside a character of several bytes; the text operator then
 moves them to its end, the digests do not.
@@ -24,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +38,7 @@ from chequer.llm.text import Slice, mix, slices
 from chequer.session import scratch_path
 
 PIECE, CHUNK_BYTES = 160, 1 << 21
+MOST_PIECES, BLOCK = 1000, 16
 RUN = ["id", "text_hash", "at", "n", "anchor", "g", "code", "times"]
 
 
@@ -85,6 +92,40 @@ def shared_strings(pieces: list[bytes], count: np.ndarray, anchor: np.ndarray, g
     return np.split(at[found], np.searchsorted(piece[found], np.arange(1, len(pieces))))
 
 
+def blocks_of_strings(data: np.ndarray, at: np.ndarray, count: np.ndarray, anchor: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Divide runs of strings, each with its anchor's place from its start, into blocks of up to ``BLOCK`` strings.
+
+    Of each block: its run, start, hash of the bytes common to all strings that may be in it, and hash of its own
+    bytes; where its strings start in the last array, which has a hash of each string. Equal strings are in blocks
+    with equal common bytes.
+    """
+    text = HashedText(data)
+    run = np.repeat(np.arange(len(at)), count)
+    start = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + at[run]
+    block = ((at + anchor)[run] - start) // BLOCK
+    first = np.flatnonzero(np.concatenate(([True], (run[1:] != run[:-1]) | (block[1:] != block[:-1]))))
+    n = np.diff(np.append(first, len(run)))
+    common = mix(text.code((at + anchor)[run[first]] - BLOCK * block[first], size - BLOCK + 1) + block[first].astype(np.uint64))
+    own = mix(text.code(start[first], n + size - 1) + n.astype(np.uint64))
+    return run[first], start[first], common.view(np.int64), own.view(np.int64), np.append(first, len(run)), mix(text.code(start, size)).view(np.int64)
+
+
+def count_blocks(blocks: DataFrame, size: int) -> DataFrame:
+    """Spans of strings that occur more than once, from blocks with ``g`` (common bytes), ``code`` (own bytes) and ``strings``."""
+    spark = blocks.sparkSession
+    (blocks.groupBy("g", "code", "strings").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("id", "text_hash", "at", "times")])
+     .write.parquet(path := scratch_path(spark, "repeat-blocks")))
+    different = spark.read.parquet(path)
+    span = lambda start, n: F.struct(start.alias("at"), (start + n + size - 1).alias("end")).alias("span")
+    whole = (blocks.select("id", "text_hash", "at", "n", "g", "code").join(different.where("copies > 1").select("g", "code"), ["g", "code"], "left_semi")
+             .select("id", "text_hash", span(F.col("at"), F.col("n"))))
+    unlike = different.groupBy("g").count().where("count > 1").select("g")
+    strings = different.join(unlike, "g", "left_semi").select("id", "text_hash", "at", "g", F.expr("copies = 1 and times = 1").alias("open"), F.posexplode("strings").alias("place", "string"))
+    again = strings.groupBy("g", "string").count().where("count > 1").select("g", "string")
+    partly = strings.where("open").join(again, ["g", "string"], "left_semi").select("id", "text_hash", span(F.col("at") + F.col("place"), F.lit(1)))
+    return whole.union(partly)
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 400) -> DataFrame:
     """One row per document with repeats: ``id``, ``text_hash`` and ``spans``, an array of (start, end) in bytes, perhaps overlapping."""
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
@@ -106,24 +147,33 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     of_anchor, by_code = Window.partitionBy("g"), Window.partitionBy("g").orderBy("code")
     again = F.coalesce(F.lag("code").over(by_code) == F.col("code"), F.lit(False))
     more = F.coalesce(F.lead("code").over(by_code) == F.col("code"), F.lit(False))
-    runs = (runs.withColumns({"_again": again, "_more": more, "_unlike": F.min("code").over(of_anchor) != F.max("code").over(of_anchor)})
+    runs = (runs.withColumns({"_again": again, "_more": more, "_unlike": F.min("code").over(of_anchor) != F.max("code").over(of_anchor),
+                              "crowded": F.count("*").over(of_anchor) > MOST_PIECES})
             .withColumn("times", F.greatest("times", F.when(F.col("_again") | F.col("_more"), 2).otherwise(1)))
             .withColumn("asked", F.col("_unlike") & ~F.col("_again")).where("times > 1 or asked").drop("_again", "_more", "_unlike", "code"))
     runs.write.parquet(runs_path := scratch_path(spark, "repeat-runs"))
     runs = spark.read.parquet(runs_path)
     whole = runs.where("times > 1").select("id", "text_hash", F.struct("at", (F.col("at") + F.col("n") + size - 1).alias("end")).alias("span"))
-    asked = (runs.where("asked").groupBy("id", "text_hash").agg(F.collect_list(F.struct("g", "times", "at", "n", "anchor")).alias("runs")))
+    asked = (runs.where("asked").groupBy("id", "text_hash").agg(F.collect_list(F.struct("g", "times", "at", "n", "anchor", "crowded")).alias("runs")))
 
-    piece_type = f"id {kind}, text_hash long, g long, times long, at long, n long, anchor long, piece binary"
+    piece_type = f"id {kind}, text_hash long, g long, times long, at long, n long, anchor long, piece binary, code long, strings array<long>"
+    names = ["id", "text_hash", "g", "times", "at", "n", "anchor", "piece", "code", "strings"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                asked, data = batch.column(3).slice(i, 1).flatten(), memoryview(batch.column(0)[i].as_buffer())
-                g, times, at, n, anchor = (asked.field(k) for k in range(5))
-                pieces = [bytes(data[a : a + m + size - 1]) for a, m in zip(at.to_pylist(), n.to_pylist())]
-                own = [batch.column(c).take(pa.array(np.full(len(asked), i))) for c in (1, 2)]
-                yield pa.RecordBatch.from_arrays([*own, g, times, at, n, anchor, pa.array(pieces, pa.binary())], ["id", "text_hash", "g", "times", "at", "n", "anchor", "piece"])
+                data, runs = memoryview(batch.column(0)[i].as_buffer()), batch.column(3).slice(i, 1).flatten()
+                own = lambda n: [batch.column(c).take(pa.array(np.full(n, i))) for c in (1, 2)]
+                crowded = runs.field(5)
+                if few := runs.filter(pc.invert(crowded)):
+                    g, times, at, n, anchor = (few.field(k) for k in range(5))
+                    pieces = [bytes(data[a : a + m + size - 1]) for a, m in zip(at.to_pylist(), n.to_pylist())]
+                    yield pa.RecordBatch.from_arrays([*own(len(few)), g, times, at, n, anchor, pa.array(pieces, pa.binary()), pa.nulls(len(few), pa.int64()), pa.nulls(len(few), pa.list_(pa.int64()))], names)
+                if many := runs.filter(crowded):
+                    times, at, n, anchor = (many.field(k).to_numpy() for k in range(1, 5))
+                    run, start, common, code, first, strings = blocks_of_strings(np.frombuffer(data, np.uint8), at, n, anchor, size)
+                    columns = [common, times[run], start, np.diff(first), (at + anchor)[run] - start]
+                    yield pa.RecordBatch.from_arrays([*own(len(run)), *map(pa.array, columns), pa.nulls(len(run), pa.binary()), pa.array(code), pa.ListArray.from_arrays(first.astype(np.int32), strings)], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "g", "piece"):
@@ -141,9 +191,12 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
 
     same = lambda a, b: [a["id"].eqNullSafe(b["id"]), a["text_hash"] == b["text_hash"]]
     pieces = source.join(asked, same(source, asked)).select(source["text"], source["id"], source["text_hash"], "runs").mapInArrow(cut, piece_type)
-    partly = (pieces.repartition("g").sortWithinPartitions("g").mapInArrow(compare, f"id {kind}, text_hash long, at long, end long")
+    pieces.write.parquet(pieces_path := scratch_path(spark, "repeat-pieces"))
+    pieces = spark.read.schema(pieces.schema).parquet(pieces_path)
+    partly = (pieces.where("piece is not null").drop("code", "strings").repartition("g").sortWithinPartitions("g").mapInArrow(compare, f"id {kind}, text_hash long, at long, end long")
               .select("id", "text_hash", F.struct("at", "end").alias("span")))
-    return whole.union(partly).groupBy("id", "text_hash").agg(F.collect_set("span").alias("spans"))
+    counted = count_blocks(pieces.where("piece is null"), size)
+    return whole.union(partly).union(counted).groupBy("id", "text_hash").agg(F.collect_set("span").alias("spans"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], group: str, weight: str) -> Iterator[pa.RecordBatch]:

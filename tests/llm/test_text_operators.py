@@ -27,6 +27,19 @@ def _texts(seed: int, n: int, words: int = 40) -> list:
     return out
 
 
+def _check_repeats(make_docs, texts: list) -> None:
+    got = {r["doc"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in repeats.remove_repeats(make_docs(texts)).collect()}
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    for i, d in enumerate(data):
+        gone = np.zeros(len(d) + 1, bool)
+        for at in range(len(d) - 399):
+            if seen[d[at : at + 400]] > 1:
+                gone[at : at + 400] = True
+        kept = bytes(b for b, g in zip(d, gone) if not g)
+        assert got[i] == (len(d), gone.sum(), (gone[1:] < gone[:-1]).sum(), hashlib.sha256(kept).hexdigest()), i
+
+
 def test_near_copies_equal_brute_force(make_docs):
     texts = _texts(1, 120) + ODD
     got = {r["id"]: (r["n"], r["component"]) for r in jaccard.linked_documents(make_docs(texts), size=3, percent=80).collect()}
@@ -61,16 +74,21 @@ def test_repeats_equal_brute_force(make_docs):
     passage = "".join(rng.choices("abcdé ", k=900))
     noise = lambda n: "".join(rng.choices("abcdefgh \n", k=n))
     texts = [noise(300) + passage + noise(200), noise(50) + passage[200:700], passage[:420] + noise(700), "ab" * 500, noise(1200), noise(399), *ODD, "z" * 401, "q" * 400]
-    got = {r["doc"]["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in repeats.remove_repeats(make_docs(texts)).collect()}
-    data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
-    for i, d in enumerate(data):
-        gone = np.zeros(len(d) + 1, bool)
-        for at in range(len(d) - 399):
-            if seen[d[at : at + 400]] > 1:
-                gone[at : at + 400] = True
-        kept = bytes(b for b, g in zip(d, gone) if not g)
-        assert got[i] == (len(d), gone.sum(), (gone[1:] < gone[:-1]).sum(), hashlib.sha256(kept).hexdigest()), i
+    _check_repeats(make_docs, texts)
+
+
+def test_passage_with_many_surroundings(make_docs, monkeypatch):
+    """However many texts surround a passage, few of them meet in one task."""
+    rng, compare = random.Random(5), repeats.shared_strings
+    passage = "".join(rng.choices("abcdé ", k=400))
+    noise = lambda n: "".join(rng.choices("abcdefgh \n", k=n))
+
+    def watched(pieces, count, anchor, group, size):
+        assert np.unique(group, return_counts=True)[1].max() <= 1000
+        return compare(pieces, count, anchor, group, size)
+
+    monkeypatch.setattr(repeats, "shared_strings", watched)
+    _check_repeats(make_docs, [noise(rng.randrange(60)) + passage[rng.randrange(9) :] + noise(rng.randrange(60)) for _ in range(1300)] + [passage, passage, "x" * 500])
 
 
 def test_suffixes_are_sorted():
