@@ -76,7 +76,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
 
     totals = {tuple(r[:-1]): r[-1] for r in counted.groupBy(*names).agg(F.sum("_tokens")).collect()}
     given = leaf_budgets(totals, weights, budget * sum(totals.values()) if budget <= 1 else budget, max_epochs)
-    plan = [(*path, int(x // n), round(x % n)) for path, x in given.items() if (n := totals[path])]
+    plan = [(*path, *divmod(round(x), n)) for path, x in given.items() if (n := totals[path])]  # whole tokens, so that a full epoch is one
     leaves = spark.createDataFrame(plan, ", ".join(f"{n} string" for n in names) + ", _full int, _rest long")
 
     # The last epoch of a leaf is partial. Sums by range of its order tell in which range the budget ends ...

@@ -159,3 +159,12 @@ def test_mixture_takes_prefixes_within_budget(make_docs):
     for r in out:
         taken[r["source"]] += len((r["text"] or "").split())
     assert 190 <= taken["src0"] <= 200 and 90 <= taken["src1"] <= 100 and 90 <= taken["src2"] <= 100
+
+
+def test_budget_just_under_an_epoch_takes_it_whole(make_docs):
+    from pyspark.sql import functions as F
+
+    docs = make_docs(["w " * 10] * 30)
+    for budget, epochs in ((299.8, 1), (599.9999, 2)):
+        out = mixing.mix(docs, {"all": F.lit("x")}, {}, budget=budget, tokens=mixing.word_count(F.col("text"))).collect()
+        assert Counter(r["epoch"] for r in out) == dict.fromkeys(range(epochs), 30)
