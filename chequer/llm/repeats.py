@@ -18,7 +18,8 @@ from the anchor. Blocks, and the strings of those that are only partly alike, ar
 two 64-bit hashes and counted by Spark, which adds up equal ones before it moves them.
 
 Null and empty texts have nothing to remove. Rows with equal ids and texts are two places
-like any others. Cuts may fall inside a character of several bytes; the text operator then
+like any others. Passages can also be asked for by their number of words; then the same search runs
+on texts with a code of fixed length for each word. Cuts may fall inside a character of several bytes; the text operator then
 moves them to its end, the digests do not.
 """
 
@@ -34,11 +35,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequer.llm.suffixes import HashedText
-from chequer.llm.text import Slice, mix, slices
+from chequer.llm.text import Slice, mix, over_slices, slices, words
 from chequer.session import scratch_path
 
 PIECE, CHUNK_BYTES = 160, 1 << 21
 MOST_PIECES, BLOCK = 1000, 16
+WORD_BYTES = 8  # of a word's code
 RUN = ["id", "text_hash", "at", "n", "anchor", "g", "code", "times"]
 
 
@@ -199,6 +201,21 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     return whole.union(partly).union(counted).groupBy("id", "text_hash").agg(F.collect_set("span").alias("spans"))
 
 
+def word_codes(part: Slice) -> list[pa.Array]:
+    """Each text as ASCII characters, ``WORD_BYTES`` for each word."""
+    found = words(part, fold_case=False)
+    codes = found.code & np.uint64(0x3F3F3F3F3F3F3F3F) | np.uint64(0x4040404040404040)
+    return [pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(found.first.astype(np.int64) * WORD_BYTES), pa.py_buffer(codes)).cast(pa.string())]
+
+
+def repeated_word_spans(docs: DataFrame, key: str, text: str, n_words: int) -> DataFrame:
+    """Like :func:`repeated_spans` for passages of ``n_words`` words or more; ``word_spans`` are places in the texts' word codes."""
+    kind = docs.schema[key].dataType.simpleString()
+    place = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("place")
+    coded = docs.select(F.col(text).alias("text"), place).mapInArrow(over_slices(word_codes, ["place", "codes"]), f"place struct<id: {kind}, text_hash: long>, codes string")
+    return repeated_spans(coded, "place", "codes", n_words * WORD_BYTES).select("id.id", "id.text_hash", F.col("spans").alias("word_spans"))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], group: str, weight: str) -> Iterator[pa.RecordBatch]:
     """Gather rows sorted by ``group`` into batches of some megabytes that never divide a group."""
     held: list[pa.RecordBatch] = []
@@ -231,17 +248,31 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 400) -> DataFrame:
-    """All columns of the documents as ``doc``, with the text that is left in ``kept`` and counts and a digest of its bytes."""
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 400, n_words: int | None = None) -> DataFrame:
+    """All columns of the documents as ``doc``, with the text that is left in ``kept`` and counts and a digest of its bytes.
+
+    Passages of ``size`` bytes go, and those of ``n_words`` words if that is given.
+    """
     spans = repeated_spans(docs, key, text, size)
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(text).alias("_hash"))
-    joined = rows.join(spans, [F.col(f"doc.`{key}`").eqNullSafe(spans["id"]), F.col("_hash") == spans["text_hash"]], "left")
-
-    def cut(part: Slice, spans: list) -> list:
+    joined = rows.join(spans, [F.col(f"doc.`{key}`").eqNullSafe(spans["id"]), F.col("_hash") == spans["text_hash"]], "left").drop("id", "text_hash")
+    if n_words:
+        of_words = repeated_word_spans(docs, key, text, n_words)
+        joined = joined.join(of_words, [F.col(f"doc.`{key}`").eqNullSafe(of_words["id"]), F.col("_hash") == of_words["text_hash"]], "left")
+    else:
+        joined = joined.withColumn("word_spans", F.lit(None).cast("array<struct<at: long, end: long>>"))
+
+    def cut(part: Slice, spans: list, word_spans: list) -> list:
         rows = []
+        found_words = words(part) if any(word_spans) else None
         for i, found in enumerate(spans):
             data = part.data[part.offsets[i] : part.offsets[i + 1]].tobytes()
-            runs = _merged([(s["at"], s["end"]) for s in found or ()])
+            places = [(s["at"], s["end"]) for s in found or ()]
+            for s in word_spans[i] or ():
+                first, last = found_words.first[i] - (-s["at"] // WORD_BYTES), found_words.first[i] + s["end"] // WORD_BYTES
+                if last - first >= n_words:  # else it is shared only with parts of a code
+                    places.append((int(found_words.start[first] - part.offsets[i]), int(found_words.end[last - 1] - part.offsets[i])))
+            runs = _merged(places)
             edges = [0, *[x for run in runs for x in run], len(data)]
             left = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
             rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(b"".join(left)).hexdigest(), b"".join(left).decode("utf-8", "ignore")))
@@ -251,15 +282,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         names = ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         for batch in batches:
             for part in slices(batch.column(0)):
-                found = batch.column(2).slice(part.first, len(part)).to_pylist()
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(part.first, len(part)), *map(pa.array, cut(part, found))], names)
+                found = [batch.column(c).slice(part.first, len(part)).to_pylist() for c in (2, 3)]
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(part.first, len(part)), *map(pa.array, cut(part, *found))], names)
 
-    return joined.select(F.col(f"doc.`{text}`").alias("text"), "doc", "spans").mapInArrow(
+    return joined.select(F.col(f"doc.`{text}`").alias("text"), "doc", "spans", "word_spans").mapInArrow(
         run, f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
 
 
-def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 400, n_words: int | None = None) -> DataFrame:
     """The documents with all their columns, their texts without repeats. A null text stays null."""
-    out = remove_repeats(docs, key, text, size)
+    out = remove_repeats(docs, key, text, size, n_words)
     left = F.when(F.col(f"doc.`{text}`").isNotNull(), F.col("kept"))
     return out.select(*[left.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])

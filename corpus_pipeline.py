@@ -20,8 +20,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that also stand elsewhere."""
-    return repeats.cut_repeats(docs)
+    """All documents, without passages of over 50 words, or of 400 bytes, that also stand elsewhere."""
+    return repeats.cut_repeats(docs, size=400, n_words=51)
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -91,6 +91,21 @@ def test_passage_with_many_surroundings(make_docs, monkeypatch):
     _check_repeats(make_docs, [noise(rng.randrange(60)) + passage[rng.randrange(9) :] + noise(rng.randrange(60)) for _ in range(1300)] + [passage, passage, "x" * 500])
 
 
+def test_passages_are_measured_in_words_too(spark, tmp_path):
+    """51 short words that repeat are cut, 50 are not; nor is the text around them."""
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    some = lambda n: " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(1000)}" for _ in range(n))
+    long, short, wide = some(51), some(50), "".join(rng.choices("abcdefgh", k=450))
+    around = [some(9) for _ in range(6)]
+    texts = [f"{a} {p} {b}" for p, a, b in ((long, *around[:2]), (long, *around[2:4]), (short, *around[4:]), (short, *around[1:3]), (wide, "One", "two"), (wide, "Six", "4"))]
+    docs = spark.createDataFrame([(None if i == 1 else i, t) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string")
+    got = [r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()]
+    expected = [f"{around[0]}  {around[1]}", f"{around[2]}  {around[3]}", *texts[2:4], "Onetwo", "Six4", None, ""]
+    assert Counter(got) == Counter(expected)
+
+
 def test_suffixes_are_sorted():
     data = np.frombuffer(b"banana$bandana$anan", np.uint8)
     start, length = np.arange(len(data)), len(data) - np.arange(len(data))
