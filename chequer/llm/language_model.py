@@ -16,13 +16,17 @@ followed through the whole text; so the score is as good as the best of them for
 up to a constant. Words are lower-cased (A-Z) and divided by ASCII white space; the end of a
 text is a token of its own. Null and empty texts consist of the end alone.
 
-Word counts cover every training text. The ``MOST_SENT`` most frequent words go to all tasks,
-all others are joined. The attention model is fitted to at most ``most_texts`` texts.
+Counts of words and subwords cover every training text. The ``MOST_SENT`` most frequent words go
+to all tasks, all others are joined. The attention model starts from a fit to ``first_texts`` texts.
+Then all partitions train it on one in ``ONE_IN`` of their windows, so their number grows with the
+corpus: in each of ``TURNS`` turns every task goes on from the same weights, and Spark sums what they
+arrive at, weighted by their windows.
 """
 
 from __future__ import annotations
 
 import base64
+import copy
 import os
 from collections.abc import Iterator
 
@@ -39,6 +43,7 @@ HALF, WIDTH, CLASSES, BATCH = 16, 16, 192, 192  # a batch of windows fits a proc
 END_WORD = 0x5EED  # stands for the end of a text among word codes
 WEIGHTS = [0.5, 0.9, 0.97, 0.995]  # of word counts against the attention model
 MOST_SENT = 500_000
+ONE_IN, TURNS = 8, 4
 
 
 class Subwords:
@@ -151,16 +156,16 @@ class AttentionModel:
         of_class = np.log(chosen[live] + np.float32(1e-30)) + self.w["b"][classes] - total
         return np.stack((of_class + self.share[ids], of_class, opening - total))
 
-    def fit(self, ids: np.ndarray, first: np.ndarray, rounds: int = 900, batch: int = 96, rate: float = 0.01, seed: int = 0) -> AttentionModel:
-        """Train by Adam on random windows of the texts."""
+    def fit(self, ids: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray, rounds: int = 900, batch: int = 96, rate: float = 0.01, seed: int = 0) -> AttentionModel:
+        """Train by Adam on windows in random order, given by their first scored places and where their texts start and end."""
         w, rng, classes = self.w, np.random.default_rng(seed), self.classes[ids]
-        places, starts = windows_of(first)
+        order = np.concatenate([rng.permutation(len(places)) for _ in range(-(-rounds * batch // len(places)))])
         slow, fast = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         for t in range(1, rounds + 1):
-            pick = rng.integers(0, len(places), batch)
+            pick = order[(t - 1) * batch : t * batch]
             f = self.forward(classes, places[pick], starts[pick])
             at = (places[pick][:, None] + np.arange(HALF)).ravel()
-            live = (at < np.repeat(first[np.searchsorted(first, places[pick], side="right")], HALF)).astype(np.float32)
+            live = (at < np.repeat(ends[pick], HALF)).astype(np.float32)
             dz = exponentials(f["z"] + w["b"])
             dz /= dz.sum(1, keepdims=True)
             dz[np.arange(len(at)), classes[np.minimum(at, len(classes) - 1)]] -= 1
@@ -183,12 +188,12 @@ class AttentionModel:
         return self
 
 
-def subword_classes(ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A class for each subword id, the log of its share there, and which classes begin words.
+def subword_classes(times: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From how often each subword id occurs: its class, the log of its share there, and which classes begin words.
 
     Frequent ids have classes of their own; those that begin words and those that go on share the rest by frequency.
     """
-    times = np.bincount(ids, minlength=len(opens)) + 0.05
+    times = times + 0.05
     order = np.argsort(-times, kind="stable")
     own, shared = CLASSES * 3 // 4, CLASSES // 8
     classes = np.zeros(len(opens), np.int32)
@@ -202,29 +207,80 @@ def subword_classes(ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.
     return classes, np.log(times / np.bincount(classes, times)[classes]), opening
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Word codes of all texts (column ``text``), ends included, with how often they occur."""
+def read_training(texts: DataFrame, ranks: str) -> DataFrame:
+    """What all texts (column ``text``) give to learn from, in rows of two kinds.
+
+    Counts have ``code``, of a word or the end, or a subword id where ``subword`` is true, and ``times``, to be summed.
+    Windows have subword ids in ``window``, the place of the first to be scored in ``lead``, and their ``turn``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        subwords, rng = Subwords(ranks), np.random.default_rng(0)
+        held, pieces = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], np.zeros(len(subwords.opens), np.int64)
 
         def joined() -> tuple[np.ndarray, np.ndarray]:
             code, which = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
             return code, np.bincount(which, np.concatenate([n for _, n in held]), len(code)).astype(np.int64)
 
+        def counts(code: np.ndarray, times: np.ndarray, subword: bool) -> pa.RecordBatch:
+            none = [pa.nulls(len(code), t) for t in (pa.list_(pa.int32()), pa.int32(), pa.int32())]
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(code), subword)), pa.array(code), pa.array(times), *none], names)
+
+        names = ["subword", "code", "times", "window", "lead", "turn"]
         for batch in batches:
             for part in slices(batch.column(0)):
-                held.append(np.unique(np.append(words(part).code.view(np.int64), np.full(len(part), END_WORD)), return_counts=True))
+                code, which, text, ids, start = subwords.read(part)
+                held.append((code, np.bincount(which, minlength=len(code))))
+                pieces += np.bincount(ids, minlength=len(pieces))
+                first = start[text]
+                places, starts = windows_of(first)
+                some = np.flatnonzero(rng.random(len(places)) < 1 / ONE_IN)
+                places, starts = places[some], starts[some]
+                # One subword more than a window reads tells that its text began earlier.
+                low = np.maximum(starts, places - HALF - 1)
+                n = np.minimum(places + HALF, first[np.searchsorted(first, places, side="right")]) - low
+                at = np.concatenate(([0], np.cumsum(n)))
+                window = pa.ListArray.from_arrays(at.astype(np.int32), ids[np.arange(at[-1]) + np.repeat(low - at[:-1], n)].astype(np.int32))
+                none = [pa.nulls(len(some), t) for t in (pa.bool_(), pa.int64(), pa.int64())]
+                yield pa.RecordBatch.from_arrays([*none, window, pa.array((places - low).astype(np.int32)), pa.array(rng.integers(0, TURNS, len(some)).astype(np.int32))], names)
                 if sum(len(c) for c, _ in held) > 4_000_000:  # pass on what a task can't hold
                     held = [joined()]
                     if len(held[0][0]) > 2_000_000:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), ["code", "times"])
+                        yield counts(*held.pop(), False)
         if held:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, joined())), ["code", "times"])
-
-    return texts.mapInArrow(run, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-
-
-def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None, key: str = "doc_id", text: str = "text", most_texts: int = 1500) -> DataFrame:
+            yield counts(*joined(), False)
+        yield counts(np.flatnonzero(pieces), pieces[pieces > 0], True)
+
+    return texts.mapInArrow(run, "subword boolean, code long, times long, window array<int>, lead int, turn int")
+
+
+def train_everywhere(model: AttentionModel, windows: DataFrame) -> AttentionModel:
+    """Go on training with all ``windows``, where they are."""
+    for turn in range(TURNS):
+        rate = 0.004 * (1 - turn / TURNS)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, n = copy.deepcopy(model), 0
+            for batch in batches:
+                if batch.num_rows:
+                    window, lead = batch.column(0), batch.column(1).to_numpy()
+                    starts = np.concatenate(([0], np.cumsum(window.value_lengths().to_numpy())))
+                    own.fit(window.flatten().to_numpy(), starts[:-1] + lead, starts[:-1], starts[1:], rounds=-(-len(lead) // 96), rate=rate, seed=turn)
+                    n += len(lead)
+            if n:
+                flat = np.concatenate([v.ravel() for v in own.w.values()]).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["place", "value", "n"])
+
+        summed = (windows.where(F.col("turn") == turn).select("window", "lead").mapInArrow(run, "place long, value double, n long")
+                  .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow().sort_by("place"))
+        if len(summed):
+            flat, at = summed["value"].to_numpy().astype(np.float32), 0
+            for k, v in model.w.items():
+                model.w[k] = flat[at : at + v.size].reshape(v.shape)
+                at += v.size
+    return model
+
+
+def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None, key: str = "doc_id", text: str = "text", first_texts: int = 1500) -> DataFrame:
     """One row per document: ``id``, n_tokens, n_known, train_tokens, and the log10 scores ``base_score`` and ``score``.
 
     ``training`` has the texts to learn from. ``base_score`` adds one to each word's count and uses nothing else.
@@ -232,14 +288,17 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
     """
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    count_words(training.select(F.col(text).alias("text"))).write.parquet(path := scratch_path(spark, "word-counts"))
-    counts = spark.read.parquet(path)
+    read_training(training.select(F.col(text).alias("text")), ranks).write.parquet(path := scratch_path(spark, "training"))
+    learnt = spark.read.schema("subword boolean, code long, times long, window array<int>, lead int, turn int").parquet(path)
+    learnt.where("window is null").groupBy("subword", "code").agg(F.sum("times").alias("times")).write.parquet(path := scratch_path(spark, "token-counts"))
+    counted = spark.read.parquet(path)
+    counts = counted.where("not subword").select("code", "times")
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     sent = counts.orderBy(F.desc("times"), "code").limit(MOST_SENT).toArrow().sort_by("code")
     sent_code, sent_times = sent["code"].to_numpy(), sent["times"].to_numpy()
     least_sent = int(sent_times.min()) if len(sent_times) else 0
 
-    sample = training.select(F.col(text).alias("text"), F.xxhash64(key).alias("order")).orderBy("order").limit(most_texts).select("text").toArrow()
+    sample = training.select(F.col(text).alias("text"), F.xxhash64(key).alias("order")).orderBy("order").limit(first_texts).select("text").toArrow()
     subwords = Subwords(ranks)
     read = [subwords.read(part)[2:] for part in slices(sample["text"].combine_chunks())] if len(sample) else []
     ids, first = [np.array([subwords.end], np.int32)], [np.array([0, 1])]
@@ -247,8 +306,12 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
         ids.append(found)
         first.append(first[-1][-1] + at[starts][1:])
     ids, first = np.concatenate(ids), np.concatenate(first)
-    model = AttentionModel(*subword_classes(ids, subwords.opens)).fit(ids, first)
-    begins = np.bincount(model.classes[ids[subwords.opens[ids]]], minlength=len(model.opening)) + 0.5
+    pieces, times = counted.where("subword").toArrow(), np.zeros(len(subwords.opens), np.int64)
+    times[pieces["code"].to_numpy()] = pieces["times"].to_numpy()
+    places, starts = windows_of(first)
+    model = AttentionModel(*subword_classes(times, subwords.opens)).fit(ids, places, starts, first[np.searchsorted(first, places, side="right")])
+    model = train_everywhere(model, learnt.where("window is not null"))
+    begins = np.bincount(model.classes, times * subwords.opens, len(model.opening)) + 0.5
     begins = begins / begins.sum()  # how often a word begins with each class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
