@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequer.llm import decontaminate, jaccard, language_model, mixing, quality, repeats, reputation, toxicity
+from chequer.llm import decontaminate, jaccard, language_model, mixing, quality, repeats, reputation, sharding, toxicity
 
 # Verdict, host and path of the URL rules that always hold.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -75,3 +75,8 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     scored = language_model.score_texts(docs, docs.where(_part_of("doc_id", 7) != 2))
     return scored.withColumnRenamed("id", "doc_id").withColumn("held_out", _part_of("doc_id", 7) == 2)
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and slot of every document, dealt to 40 equal shards."""
+    return sharding.shard_digests(_table(spark, sf_dir, "documents"), shards=40)
