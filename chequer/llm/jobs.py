@@ -65,9 +65,12 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document when passages of 400 bytes that occur elsewhere are taken out."""
-    out = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return out.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    """What is left of every document when passages of 400 bytes that occur elsewhere are taken out.
+
+    ``text`` is also without shorter passages of over 50 words.
+    """
+    out = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"), n_words=51)
+    return out.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", F.col("kept").alias("text"))
 
 
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

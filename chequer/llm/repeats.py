@@ -248,10 +248,15 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
+def _outside(data: bytes, runs: list[list[int]]) -> bytes:
+    edges = [0, *[x for run in runs for x in run], len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 400, n_words: int | None = None) -> DataFrame:
-    """All columns of the documents as ``doc``, with the text that is left in ``kept`` and counts and a digest of its bytes.
+    """All columns of the documents as ``doc``, with counts and a digest of the bytes left without passages of ``size`` bytes.
 
-    Passages of ``size`` bytes go, and those of ``n_words`` words if that is given.
+    ``kept`` is the text without them and, if ``n_words`` is given, without passages of that many words.
     """
     spans = repeated_spans(docs, key, text, size)
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(text).alias("_hash"))
@@ -272,10 +277,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                 first, last = found_words.first[i] - (-s["at"] // WORD_BYTES), found_words.first[i] + s["end"] // WORD_BYTES
                 if last - first >= n_words:  # else it is shared only with parts of a code
                     places.append((int(found_words.start[first] - part.offsets[i]), int(found_words.end[last - 1] - part.offsets[i])))
-            runs = _merged(places)
-            edges = [0, *[x for run in runs for x in run], len(data)]
-            left = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
-            rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(b"".join(left)).hexdigest(), b"".join(left).decode("utf-8", "ignore")))
+            runs = _merged([(s["at"], s["end"]) for s in found or ()])
+            left = _outside(data, runs)
+            kept = _outside(data, _merged(places)) if word_spans[i] else left
+            rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(left).hexdigest(), kept.decode("utf-8", "ignore")))
         return list(zip(*rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -183,3 +183,12 @@ def test_budget_just_under_an_epoch_takes_it_whole(make_docs):
     for budget, epochs in ((299.8, 1), (599.9999, 2)):
         out = mixing.mix(docs, {"all": F.lit("x")}, {}, budget=budget, tokens=mixing.word_count(F.col("text"))).collect()
         assert Counter(r["epoch"] for r in out) == dict.fromkeys(range(epochs), 30)
+
+
+def test_digests_ignore_passages_that_are_only_long_in_words(make_docs):
+    """A made-up passage of 60 short words stands in two texts; its 119 bytes are too few for the digest."""
+    passage = " ".join(chr(97 + i % 26) for i in range(60))
+    texts = ["first one " + passage + " ends", "then " + passage, "alone"]
+    got = {r["doc"]["doc_id"]: r for r in repeats.remove_repeats(make_docs(texts), n_words=51).collect()}
+    assert [got[i]["n_removed"] for i in range(3)] == [0, 0, 0]
+    assert [got[i]["kept"].split() for i in range(3)] == [["first", "one", "ends"], ["then"], ["alone"]]
