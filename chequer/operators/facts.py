@@ -5,19 +5,20 @@ Each builder is one DataFrame plan over a whole landed table:
 1. clean every column with the rules of :mod:`chequer.functions.clean`;
 2. attach what the fact needs from other facts (a lap's constructor comes from
    the driver's result row of that race);
-3. split off rejected rows with the first reason that holds and their landed values;
+3. give rows that the fact cannot take the first reason that holds;
 4. keep the newest copy per natural key (:func:`latest_per_key`).
 
-The builder returns a :class:`FactBuild` with the fact rows, the quarantine
-rows and the per-row flags the audit counters are summed from. Nothing is
-collected to the driver; counters are computed by one aggregate on demand.
+The builder returns a :class:`FactBuild`, which splits the judged rows into fact
+and quarantine. :meth:`FactBuild.judged_once` writes them first, so that both, and
+the audit counters, come from one pass over the landed pages.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chequer.functions.clean import (
@@ -62,42 +63,48 @@ CONSTRUCTOR_STANDING_COLUMNS = ("season", "round", "constructor_ref", "points",
                                 "wins")
 
 
-@dataclass
+@dataclass(frozen=True)
 class FactBuild:
     """Outcome of one cleaning stage.
 
-    ``staged`` holds accepted rows before de-duplication with integer flags
-    ``_missing`` / ``_invalid`` (values defaulted or nulled by a rule);
-    ``newest`` is its newest row per key, still with the landed values; ``rows`` is the
-    fact; ``rejects`` the quarantine: ``reason`` and the landed values as JSON text.
+    ``judged`` holds every landed row in scope: cleaned, with its landed values, the ``reason``
+    for which it is rejected (null if accepted) and the integer flags ``_missing`` and
+    ``_invalid`` (values defaulted or nulled by a rule).
     """
 
     name: str
     key: tuple[str, ...]
-    landed: DataFrame
-    staged: DataFrame
-    newest: DataFrame
-    rows: DataFrame
-    rejects: DataFrame
-    notes: DataFrame | None = field(default=None)
-
-    def counters(self) -> dict[str, int]:
-        """Audit counters; a few small aggregate jobs, nothing row-wise on the driver."""
-        s = self.staged.agg(
-            F.count(F.lit(1)).alias("transformed"),
-            F.coalesce(F.sum("_missing"), F.lit(0)).alias("missing_fixed"),
-            F.coalesce(F.sum("_invalid"), F.lit(0)).alias("invalid_fixed"),
-        ).first()
-        loaded = self.rows.count()
-        return {
-            "records_extracted": self.landed.count(),
-            "records_transformed": int(s["transformed"]),
-            "records_loaded": loaded,
-            "duplicates_removed": int(s["transformed"]) - loaded,
-            "missing_values_fixed": int(s["missing_fixed"]),
-            "invalid_values_fixed": int(s["invalid_fixed"]),
-            "errors": self.rejects.count(),
-        }
+    columns: tuple[str, ...]
+    judged: DataFrame
+
+    @cached_property
+    def newest(self) -> DataFrame:
+        """The newest accepted row per key, still with its landed values."""
+        accepted = self.judged.filter(F.col("reason").isNull())
+        return latest_per_key(accepted.drop("_missing", "_invalid", "reason"), self.key)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The fact."""
+        return self.newest.select(*self.columns)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """The quarantine: rejected rows with ``reason`` and the landed values as JSON text."""
+        return self.judged.filter(F.col("reason").isNotNull()).select(
+            "fetch_id", "fetched_at", "season", "round", "reason",
+            F.to_json(LANDED_ROW, {"ignoreNullFields": "false"}).alias("landed"))
+
+    def judged_once(self, path: str) -> tuple[FactBuild, dict[str, int]]:
+        """The same build over judged rows written to ``path``, and the audit counters taken as they were written."""
+        seen = Observation()
+        accepted = F.col("reason").isNull()
+        total = lambda flags: F.coalesce(F.sum(F.when(accepted, F.col(flags))), F.lit(0))
+        self.judged.observe(
+            seen, F.count(F.lit(1)).alias("records_extracted"), F.count_if(accepted).alias("records_transformed"),
+            total("_missing").alias("missing_values_fixed"), total("_invalid").alias("invalid_values_fixed"),
+            F.count_if(~accepted).alias("errors")).write.parquet(path)
+        return replace(self, judged=self.judged.sparkSession.read.schema(self.judged.schema).parquet(path)), dict(seen.get)
 
 
 def _flag(cond: Column) -> Column:
@@ -109,21 +116,6 @@ def _landed_row(landed: DataFrame) -> Column:
     return F.struct(*[c for c in landed.columns if c not in ("fetch_id", "fetched_at")]).alias(LANDED_ROW)
 
 
-def _split(cleaned: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows, and rejected rows as quarantined."""
-    judged = cleaned.withColumn("reason", reason)
-    rejects = judged.filter(F.col("reason").isNotNull()).select(
-        "fetch_id", "fetched_at", "season", "round", "reason",
-        F.to_json(LANDED_ROW, {"ignoreNullFields": "false"}).alias("landed"))
-    return judged.filter(F.col("reason").isNull()).drop("reason"), rejects
-
-
-def _build(name: str, key: tuple[str, ...], columns: tuple[str, ...], landed: DataFrame,
-           staged: DataFrame, rejects: DataFrame, notes: DataFrame | None = None) -> FactBuild:
-    newest = latest_per_key(staged.drop("_missing", "_invalid"), key)
-    return FactBuild(name, key, landed, staged, newest, newest.select(*columns), rejects, notes)
-
-
 def _constructor_of_race(results: DataFrame) -> DataFrame:
     """(season, round, driver_ref) -> constructor_ref from the results fact."""
     return results.select("season", "round", "driver_ref",
@@ -156,14 +148,14 @@ def clean_race_results(landed: DataFrame) -> FactBuild:
         fastest_lap_seconds("_fl_time_text").alias("fastest_lap_seconds"),
         LANDED_ROW,
     )
-    ok, rejects = _split(c, F.when(F.col("driver_ref").isNull(), "missing driver")
-                             .when(F.col("constructor_ref").isNull(), "missing constructor"))
+    reason = (F.when(F.col("driver_ref").isNull(), "missing driver")
+              .when(F.col("constructor_ref").isNull(), "missing constructor"))
 
     retired = F.col("position_text").isNotNull() & ~is_digits(F.col("position_text"))
     grid_clamped = clamp_position(F.col("_grid"))
     pos_clamped = clamp_position(F.col("_position"))
-    staged = ok.select(
-        "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref",
+    judged = c.select(
+        "fetch_id", "fetched_at", reason.alias("reason"), "season", "round", "driver_ref", "constructor_ref",
         F.coalesce(grid_clamped, F.lit(0)).alias("grid"),
         F.when(retired, F.lit(None).cast("int")).otherwise(pos_clamped).alias("position"),
         "position_text",
@@ -180,7 +172,7 @@ def clean_race_results(landed: DataFrame) -> FactBuild:
          + _flag(F.col("_position").isNotNull() & pos_clamped.isNull())).alias("_invalid"),
         LANDED_ROW,
     ).withColumn("position_gain", position_gain("grid", "position"))
-    return _build("fact_race_result", RESULT_KEY, RESULT_COLUMNS, landed, staged, rejects)
+    return FactBuild("fact_race_result", RESULT_KEY, RESULT_COLUMNS, judged)
 
 
 def clean_qualifying(landed: DataFrame) -> FactBuild:
@@ -194,10 +186,10 @@ def clean_qualifying(landed: DataFrame) -> FactBuild:
         _landed_row(landed),
     ).withColumn("_position", to_int("_position_text"))
     c = c.withColumn("position", clamp_position(F.col("_position")))
-    ok, rejects = _split(c, F.when(F.col("driver_ref").isNull(), "missing driver")
-                             .when(F.col("position").isNull(), "invalid position"))
-    staged = ok.select(
-        "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref", "position",
+    reason = (F.when(F.col("driver_ref").isNull(), "missing driver")
+              .when(F.col("position").isNull(), "invalid position"))
+    judged = c.select(
+        "fetch_id", "fetched_at", reason.alias("reason"), "season", "round", "driver_ref", "constructor_ref", "position",
         *[F.substring(F.col(f"_{q}"), 1, 16).alias(q) for q in ("q1", "q2", "q3")],
         *[lap_time_seconds(F.col(f"_{q}")).cast("double").alias(f"{q}_seconds")
           for q in ("q1", "q2", "q3")],
@@ -206,17 +198,12 @@ def clean_qualifying(landed: DataFrame) -> FactBuild:
              for q in ("q1", "q2", "q3")), F.lit(0)).alias("_invalid"),
         LANDED_ROW,
     )
-    return _build("fact_qualifying", QUALIFYING_KEY, QUALIFYING_COLUMNS, landed, staged, rejects)
+    return FactBuild("fact_qualifying", QUALIFYING_KEY, QUALIFYING_COLUMNS, judged)
 
 
-def clean_laps(landed: DataFrame, results: DataFrame,
-               min_season: int = LAPS_MIN_SEASON) -> FactBuild:
-    """Landed Laps[].Timings[] rows -> lap fact, tied to the driver's constructor.
-
-    ``results`` is the results fact (``clean_race_results(...).rows``).
-    """
-    scoped = landed.filter(F.col("season") >= F.lit(min_season))
-    c = scoped.select(
+def lap_values(landed: DataFrame, min_season: int = LAPS_MIN_SEASON) -> DataFrame:
+    """Landed Laps[].Timings[] rows with clean values, not yet tied to a constructor."""
+    c = landed.filter(F.col("season") >= F.lit(min_season)).select(
         "fetch_id", "fetched_at", "season", "round",
         clean_text("driver_ref").alias("driver_ref"),
         clean_text("lap_number").alias("_lap_text"),
@@ -226,13 +213,10 @@ def clean_laps(landed: DataFrame, results: DataFrame,
     ).select("fetch_id", "fetched_at", "season", "round", "driver_ref",
              to_int("_lap_text").alias("lap"), to_int("_position_text").alias("_position"),
              "_lap_time", LANDED_ROW)
-    c = c.join(_constructor_of_race(results), list(RESULT_KEY), "left")
-    ok, rejects = _split(c, F.when(F.col("constructor_ref").isNull(), "unknown driver")
-                             .when(F.col("lap").isNull() | (F.col("lap") < 1), "invalid lap"))
     pos = clamp_position(F.col("_position"))
     ms = lap_time_ms(F.col("_lap_time"))
-    staged = ok.select(
-        "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref", "lap",
+    return c.select(
+        "fetch_id", "fetched_at", "season", "round", "driver_ref", "lap",
         pos.alias("position"),
         F.substring(F.col("_lap_time"), 1, 16).alias("lap_time"),
         ms.try_cast("int").alias("lap_milliseconds"),
@@ -241,10 +225,23 @@ def clean_laps(landed: DataFrame, results: DataFrame,
          + _flag(F.col("_lap_time").isNotNull() & ms.isNull())).alias("_invalid"),
         LANDED_ROW,
     )
-    notes = (rejects.select("season", "round").distinct()
-             .join(results.select("season", "round").distinct(), ["season", "round"], "left_anti")
-             .withColumn("note", F.lit("race has no results; laps skipped")))
-    return _build("fact_lap", LAP_KEY, LAP_COLUMNS, scoped, staged, rejects, notes)
+
+
+def judge_laps(values: DataFrame, results: DataFrame) -> FactBuild:
+    """Lap fact of :func:`lap_values`; a lap's constructor is its driver's in the results fact."""
+    tied = values.join(_constructor_of_race(results), list(RESULT_KEY), "left")
+    reason = (F.when(F.col("constructor_ref").isNull(), "unknown driver")
+              .when(F.col("lap").isNull() | (F.col("lap") < 1), "invalid lap"))
+    return FactBuild("fact_lap", LAP_KEY, LAP_COLUMNS, tied.withColumn("reason", reason))
+
+
+def clean_laps(landed: DataFrame, results: DataFrame,
+               min_season: int = LAPS_MIN_SEASON) -> FactBuild:
+    """Landed Laps[].Timings[] rows -> lap fact, tied to the driver's constructor.
+
+    ``results`` is the results fact (``clean_race_results(...).rows``).
+    """
+    return judge_laps(lap_values(landed, min_season), results)
 
 
 def clean_pit_stops(landed: DataFrame, results: DataFrame,
@@ -262,12 +259,12 @@ def clean_pit_stops(landed: DataFrame, results: DataFrame,
              to_int("_stop_text").alias("stop_number"), to_int("_lap_text").alias("lap"),
              "_duration_text", LANDED_ROW)
     c = c.join(_constructor_of_race(results), list(RESULT_KEY), "left")
-    ok, rejects = _split(c, F.when(F.col("constructor_ref").isNull(), "unknown driver")
-                             .when(F.col("stop_number").isNull() | F.col("lap").isNull(),
-                                   "invalid stop or lap"))
+    reason = (F.when(F.col("constructor_ref").isNull(), "unknown driver")
+              .when(F.col("stop_number").isNull() | F.col("lap").isNull(),
+                    "invalid stop or lap"))
     secs = duration_seconds(F.col("_duration_text"))
-    staged = ok.select(
-        "fetch_id", "fetched_at", "season", "round", "driver_ref", "constructor_ref",
+    judged = c.select(
+        "fetch_id", "fetched_at", reason.alias("reason"), "season", "round", "driver_ref", "constructor_ref",
         "stop_number", "lap",
         secs.try_cast("decimal(8,3)").alias("duration"),
         F.round(secs * 1000).try_cast("int").alias("duration_ms"),
@@ -275,7 +272,7 @@ def clean_pit_stops(landed: DataFrame, results: DataFrame,
         _flag(F.col("_duration_text").isNotNull() & secs.try_cast("decimal(8,3)").isNull()).alias("_invalid"),
         LANDED_ROW,
     )
-    return _build("fact_pit_stop", PIT_STOP_KEY, PIT_STOP_COLUMNS, scoped, staged, rejects)
+    return FactBuild("fact_pit_stop", PIT_STOP_KEY, PIT_STOP_COLUMNS, judged)
 
 
 def standing_round(list_round, requested_round) -> Column:
@@ -302,10 +299,10 @@ def _clean_standings(landed: DataFrame, ref: str, key: tuple[str, ...],
      .withColumn("_points", to_number("_points_text")) \
      .withColumn("_wins", to_int("_wins_text"))
     c = c.withColumn("position", clamp_position(F.col("_position")))
-    ok, rejects = _split(c, F.when(F.col("position").isNull(), "invalid position")
-                             .when(F.col(ref).isNull(), f"missing {ref.removesuffix('_ref')}"))
-    staged = ok.select(
-        "fetch_id", "fetched_at", "season", "round", ref,
+    reason = (F.when(F.col("position").isNull(), "invalid position")
+              .when(F.col(ref).isNull(), f"missing {ref.removesuffix('_ref')}"))
+    judged = c.select(
+        "fetch_id", "fetched_at", reason.alias("reason"), "season", "round", ref,
         *[x for x in columns if x not in key and x not in ("points", "position", "wins")],
         F.round(F.coalesce(F.col("_points"), F.lit(0.0)), 2).alias("points"),
         "position",
@@ -314,7 +311,7 @@ def _clean_standings(landed: DataFrame, ref: str, key: tuple[str, ...],
         F.lit(0).alias("_invalid"),
         LANDED_ROW,
     )
-    return _build(name, key, columns, scoped, staged, rejects)
+    return FactBuild(name, key, columns, judged)
 
 
 def clean_driver_standings(landed: DataFrame,

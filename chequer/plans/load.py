@@ -2,9 +2,10 @@
 
 Stages run in a fixed order: reference data (dimensions), results, qualifying,
 pit stops (then the results' pit-stop counts), laps, standings. Each stage is
-one cleaning plan written with :func:`chequer.operators.upsert.upsert`
-(season partitions, staged swap), its rejected rows go to a quarantine table,
-and one audit row with the stage's counters is appended to ``etl_run_log``.
+one cleaning plan upserted into its table (:mod:`chequer.operators.stage`); its
+rejected rows go to a quarantine table, and one audit row with the stage's
+counters is appended to ``etl_run_log``. Dimension members get an id that they
+keep in every later load.
 
 Modes: ``all`` loads everything; ``season`` loads one season; ``update`` loads
 the current season's rounds that have no results yet, or the whole current
@@ -15,41 +16,23 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
-from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chequer.operators import facts as fb
 from chequer.operators.quality import missing_rounds
-from chequer.operators.upsert import add_new_members, table_exists, update_column, upsert
-from chequer.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from chequer.operators.stage import AUDIT_SCHEMA, load_fact, races_without_results, run_stage
+from chequer.operators.upsert import store_members
+from chequer.operators.versions import read_table, replace_partitions, table_exists
+from chequer.plans.warehouse import MEMBER_IDS, WAREHOUSE_TABLES, Warehouse, count_pit_stops
 from chequer.session import scratch_path
 from chequer.sources.landed import LandedTables
 
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("pipeline", T.StringType()),
-    T.StructField("scope", T.StringType()), T.StructField("started_at", T.TimestampType()),
-    T.StructField("finished_at", T.TimestampType()), T.StructField("status", T.StringType()),
-    *[T.StructField(c, T.LongType()) for c in (
-        "records_extracted", "records_transformed", "records_loaded", "duplicates_removed",
-        "missing_values_fixed", "invalid_values_fixed", "errors")],
-    T.StructField("message", T.StringType()),
-])
-MESSAGE_LIMIT = 2000
 STAGES = ("reference", "results", "qualifying", "pit_stops", "laps", "standings")
 
 
-def append_audit(spark: SparkSession, warehouse_dir: str, row: dict) -> None:
-    full = {f.name: row.get(f.name) for f in AUDIT_SCHEMA.fields}
-    if full["message"]:
-        full["message"] = str(full["message"])[:MESSAGE_LIMIT]
-    spark.createDataFrame([full], AUDIT_SCHEMA).write.mode("append").parquet(
-        f"{warehouse_dir}/etl_run_log")
-
-
 def _scoped(landed: LandedTables, seasons: list[int] | None,
             rounds: DataFrame | None) -> LandedTables:
     """Landed tables restricted to the load scope (filters reach the parquet scans)."""
@@ -87,7 +70,7 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
             target = current.dim_race.agg(F.max("season")).first()[0] or dt.date.today().year
         if table_exists(spark, f"{root}/fact_race_result"):
             loaded = Warehouse(spark, landed=landed, tables={
-                "fact_race_result": spark.read.parquet(f"{root}/fact_race_result"),
+                "fact_race_result": read_table(spark, f"{root}/fact_race_result"),
                 "dim_race": current.dim_race})
             todo = missing_rounds(loaded, target).select("season", "round")
         else:
@@ -104,71 +87,48 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
     w = Warehouse(spark, landed=_scoped(landed, seasons, rounds))
     full = Warehouse.from_landed(spark, landed_dir)
 
-    def stage(name: str, body: Callable[[], dict]) -> None:
-        started = dt.datetime.now()
-        row = {"run_id": run_id, "pipeline": name, "scope": scope, "started_at": started}
-        try:
-            counters = body() or {}
-            row.update(counters)
-            row.update(status="SUCCESS", finished_at=dt.datetime.now())
-        except Exception as exc:
-            row.update(status="FAILED", finished_at=dt.datetime.now(), message=str(exc))
-            append_audit(spark, root, row)
-            raise
-        append_audit(spark, root, row)
-
-    def write_fact(build: fb.FactBuild, keep: tuple[str, ...] = ()) -> dict:
-        upsert(spark, f"{root}/{build.name}", build.rows, build.key, keep_existing=keep)
-        build.rejects.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
-            f"{root}/quarantine/{build.name}")
-        out = build.counters()
-        if build.notes is not None:
-            n = build.notes.count()
-            if n:
-                out["message"] = f"note: {n} races have no results; their laps were skipped"
-        return out
-
     def reference() -> dict:
         # Dimensions come from every landed page (late members may sit in any season).
-        add_new_members(spark, f"{root}/dim_race", full.dim_race, ["season", "round"])
-        add_new_members(spark, f"{root}/dim_circuit", full.dim_circuit, ["circuit_ref"])
-        add_new_members(spark, f"{root}/dim_constructor", full.dim_constructor,
-                        ["constructor_ref"])
-        drivers = full.dim_driver.withColumn("driver_id", F.xxhash64("driver_ref"))
-        staging = scratch_path(spark, "dim-driver-staging")
-        drivers.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(f"{root}/dim_driver")
-        full.dim_date.write.mode("overwrite").parquet(f"{root}/dim_date")
-        return {"records_loaded": spark.read.parquet(f"{root}/dim_driver").count()}
+        new = [store_members(spark, f"{root}/{name}", full.table(name), key, id_column, refresh=name == "dim_driver")
+               for name, (key, id_column) in MEMBER_IDS.items()]
+        replace_partitions(spark, f"{root}/dim_date", full.dim_date, None)
+        return {"records_loaded": sum(new)}
+
+    changed = {}
+
+    def fact(build: fb.FactBuild, **filled_later: int) -> dict:
+        counters, changed[build.name] = load_fact(spark, root, build, run_id, filled_later)
+        return counters
 
     def results() -> dict:
-        b = w.results_build
-        rows = b.rows.withColumn("pit_stop_count", F.lit(0))
-        return write_fact(replace(b, rows=rows), keep=("pit_stop_count",))
+        counters = fact(w.results_build, pit_stop_count=0)
+        # Laps and pit stops find their constructors among all stored results.
+        w.results_base = read_table(spark, f"{root}/fact_race_result").select(*fb.RESULT_COLUMNS)
+        return counters
 
     def pit_stops() -> dict:
-        build = w.pit_stops_build
-        out = write_fact(build)
-        # A table without stops so far has no file to tell its columns.
-        stops = (spark.read.schema(build.rows.schema).parquet(f"{root}/fact_pit_stop")
-                 .groupBy(*fb.RESULT_KEY).agg(F.count(F.lit(1)).cast("int").alias(
-                     "pit_stop_count")))
-        update_column(spark, f"{root}/fact_race_result", stops, fb.RESULT_KEY,
-                      "pit_stop_count", 0)
-        return out
+        counters = fact(w.pit_stops_build)
+        touched = changed["fact_pit_stop"] | changed["fact_race_result"]
+        if touched:
+            count_pit_stops(spark, root, read_table(spark, f"{root}/fact_pit_stop"), touched)
+        return counters
+
+    def laps() -> dict:
+        counters = fact(w.laps_build)
+        if counters["errors"]:
+            rejects = spark.read.parquet(f"{root}/quarantine/fact_lap").filter(F.col("run_id") == run_id)
+            if n := races_without_results(rejects, w.results_base):
+                counters["message"] = f"note: {n} races have no results; their laps were skipped"
+        return counters
 
     def standings() -> dict:
-        a = write_fact(w.driver_standings_build)
-        b = write_fact(w.constructor_standings_build)
-        return {k: a.get(k, 0) + b.get(k, 0) for k in a if k != "message"}
+        a, b = fact(w.driver_standings_build), fact(w.constructor_standings_build)
+        return {k: a[k] + b[k] for k in a}
 
-    stage("reference", reference)
-    stage("results", results)
-    stage("qualifying", lambda: write_fact(w.qualifying_build))
-    stage("pit_stops", pit_stops)
-    stage("laps", lambda: write_fact(w.laps_build))
-    stage("standings", standings)
-    return spark.read.parquet(f"{root}/etl_run_log").filter(F.col("run_id") == run_id)
+    bodies = (reference, results, lambda: fact(w.qualifying_build), pit_stops, laps, standings)
+    for name, body in zip(STAGES, bodies):
+        run_stage(spark, root, run_id, name, scope, body)
+    return audit_log(spark, root).filter(F.col("run_id") == run_id)
 
 
 def audit_log(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -197,6 +157,17 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("stage", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False
+
+
+# The results' pit-stop count belongs to the loaded warehouse, not to the results table itself.
+SNAPSHOT_COLUMNS = {"fact_race_result": fb.RESULT_COLUMNS}
+
+
 def warehouse_snapshot(w: Warehouse, target_dir: str) -> DataFrame:
     """Write every warehouse table to its own folder; never overwrite a snapshot."""
     spark = w.spark
@@ -204,9 +175,10 @@ def warehouse_snapshot(w: Warehouse, target_dir: str) -> DataFrame:
     rows = []
     for name in WAREHOUSE_TABLES:
         path = f"{root}/{name}"
-        if table_exists(spark, path):
+        if _holds_parquet(spark, path):
             raise FileExistsError(f"snapshot of {name} already exists at {path}")
-        w.table(name).write.mode("errorifexists").parquet(path)
+        table = w.table(name)
+        table.select(*SNAPSHOT_COLUMNS.get(name, table.columns)).write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

@@ -10,15 +10,16 @@ until an analytic asks for rows; each property builds its plan once per object.
 ``star`` is the results cube: results (with pit-stop counts) joined to the race,
 driver, constructor and circuit dimensions.
 
-With ``keep_dir`` set, every cleaned table is written once to that folder (on a
-cluster: under the shared ``spark.checkpoint.dir``) the first time it is asked
-for and read back from there afterwards: later analytics in the session scan
-small parquet tables instead of re-cleaning the landed pages, and the lineage
-of long plans is cut.
+With ``keep_dir`` set, every table is loaded into that folder (on a cluster: under
+the shared ``spark.checkpoint.dir``) the first time it is asked for, as by one stage
+of the warehouse load, with its quarantine and audit row: later analytics in the
+session scan tables partitioned by season instead of re-cleaning the landed pages.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,24 @@ from pyspark.sql import functions as F
 
 from chequer.operators import dimensions as dims
 from chequer.operators import facts
+from chequer.operators.stage import load_fact, run_stage
+from chequer.operators.upsert import store_members, update_column
+from chequer.operators.versions import read_table, replace_partitions, table_exists
 from chequer.sources.landed import LandedTables
 
-# Kept tables written by this process (keep folders are unique per session and source).
-_WRITTEN: set[str] = set()
-
 WAREHOUSE_TABLES = ("dim_date", "dim_driver", "dim_constructor", "dim_circuit", "dim_race",
                     "fact_race_result", "fact_qualifying", "fact_lap", "fact_pit_stop",
                     "fact_driver_standing", "fact_constructor_standing")
+# Key and id column of each dimension whose members keep their id.
+MEMBER_IDS = {"dim_race": (("season", "round"), "race_id"), "dim_circuit": (("circuit_ref",), "circuit_id"),
+              "dim_constructor": (("constructor_ref",), "constructor_id"), "dim_driver": (("driver_ref",), "driver_id")}
+
+
+def count_pit_stops(spark: SparkSession, warehouse_dir: str, pit_stops: DataFrame,
+                    seasons: Collection[str | None] | None = None) -> None:
+    """Bring the stored results' pit-stop counts up to date in ``seasons``, the only ones that can have changed."""
+    counts = pit_stops.groupBy(*facts.RESULT_KEY).agg(F.count(F.lit(1)).cast("int").alias("pit_stop_count"))
+    update_column(spark, f"{warehouse_dir}/fact_race_result", counts, facts.RESULT_KEY, "pit_stop_count", 0, seasons)
 
 
 class Warehouse:
@@ -61,15 +72,16 @@ class Warehouse:
     @classmethod
     def from_tables(cls, spark: SparkSession, warehouse_dir: str) -> "Warehouse":
         root = warehouse_dir.rstrip("/")
-        return cls(spark, tables={t: spark.read.parquet(f"{root}/{t}") for t in WAREHOUSE_TABLES})
+        return cls(spark, tables={t: read_table(spark, f"{root}/{t}") for t in WAREHOUSE_TABLES})
 
     def with_floors(self, **floors) -> "Warehouse":
-        """Same sources, other season floors for the detail facts."""
+        """Same sources, other season floors for the detail facts, which are then not kept."""
         args = {"laps_min_season": self.laps_min_season,
                 "pit_stops_min_season": self.pit_stops_min_season,
                 "standings_min_season": self.standings_min_season}
-        args.update(floors)
-        return Warehouse(self.spark, self.landed, self._tables, keep_dir=self.keep_dir, **args)
+        other = Warehouse(self.spark, self.landed, self._tables, **(args | floors))
+        other.results_base = self.results_base
+        return other
 
     def of_race(self, race: tuple[int, int], **floors) -> "Warehouse":
         """The facts of one race: only its landed rows are read and cleaned."""
@@ -80,15 +92,28 @@ class Warehouse:
                 for t in ("race_results", "qualifying_rows", "pit_rows", "lap_timings")}
         return Warehouse(self.spark, self.landed.with_frames(**rows), **floors)
 
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` written once under ``keep_dir`` and read back, or ``df`` itself."""
+    def _fact(self, build: facts.FactBuild, **filled_later: int) -> DataFrame:
+        """The fact of ``build``, loaded once into ``keep_dir`` if there is one."""
         if self.keep_dir is None:
-            return df
+            return build.rows
+        path = f"{self.keep_dir}/{build.name}"
+        if not table_exists(self.spark, path):
+            run_id = int(time.time() * 1000)
+            run_stage(self.spark, self.keep_dir, run_id, build.name, "all",
+                      lambda: load_fact(self.spark, self.keep_dir, build, run_id, filled_later)[0])
+        return read_table(self.spark, path)
+
+    def _dimension(self, name: str, members: DataFrame) -> DataFrame:
+        """The dimension's members, stored once in ``keep_dir`` if there is one."""
+        if self.keep_dir is None:
+            return members
         path = f"{self.keep_dir}/{name}"
-        if path not in _WRITTEN:
-            df.write.mode("overwrite").parquet(path)
-            _WRITTEN.add(path)
-        return self.spark.read.parquet(path)
+        if not table_exists(self.spark, path):
+            if name in MEMBER_IDS:
+                store_members(self.spark, path, members, *MEMBER_IDS[name])
+            else:
+                replace_partitions(self.spark, path, members, None)
+        return read_table(self.spark, path).select(*members.columns)
 
     def _given(self, name: str) -> DataFrame | None:
         return self._tables.get(name)
@@ -128,7 +153,7 @@ class Warehouse:
         given = self._given("fact_race_result")
         if given is not None:
             return given.select(*facts.RESULT_COLUMNS)
-        return self._keep("fact_race_result_base", self.results_build.rows)
+        return self._fact(self.results_build, pit_stop_count=0).select(*facts.RESULT_COLUMNS)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -136,45 +161,45 @@ class Warehouse:
         given = self._given("fact_race_result")
         if given is not None:
             return given
-        return self._keep(f"fact_race_result_{self.pit_stops_min_season}",
-                          facts.with_pit_stop_count(self.results_base, self.pit_stops))
+        if self.keep_dir is None:
+            return facts.with_pit_stop_count(self.results_base, self.pit_stops)
+        count_pit_stops(self.spark, self.keep_dir, self.pit_stops)
+        return read_table(self.spark, f"{self.keep_dir}/fact_race_result").select(*facts.RESULT_COLUMNS, "pit_stop_count")
 
     @cached_property
     def qualifying(self) -> DataFrame:
         given = self._given("fact_qualifying")
         if given is not None:
             return given
-        return self._keep("fact_qualifying", self.qualifying_build.rows)
+        return self._fact(self.qualifying_build).select(*self.qualifying_build.columns)
 
     @cached_property
     def pit_stops(self) -> DataFrame:
         given = self._given("fact_pit_stop")
         if given is not None:
             return given.filter(F.col("season") >= self.pit_stops_min_season)
-        return self._keep(f"fact_pit_stop_{self.pit_stops_min_season}", self.pit_stops_build.rows)
+        return self._fact(self.pit_stops_build).select(*self.pit_stops_build.columns)
 
     @cached_property
     def laps(self) -> DataFrame:
         given = self._given("fact_lap")
         if given is not None:
             return given.filter(F.col("season") >= self.laps_min_season)
-        return self._keep(f"fact_lap_{self.laps_min_season}", self.laps_build.rows)
+        return self._fact(self.laps_build).select(*self.laps_build.columns)
 
     @cached_property
     def driver_standings(self) -> DataFrame:
         given = self._given("fact_driver_standing")
         if given is not None:
             return given.filter(F.col("season") >= self.standings_min_season)
-        return self._keep(f"fact_driver_standing_{self.standings_min_season}",
-                          self.driver_standings_build.rows)
+        return self._fact(self.driver_standings_build).select(*self.driver_standings_build.columns)
 
     @cached_property
     def constructor_standings(self) -> DataFrame:
         given = self._given("fact_constructor_standing")
         if given is not None:
             return given.filter(F.col("season") >= self.standings_min_season)
-        return self._keep(f"fact_constructor_standing_{self.standings_min_season}",
-                          self.constructor_standings_build.rows)
+        return self._fact(self.constructor_standings_build).select(*self.constructor_standings_build.columns)
 
     # ---- dimensions ----------------------------------------------------------------
     @cached_property
@@ -183,7 +208,7 @@ class Warehouse:
         if given is not None:
             return given
         lt = self.landed
-        return self._keep("dim_driver", dims.build_dim_driver(
+        return self._dimension("dim_driver", dims.build_dim_driver(
             lt.driver_records, lt.race_results, lt.qualifying_rows, lt.driver_standings_rows))
 
     @cached_property
@@ -192,7 +217,7 @@ class Warehouse:
         if given is not None:
             return given
         lt = self.landed
-        return self._keep("dim_constructor", dims.build_dim_constructor(
+        return self._dimension("dim_constructor", dims.build_dim_constructor(
             lt.team_records, lt.race_results, lt.qualifying_rows, lt.team_standings_rows,
             lt.driver_standings_rows))
 
@@ -201,21 +226,21 @@ class Warehouse:
         given = self._given("dim_circuit")
         if given is not None:
             return given
-        return self._keep("dim_circuit", dims.build_dim_circuit(self.landed.race_calendar))
+        return self._dimension("dim_circuit", dims.build_dim_circuit(self.landed.race_calendar))
 
     @cached_property
     def dim_race(self) -> DataFrame:
         given = self._given("dim_race")
         if given is not None:
             return given
-        return self._keep("dim_race", dims.build_dim_race(self.landed.race_calendar))
+        return self._dimension("dim_race", dims.build_dim_race(self.landed.race_calendar))
 
     @cached_property
     def dim_date(self) -> DataFrame:
         given = self._given("dim_date")
         if given is not None:
             return given
-        return self._keep("dim_date", dims.build_dim_date(self.dim_race))
+        return self._dimension("dim_date", dims.build_dim_date(self.dim_race))
 
     def table(self, name: str) -> DataFrame:
         """A star table by its warehouse name."""

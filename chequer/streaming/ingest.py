@@ -2,25 +2,34 @@
 
 The file source tracks which landed files were taken in its checkpoint, so a
 restarted query never takes a file twice. Each micro-batch is cleaned with the
-same plan as the batch load and merged into a state table that keeps the
-recency columns and the landed values beside the fact columns: the
-merge keeps, per natural key, the newest row over stored and incoming rows, so
-a page fetched earlier but landing later never replaces a newer row, and a
-replayed batch changes nothing. Rejected rows go to a quarantine folder per
-batch id (overwritten on replay, so never doubled).
+same plan as the batch load and appended to a table of its rows so far; no stored
+row is read or rewritten for it. The table remembers the last batch of each
+stream, so a batch that is repeated after a stop changes nothing.
+
+Reading picks the newest row per natural key, so a page fetched earlier but
+landing later never replaces a newer row. Laps are tied to the results fact on
+reading, too: those that land before their race's results wait in the table and
+appear once the results do. :func:`compact` puts the pieces of a season together,
+without outdated rows; the streams do so after every few batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chequer.operators import facts as fb
-from chequer.operators.dedupe import LANDED_ROW, RECENCY
-from chequer.operators.upsert import upsert
+from chequer.operators.dedupe import latest_per_key
+from chequer.operators.upsert import PARTITION_COLUMN, in_partitions
+from chequer.operators.versions import append_rows, current_version, read_table, read_version, replace_partitions
 from chequer.sources.landed import SCHEMAS
 
+MOST_PIECES = 12  # writes that may hold one season's rows before they are put together
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str,
                   files_per_trigger: int | None = None) -> DataFrame:
@@ -32,41 +41,39 @@ def landed_stream(spark: SparkSession, landing_dir: str, table: str,
     return reader.parquet(landing_dir)
 
 
-def _latest_rows(build: fb.FactBuild, columns: tuple[str, ...]) -> DataFrame:
-    """Newest accepted row per key of one batch, with what later copies are compared with."""
-    return build.newest.select(*RECENCY, LANDED_ROW, *columns)
-
-
-def _merge(spark: SparkSession, state_dir: str, rows: DataFrame, key) -> None:
-    upsert(spark, state_dir, rows, key, recency=RECENCY)
+def compact(spark: SparkSession, path: str, key: Sequence[str], accepted: Column, most_pieces: int = 1) -> int:
+    """Rewrite the seasons held in over ``most_pieces`` writes; return their number.
 
-
-def _quarantine(build_rejects: DataFrame, target: str, batch_id: int) -> None:
-    (build_rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .parquet(f"{target}/quarantine/batch_id={batch_id}"))
-
-
-def results_batch_writer(target: str):
-    """foreachBatch function merging a batch of landed results into the state table."""
+    Of the ``accepted`` rows the newest per key stays, of others all.
+    """
+    version = current_version(spark, path)
+    pieces = Counter(season for season, _ in version.parts) if version else {}
+    crowded = {season for season, n in pieces.items() if n > most_pieces}
+    if crowded:
+        rows = in_partitions(read_version(spark, path, version), PARTITION_COLUMN, crowded)
+        usable = F.coalesce(accepted, F.lit(False))
+        newest = latest_per_key(rows.filter(usable), key)
+        replace_partitions(spark, path, newest.unionByName(rows.filter(~usable)).select(*rows.columns), PARTITION_COLUMN, crowded)
+    return len(crowded)
+
+
+def batch_writer(path: str, clean: Callable[[DataFrame], DataFrame], key: Sequence[str], accepted: Column) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that appends each cleaned batch to the table at ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        build = fb.clean_race_results(batch)
-        _merge(spark, f"{target}/state", _latest_rows(build, fb.RESULT_COLUMNS), build.key)
-        _quarantine(build.rejects, target, batch_id)
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"  # kept over restarts
+        if append_rows(spark, path, clean(batch), PARTITION_COLUMN, mark=(stream, batch_id)):
+            compact(spark, path, key, accepted, MOST_PIECES)
     return write
 
 
-def laps_batch_writer(target: str, results: DataFrame):
-    """foreachBatch function merging a batch of landed lap timings into the state table.
+def results_batch_writer(target: str) -> Callable[[DataFrame, int], None]:
+    return batch_writer(f"{target}/rows", lambda batch: fb.clean_race_results(batch).judged, fb.RESULT_KEY, F.col("reason").isNull())
 
-    ``results`` is the results fact that gives each lap its constructor.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        build = fb.clean_laps(batch, results)
-        _merge(spark, f"{target}/state", _latest_rows(build, fb.LAP_COLUMNS), build.key)
-        _quarantine(build.rejects, target, batch_id)
-    return write
+
+def laps_batch_writer(target: str, min_season: int = fb.LAPS_MIN_SEASON) -> Callable[[DataFrame, int], None]:
+    return batch_writer(f"{target}/rows", lambda batch: fb.lap_values(batch, min_season), fb.LAP_KEY,
+                        F.col("driver_ref").isNotNull() & (F.col("lap") >= 1))
 
 
 def start_ingest(stream: DataFrame, writer, checkpoint_dir: str,
@@ -76,26 +83,27 @@ def start_ingest(stream: DataFrame, writer, checkpoint_dir: str,
     return q.start()
 
 
-def read_fact(spark: SparkSession, target: str, columns: tuple[str, ...]) -> DataFrame:
-    """The fact as published from the state table (recency columns dropped)."""
-    return spark.read.parquet(f"{target}/state").select(*columns)
+def streamed_results(spark: SparkSession, target: str) -> fb.FactBuild:
+    """The results fact and its quarantine, of all batches so far."""
+    return fb.FactBuild("fact_race_result", fb.RESULT_KEY, fb.RESULT_COLUMNS, read_table(spark, f"{target}/rows"))
+
+
+def streamed_laps(spark: SparkSession, target: str, results: DataFrame) -> fb.FactBuild:
+    """The lap fact of all batches so far, as far as ``results`` holds the drivers; other laps wait in its quarantine."""
+    return fb.judge_laps(read_table(spark, f"{target}/rows"), results)
 
 
 def ingest_results(spark: SparkSession, landing_dir: str, target: str,
                    files_per_trigger: int | None = None) -> DataFrame:
     """Run the results stream until the landed files are taken; return the fact."""
     stream = landed_stream(spark, landing_dir, "race_results", files_per_trigger)
-    start_ingest(stream, results_batch_writer(target), f"{target}/_checkpoint") \
-        .awaitTermination()
-    return spark.read.parquet(f"{target}/state").select(*fb.RESULT_COLUMNS)
+    start_ingest(stream, results_batch_writer(target), f"{target}/_checkpoint").awaitTermination()
+    return streamed_results(spark, target).rows
 
 
 def ingest_laps(spark: SparkSession, landing_dir: str, target: str, results: DataFrame,
-                files_per_trigger: int | None = None,
-                min_season: int = fb.LAPS_MIN_SEASON) -> DataFrame:
-    """Run the lap stream until the landed files are taken; return the fact."""
+                files_per_trigger: int | None = None, min_season: int = fb.LAPS_MIN_SEASON) -> DataFrame:
+    """Run the lap stream until the landed files are taken; return the laps of drivers in ``results``."""
     stream = landed_stream(spark, landing_dir, "lap_timings", files_per_trigger)
-    scoped = stream.filter(F.col("season") >= min_season)
-    start_ingest(scoped, laps_batch_writer(target, results), f"{target}/_checkpoint") \
-        .awaitTermination()
-    return spark.read.parquet(f"{target}/state").select(*fb.LAP_COLUMNS)
+    start_ingest(stream, laps_batch_writer(target, min_season), f"{target}/_checkpoint").awaitTermination()
+    return streamed_laps(spark, target, results).rows

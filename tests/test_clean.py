@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chequer.functions import clean as C
 from chequer.operators import facts
+from chequer.session import scratch_path
 from chequer.sources.landed import SCHEMAS
 
 
@@ -101,8 +102,9 @@ def test_results_rules(spark):
     assert (r2["grid"], r2["position"], r2["points"], r2["laps"], r2["status"]) == (
         0, None, 0.0, 0, "Unknown")
     assert len(got) == 3
-    c = b.counters()
-    assert c["errors"] == 1 and c["duplicates_removed"] == 1
+    once, counters = b.judged_once(scratch_path(spark, "judged"))
+    assert counters["errors"] == once.rejects.count() == 1
+    assert counters["records_transformed"] - once.rows.count() == 1
 
 
 def test_qualifying_lap_pit_rules(spark):
@@ -130,14 +132,14 @@ def test_qualifying_lap_pit_rules(spark):
     lr = laps.rows.collect()
     assert [(r["lap"], r["lap_milliseconds"], r["constructor_ref"]) for r in lr] == [
         (5, 85500, "merc")]
-    c = laps.counters()
-    assert c["errors"] == 2 and c["duplicates_removed"] == 1
+    once, counters = laps.judged_once(scratch_path(spark, "judged"))
+    assert counters["errors"] == 2 and counters["records_transformed"] - once.rows.count() == 1
     pits = facts.clean_pit_stops(_landed(spark, "pit_rows", [
         dict(fetch_id=1, fetched_at=T0, season=2024, round=1, driver_ref="ham", stop="1",
              lap="20", duration=""),
     ]), results)
     p = pits.rows.collect()
-    assert len(p) == 1 and p[0]["duration"] is None and pits.counters()["missing_values_fixed"] == 1
+    assert len(p) == 1 and p[0]["duration"] is None and pits.judged_once(scratch_path(spark, "judged"))[1]["missing_values_fixed"] == 1
 
 
 def test_standings_round_and_team(spark):

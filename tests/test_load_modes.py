@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chequer.functions.clean import duration_seconds
+from chequer.operators.versions import read_table
 from chequer.plans.load import run_warehouse_load
 from chequer.plans.measures import pearson
 
@@ -23,7 +24,7 @@ def test_update_load_fills_a_missing_round(spark, data_dir):
             df = df.where(~((F.col("season") == season) & (F.col("round") == gone)))
         df.write.parquet(f"{landed}/{name}.parquet")
     run_warehouse_load(spark, landed, target, mode="season", season=season)
-    there = lambda: spark.read.parquet(f"{target}/fact_race_result").where((F.col("season") == season) & (F.col("round") == gone)).count()
+    there = lambda: read_table(spark, f"{target}/fact_race_result").where((F.col("season") == season) & (F.col("round") == gone)).count()
     assert there() == 0
     audit = run_warehouse_load(spark, source, target, mode="update", season=season)
     assert there() > 0
