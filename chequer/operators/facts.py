@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chequer.functions.clean import (
@@ -96,15 +96,16 @@ class FactBuild:
             F.to_json(LANDED_ROW, {"ignoreNullFields": "false"}).alias("landed"))
 
     def judged_once(self, path: str) -> tuple[FactBuild, dict[str, int]]:
-        """The same build over judged rows written to ``path``, and the audit counters taken as they were written."""
-        seen = Observation()
+        """The same build over judged rows written to ``path``, and the audit counters of its flags."""
+        self.judged.write.parquet(path)
+        judged = self.judged.sparkSession.read.schema(self.judged.schema).parquet(path)
         accepted = F.col("reason").isNull()
         total = lambda flags: F.coalesce(F.sum(F.when(accepted, F.col(flags))), F.lit(0))
-        self.judged.observe(
-            seen, F.count(F.lit(1)).alias("records_extracted"), F.count_if(accepted).alias("records_transformed"),
+        counters = judged.agg(
+            F.count(F.lit(1)).alias("records_extracted"), F.count_if(accepted).alias("records_transformed"),
             total("_missing").alias("missing_values_fixed"), total("_invalid").alias("invalid_values_fixed"),
-            F.count_if(~accepted).alias("errors")).write.parquet(path)
-        return replace(self, judged=self.judged.sparkSession.read.schema(self.judged.schema).parquet(path)), dict(seen.get)
+            F.count_if(~accepted).alias("errors")).first()
+        return replace(self, judged=judged), counters.asDict()
 
 
 def _flag(cond: Column) -> Column:
@@ -212,9 +213,8 @@ def lap_values(landed: DataFrame, min_season: int = LAPS_MIN_SEASON) -> DataFram
         _landed_row(landed),
     ).select("fetch_id", "fetched_at", "season", "round", "driver_ref",
              to_int("_lap_text").alias("lap"), to_int("_position_text").alias("_position"),
-             "_lap_time", LANDED_ROW)
-    pos = clamp_position(F.col("_position"))
-    ms = lap_time_ms(F.col("_lap_time"))
+             "_lap_time", lap_time_ms("_lap_time").alias("_ms"), LANDED_ROW)
+    pos, ms = clamp_position(F.col("_position")), F.col("_ms")
     return c.select(
         "fetch_id", "fetched_at", "season", "round", "driver_ref", "lap",
         pos.alias("position"),

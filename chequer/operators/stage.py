@@ -26,11 +26,10 @@ MESSAGE_LIMIT = 2000
 
 
 def append_audit(spark: SparkSession, warehouse_dir: str, row: dict) -> None:
-    full = {f.name: row.get(f.name) for f in AUDIT_SCHEMA.fields}
-    if full["message"]:
-        full["message"] = str(full["message"])[:MESSAGE_LIMIT]
-    spark.createDataFrame([full], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{warehouse_dir}/etl_run_log")
+    text = str(row["message"])[:MESSAGE_LIMIT] if row.get("message") else None
+    values = row | {"message": text}
+    (spark.range(1).coalesce(1).select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMA.fields])
+     .write.mode("append").parquet(f"{warehouse_dir}/etl_run_log"))
 
 
 def run_stage(spark: SparkSession, warehouse_dir: str, run_id: int, name: str, scope: str,

@@ -48,7 +48,7 @@ def upsert(spark: SparkSession, target: str, rows: DataFrame, key: Sequence[str]
     """
     version = current_version(spark, target)
     if version is None:
-        counts = replace_partitions(spark, target, rows, partition)
+        counts = replace_partitions(spark, target, rows, partition, None)
         return sum(counts.values()), set(counts)
     fresh = written(spark, rows, "upsert")
     counts = {r[0]: r[1] for r in fresh.groupBy(F.col(partition).cast("string")).count().collect()}
@@ -62,7 +62,7 @@ def upsert(spark: SparkSession, target: str, rows: DataFrame, key: Sequence[str]
         incoming = in_partitions(matched, partition, changed).select(
             *[F.when(F.col("_old").isNotNull(), F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) if c in keep_existing else c for c in columns])
         others = in_partitions(stored, partition, changed).join(fresh, _same_key(stored, fresh, key), "left_anti")
-        replace_partitions(spark, target, others.select(*columns).unionByName(incoming), partition, changed)
+        replace_partitions(spark, target, others.select(*columns).unionByName(incoming), partition, version, changed)
     return sum(counts.values()), changed
 
 
@@ -83,7 +83,7 @@ def update_column(spark: SparkSession, target: str, values: DataFrame, key: Sequ
     changed = _partitions(joined.filter(~F.col("_new").eqNullSafe(F.col(column))), partition)
     if changed:
         updated = in_partitions(joined, partition, changed).withColumn(column, F.col("_new"))
-        replace_partitions(spark, target, updated.select(*version.columns.names), partition, changed)
+        replace_partitions(spark, target, updated.select(*version.columns.names), partition, version, changed)
     return changed
 
 
@@ -105,7 +105,7 @@ def store_members(spark: SparkSession, target: str, members: DataFrame, key: Seq
     """
     version = current_version(spark, target)
     if version is None:
-        counts = replace_partitions(spark, target, numbered(spark, members, key, id_column, 1), None)
+        counts = replace_partitions(spark, target, numbered(spark, members, key, id_column, 1), None, None)
         return sum(counts.values())
     stored = read_version(spark, target, version)
     fresh = members.join(stored, _same_key(members, stored, key), "left_anti")
@@ -117,7 +117,7 @@ def store_members(spark: SparkSession, target: str, members: DataFrame, key: Seq
         same = members.join(listed.select(*key, id_column), list(key)).select(*version.columns.names)
         if added or same.exceptAll(stored).limit(1).count():
             gone = stored.join(members, _same_key(stored, members, key), "left_anti")
-            replace_partitions(spark, target, same.unionByName(gone).unionByName(new), None)
+            replace_partitions(spark, target, same.unionByName(gone).unionByName(new), None, version)
     elif added:
         append_rows(spark, target, new, None)
     return added

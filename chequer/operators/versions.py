@@ -72,10 +72,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return read_version(spark, path, version)
 
 
-def write_rows(spark: SparkSession, path: str, rows: DataFrame, partition: str | None) -> tuple[int, dict[str | None, int]]:
-    """Write rows that no version holds yet; return the write's number and the rows per partition value."""
-    version = current_version(spark, path)
-    write = max(int(time.time() * 1000), version.number + 1 if version else 0)
+def write_rows(spark: SparkSession, path: str, rows: DataFrame, partition: str | None, after: int) -> tuple[int, dict[str | None, int]]:
+    """Write rows that no version holds yet; return the write's number, above ``after``, and the rows per partition value."""
+    write = max(int(time.time() * 1000), after + 1)
     target = f"{path}/data/write={write}"
     if partition:  # files of a good size, also where one partition holds most of the rows
         rows.hint("rebalance", partition).write.partitionBy(partition).parquet(target)
@@ -89,16 +88,18 @@ def write_rows(spark: SparkSession, path: str, rows: DataFrame, partition: str |
 def commit(spark: SparkSession, path: str, write: int, columns: T.StructType, partition: str | None,
            parts: Iterable[tuple[str | None, int]], marks: Mapping[str, int] | None = None) -> None:
     """Make ``parts`` the table's newest version."""
-    row = ([{"value": v, "write": w} for v, w in parts], partition, columns.json(), dict(marks or {}))
-    (spark.createDataFrame([row], VERSION_SCHEMA.rsplit(",", 1)[0]).coalesce(1)
-     .write.parquet(f"{path}/versions/version={write}"))
+    row = {"parts": [{"value": v, "write": w} for v, w in parts], "partition": partition, "columns": columns.json(), "marks": dict(marks or {})}
+    version = F.from_json(F.lit(json.dumps(row)), VERSION_SCHEMA.rsplit(",", 1)[0])
+    spark.range(1).coalesce(1).select(version.alias("v")).select("v.*").write.parquet(f"{path}/versions/version={write}")
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition: str | None,
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition: str | None, old: Version | None,
                        replaced: Iterable[str | None] | None = None, marks: Mapping[str, int] | None = None) -> dict[str | None, int]:
-    """Make ``rows`` the whole content of the partitions ``replaced`` (all if None); return the rows of each."""
-    old = current_version(spark, path)
-    write, counts = write_rows(spark, path, rows, partition)
+    """Make ``rows`` the whole content of the partitions ``replaced`` (all if None); return the rows of each.
+
+    ``old`` is the version that is changed, None for a new table.
+    """
+    write, counts = write_rows(spark, path, rows, partition, old.number if old else 0)
     gone = None if replaced is None else set(replaced)
     kept = [p for p in (old.parts if old else ()) if gone is not None and p[0] not in gone]
     commit(spark, path, write, old.columns if old and kept else rows.schema, partition, [*kept, *((v, write) for v in counts)],
@@ -112,5 +113,5 @@ def append_rows(spark: SparkSession, path: str, rows: DataFrame, partition: str
     old = current_version(spark, path)
     if old and mark and old.marks.get(mark[0], mark[1] - 1) >= mark[1]:
         return False
-    replace_partitions(spark, path, rows if old is None else rows.select(*old.columns.names), partition, (), dict([mark] if mark else []))
+    replace_partitions(spark, path, rows if old is None else rows.select(*old.columns.names), partition, old, (), dict([mark] if mark else []))
     return True

@@ -25,7 +25,7 @@ from chequer.operators import facts as fb
 from chequer.operators.quality import missing_rounds
 from chequer.operators.stage import AUDIT_SCHEMA, load_fact, races_without_results, run_stage
 from chequer.operators.upsert import store_members
-from chequer.operators.versions import read_table, replace_partitions, table_exists
+from chequer.operators.versions import current_version, read_table, replace_partitions, table_exists
 from chequer.plans.warehouse import MEMBER_IDS, WAREHOUSE_TABLES, Warehouse, count_pit_stops
 from chequer.session import scratch_path
 from chequer.sources.landed import LandedTables
@@ -91,7 +91,8 @@ def run_warehouse_load(spark: SparkSession, landed_dir: str, warehouse_dir: str,
         # Dimensions come from every landed page (late members may sit in any season).
         new = [store_members(spark, f"{root}/{name}", full.table(name), key, id_column, refresh=name == "dim_driver")
                for name, (key, id_column) in MEMBER_IDS.items()]
-        replace_partitions(spark, f"{root}/dim_date", full.dim_date, None)
+        dates = f"{root}/dim_date"
+        replace_partitions(spark, dates, full.dim_date, None, current_version(spark, dates))
         return {"records_loaded": sum(new)}
 
     changed = {}

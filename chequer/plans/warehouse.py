@@ -112,7 +112,7 @@ class Warehouse:
             if name in MEMBER_IDS:
                 store_members(self.spark, path, members, *MEMBER_IDS[name])
             else:
-                replace_partitions(self.spark, path, members, None)
+                replace_partitions(self.spark, path, members, None, None)
         return read_table(self.spark, path).select(*members.columns)
 
     def _given(self, name: str) -> DataFrame | None:

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles longer methods, such as one that cleans all columns of a page at once.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",  # tables have one folder per season
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

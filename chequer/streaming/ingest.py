@@ -53,7 +53,7 @@ def compact(spark: SparkSession, path: str, key: Sequence[str], accepted: Column
         rows = in_partitions(read_version(spark, path, version), PARTITION_COLUMN, crowded)
         usable = F.coalesce(accepted, F.lit(False))
         newest = latest_per_key(rows.filter(usable), key)
-        replace_partitions(spark, path, newest.unionByName(rows.filter(~usable)).select(*rows.columns), PARTITION_COLUMN, crowded)
+        replace_partitions(spark, path, newest.unionByName(rows.filter(~usable)).select(*rows.columns), PARTITION_COLUMN, version, crowded)
     return len(crowded)
 
 
