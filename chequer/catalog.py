@@ -22,7 +22,7 @@ from chequer.mining import basket, cluster, predict, score
 from chequer.operators import quality
 from chequer.operators.facts import LAP_COLUMNS, RESULT_COLUMNS
 from chequer.plans import analytics as an
-from chequer.plans import careers, olap, racecraft
+from chequer.plans import careers, olap, racecraft, records
 from chequer.plans import insights as ins
 from chequer.plans import load as ld
 from chequer.plans.warehouse import Warehouse
@@ -142,7 +142,7 @@ def refresh_pit_stop_count(spark, landed_dir):
 
 # ---- landed pages and quality ------------------------------------------------------------
 def latest_pages(spark, landed_dir):
-    return pages.latest_pages(LandedTables(spark, landed_dir).fetch_log)
+    return pages.latest_pages(LandedTables(spark, landed_dir).fetch_log, quarantine_dir=scratch_path(spark, "page-quarantine"))
 
 
 def page_gaps(spark, landed_dir):
@@ -564,6 +564,11 @@ def winner_prediction_importances(spark, landed_dir):
     return _prediction(spark, landed_dir).importances
 
 
+def winner_prediction_hit_rate(spark, landed_dir):
+    """How often the forest's pick won, per test season and overall, beside picking the smallest grid."""
+    return predict.hit_rates(_prediction(spark, landed_dir))
+
+
 def winner_prediction_recent_picks(spark, landed_dir):
     """The last 25 picks of the forest, oldest first."""
     return predict.last_picks(_prediction(spark, landed_dir))
@@ -600,3 +605,28 @@ def race_stints(spark, landed_dir):
 
 def teammate_comparison(spark, landed_dir):
     return racecraft.teammate_comparison(_w(spark, landed_dir))
+
+
+def race_gaps(spark, landed_dir):
+    return racecraft.race_gaps(_w(spark, landed_dir))
+
+
+def undercuts(spark, landed_dir):
+    return racecraft.undercuts(_w(spark, landed_dir))
+
+
+# ---- records and reconciliation ---------------------------------------------------------
+def driver_kpis(spark, landed_dir):
+    return records.driver_kpis(_w(spark, landed_dir))
+
+
+def driver_streaks(spark, landed_dir):
+    return records.driver_streaks(_w(spark, landed_dir))
+
+
+def result_corrections(spark, landed_dir):
+    return records.result_corrections(_w(spark, landed_dir).results_build)
+
+
+def standings_check(spark, landed_dir):
+    return records.standings_check(_w(spark, landed_dir))

@@ -186,8 +186,3 @@ def position_gain(grid, position) -> Column:
 def race_ref(season, rnd) -> Column:
     """'2024-05': season, dash, round zero-padded to at least two digits."""
     return F.format_string("%d-%02d", _col(season), _col(rnd))
-
-
-def safe_rate(part, whole, digits: int = 4) -> Column:
-    """part / whole rounded; NULL when whole is 0 or NULL."""
-    return F.round(F.try_divide(F.coalesce(_col(part), F.lit(0)), _col(whole)), digits)

@@ -29,8 +29,13 @@ def quarantined_pages(fetch_log: DataFrame) -> DataFrame:
 
 
 def latest_pages(fetch_log: DataFrame, max_age_seconds: int | None = None,
-                 now=None) -> DataFrame:
-    """Newest usable page per (path, page_offset), optionally no older than max_age."""
+                 now=None, quarantine_dir: str | None = None) -> DataFrame:
+    """Newest usable page per (path, page_offset), optionally no older than max_age.
+
+    With ``quarantine_dir``, attempts that gave no usable page are written there with the reason.
+    """
+    if quarantine_dir:
+        quarantined_pages(fetch_log).write.mode("append").parquet(quarantine_dir)
     pages = _usable(fetch_log)
     if max_age_seconds is not None:
         ref = F.lit(now) if now is not None else F.current_timestamp()

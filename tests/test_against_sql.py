@@ -6,7 +6,7 @@ import pytest
 
 from chequer import catalog
 from chequer.operators import dimensions_sql, facts_sql
-from chequer.plans import analytics_sql
+from chequer.plans import analytics_sql, records_sql
 
 LANDED = ("fetch_log", "race_results", "qualifying_rows", "pit_rows", "lap_timings",
           "race_calendar",
@@ -144,6 +144,11 @@ CASES = {
                        ["driver_ref", "lap"]),
     "refresh_pit_stop_count": (analytics_sql.REFRESH_PIT_STOP_COUNT_SQL,
                                ["season", "round", "driver_ref"]),
+    "driver_kpis": (records_sql.DRIVER_KPIS_SQL, ["driver_ref"]),
+    "driver_streaks": (records_sql.DRIVER_STREAKS_SQL, ["driver_ref", "streak"]),
+    "standings_check": (records_sql.STANDINGS_CHECK_SQL, ["kind", "season", "round", "ref"]),
+    "race_gaps": (records_sql.RACE_GAPS_SQL, ["season", "round", "driver_ref", "lap"]),
+    "undercuts": (records_sql.UNDERCUTS_SQL, ["season", "round", "driver_ref", "stop_lap", "rival_ref"]),
 }
 
 # Rounded means can differ in the last digit where the exact mean ends in 5: Spark
