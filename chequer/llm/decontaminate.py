@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chequer.llm.text import whole_row
+
 # Anything but ASCII letters and digits and non-ASCII characters divides words.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -100,16 +102,22 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", size: int = 13, one_in: int = 20,
                         spans: bool = False) -> DataFrame:
-    """Documents without those that are contaminated; or, with ``spans``, all documents without their hit words."""
+    """Documents without those that are contaminated; or, with ``spans``, all documents without their hit words.
+
+    All columns stay, whatever their names.
+    """
     judged = contamination(docs, items, key, text, size, one_in)
     judged = judged.where(F.size("hit_words") > 0 if spans else "contaminated").select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash"), "hit_words").dropDuplicates(["_key", "_hash"])
     same = [docs[key].eqNullSafe(judged["_key"]), F.xxhash64(docs[text]) == judged["_hash"]]
     if not spans:
         return docs.join(judged, same, "left_anti")
-    pieces = F.regexp_extract_all(text, F.lit(f"(?:{BETWEEN})?[^{BETWEEN[1:-2]}]+"), F.lit(0))  # a word with what stands before it
+    pieces = F.regexp_extract_all("text", F.lit(f"(?:{BETWEEN})?[^{BETWEEN[1:-2]}]+"), F.lit(0))  # a word with what stands before it
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), "hit_words"), lambda i: F.get("_pieces", i))
-    out = docs.join(judged, same, "left").withColumn("_pieces", F.when(F.col("hit_words").isNotNull(), pieces))
-    return out.withColumn(text, F.when(F.col("hit_words").isNotNull(), F.array_join(kept, "")).otherwise(F.col(text))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(whole_row(docs).alias("doc"), F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("key"))
+    same = [rows["key"].eqNullSafe(judged["_key"]), F.xxhash64(rows["text"]) == judged["_hash"]]
+    out = rows.join(judged, same, "left").withColumn("_pieces", F.when(F.col("hit_words").isNotNull(), pieces))
+    left = F.when(F.col("hit_words").isNotNull(), F.array_join(kept, "")).otherwise(F.col("text"))
+    return out.select(*[left.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def contamination_digests(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chequer.llm.components import connected_components
-from chequer.llm.text import MULTIPLIER, Slice, mix, over_slices, slices, windows, words
+from chequer.llm.text import MULTIPLIER, Slice, mix, over_slices, slices, whole_row, windows, words
 from chequer.session import scratch_path
 
 BUCKET_BITS, FILTER_BITS = 20, 1 << 22
@@ -222,9 +222,10 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     Rows are told apart by a number written with them, so of rows with equal or null ids one stays too.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "numbered-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(whole_row(docs).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
-    linked = linked_documents(rows, "_row", text, size, percent)
-    order = F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))
-    first = rows.select(key, "_row").join(linked.select(F.col("id").alias("_row"), "component"), "_row").groupBy("component").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    linked = linked_documents(rows.select("row", F.col(f"doc.`{text}`").alias("text")), "row", "text", size, percent)
+    ids = rows.select(F.col(f"doc.`{key}`").alias("id"), "row")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = ids.join(linked.select(F.col("id").alias("row"), "component"), "row").groupBy("component").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -22,6 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chequer.llm.text import whole_row
 from chequer.session import scratch_path
 
 
@@ -63,6 +64,8 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
         keys: Sequence[str] = ("doc_id",), max_epochs: float = 4, seed: int = 0) -> DataFrame:
     """Return the chosen documents with their columns and ``epoch`` (from 0), once for each epoch that takes them.
 
+    A column named epoch is replaced; all others stay, whatever their names.
+
     ``levels`` names the tree's levels from the top, ``weights`` maps paths such as ``("web",)`` or
     ``("web", "en")`` to weights. A ``budget`` of at most 1 is a share of all tokens there are.
     The number of leaves is bounded by the sources that a mixture names; their totals meet on the driver.
@@ -94,10 +97,10 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     ends = _join(_join(leaves, cuts, names, "left"), last, names, "left").select(
         *names, "_full", F.coalesce("_last", before_range - 1).alias("_last"), (F.col("_rest") > 0).alias("_partial"))
 
-    ready = _join(docs.withColumns(leaf | {"_place": place}), ends, names)
+    ready = _join(docs.select(whole_row(docs).alias("_doc"), *[c.alias(n) for n, c in leaf.items()], place.alias("_place")), ends, names)
     reached = F.col("_partial") & (at <= F.col("_last"))
     epochs = F.filter(F.sequence(F.lit(0), F.col("_full")), lambda e: (e < F.col("_full")) | reached)
-    return ready.select(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch"], F.explode(epochs).alias("epoch"))
+    return ready.select("_doc", F.explode(epochs).alias("epoch")).select(*[F.col(f"_doc.`{c}`") for c in docs.columns if c != "epoch"], "epoch")
 
 
 def _join(rows: DataFrame, by_leaf: DataFrame, names: Sequence[str], how: str = "inner") -> DataFrame:

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chequer.llm.text import whole_row
+
 # Suffixes of two labels under which names are registered, as in name.co.uk.
 TWO_LABEL_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
                       "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "gov.uk", "net.au", "org.au", "org.uk"]
@@ -100,13 +102,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url: str
 
     An explicit rule decides first. Without one, a host is blocked if the lower bound
     ``mean - z * sd`` of its poor share exceeds ``limit``. Columns of the input named
-    host, path, rule or verdict are replaced.
+    host, path, rule or verdict are replaced; all others stay, whatever their names.
     """
-    pages = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    bad = host_reputation(pages, "host", poor).where(F.col("mean") - z * F.col("sd") > limit).select("host", F.lit("block").alias("_reputed"))
+    own = [F.col(f"page.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    pages = pages.select(whole_row(pages).alias("page"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), F.col(f"`{poor}`").alias("poor"))
+    bad = host_reputation(pages).where(F.col("mean") - z * F.col("sd") > limit).select("host", F.lit("block").alias("_reputed"))
     rule, said = matching_rule(F.col("host"), F.col("path"), rules)
-    return (pages.join(bad, "host", "left").withColumns({"rule": rule, "verdict": F.coalesce(said, "_reputed", F.lit("allow"))})
-            .drop("_reputed"))
+    return pages.join(bad, "host", "left").select(*own, "host", "path", rule.alias("rule"), F.coalesce(said, "_reputed", F.lit("allow")).alias("verdict"))
 
 
 def decorated_pages(pages: DataFrame, html: str = "html", marks: int = 10) -> Column:

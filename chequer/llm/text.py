@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -126,6 +128,11 @@ def over_slices(work: Callable[[Slice], list], names: list[str]) -> Callable[[It
     return run
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct, so that an operator's own columns never meet them."""
+    return F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+
+
 def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of ``values[first[i]:first[i + 1]]`` for each i, as 64-bit integers or floats."""
     total = np.concatenate(([0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)))
