@@ -40,7 +40,7 @@ from chequer.session import scratch_path
 
 PIECE, CHUNK_BYTES = 160, 1 << 21
 MOST_PIECES, BLOCK = 1000, 16
-WORD_BYTES = 8  # of a word's code
+WORD_BYTES = 6  # of a word's code, 6 bits each
 RUN = ["id", "text_hash", "at", "n", "anchor", "g", "code", "times"]
 
 
@@ -204,7 +204,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
 def word_codes(part: Slice) -> list[pa.Array]:
     """Each text as ASCII characters, ``WORD_BYTES`` for each word."""
     found = words(part, fold_case=False)
-    codes = found.code & np.uint64(0x3F3F3F3F3F3F3F3F) | np.uint64(0x4040404040404040)
+    codes = np.ascontiguousarray(found.code.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]) & 0x3F | 0x40
     return [pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(found.first.astype(np.int64) * WORD_BYTES), pa.py_buffer(codes)).cast(pa.string())]
 
 
