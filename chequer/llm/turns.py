@@ -24,8 +24,7 @@ so a turn with a null text is blank. A null conversation id is an id like others
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -37,6 +36,7 @@ RENAME, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 WHITE_SPACE = " \t\n\x0b\f\r"
 NEVER = 1 << 40
 BATCH_CHARS, BATCH_ROWS = 1 << 21, 10_000
+MOST_REMEMBERED = 1 << 14
 START, SYSTEM, USER, ASSISTANT = range(4)
 SPEAKERS = {USER: "user", ASSISTANT: "assistant"}
 # Who may speak next in each state besides a system turn at the start.
@@ -47,6 +47,21 @@ END = (0, NEVER, NEVER, 0)
 Costs = tuple[int, ...]
 
 
+def remembered(work: Callable) -> Callable:
+    """Keep the results of ``work`` by its arguments. Unlike functools' caches, this goes to executors by value."""
+    known: dict[tuple, object] = {}
+
+    def call(*args):
+        if args not in known:
+            result = work(*args)
+            if len(known) >= MOST_REMEMBERED:
+                known.clear()
+            known[args] = result
+        return known[args]
+
+    return call
+
+
 def after_keeping(state: int, initial: str) -> int | None:
     """The state after a kept turn, None where it may not stand."""
     if initial == "s":
@@ -75,7 +90,7 @@ def edits(symbol: str, state: int) -> Iterator[tuple[str, int, int]]:
     yield "R", stays + RENAME, NEXT[state]
 
 
-@cache
+@remembered
 def power(symbol: str, k: int) -> tuple[Costs, ...]:
     """Cheapest edits of 2**k such turns, from each state to each state."""
     if k == 0:
@@ -94,7 +109,7 @@ def before(symbol: str, k: int, costs: Costs) -> Costs:
     return tuple(min(row[t] + costs[t] for t in range(4)) for row in power(symbol, k))
 
 
-@lru_cache(maxsize=1 << 14)
+@remembered
 def unroll(symbol: str, k: int, state: int, costs: Costs) -> tuple[str, int]:
     """Initials of the first of the cheapest edits of 2**k turns, and the state after them."""
     if k:

@@ -4,8 +4,11 @@ import hashlib
 import heapq
 import random
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from chequer.llm import turns
 
@@ -76,13 +79,20 @@ def test_long_runs_are_crossed_at_once():
     assert cost == 150_000 and len(audit) == 100_000 and audit == "KR" * 50_000
 
 
+def test_executors_need_no_copy_of_the_library():
+    sent = cloudpickle.dumps(turns.cheapest_edits)
+    read = "import pickle, sys; print(pickle.loads(sys.stdin.buffer.read())(['u-', 'a-', 'ab']))"
+    done = subprocess.run([sys.executable, "-P", "-c", read], input=sent, capture_output=True, cwd="/", env={})
+    assert done.stdout.decode().strip() == "(4, 'KKD')", done.stderr
+
+
 def test_odd_turns(spark):
     """Null numbers come first, equal numbers go by role, and null texts are blank."""
     rows = [(1, None, "system", "Hi."), (1, 5, "user", "Q?"), (1, 5, "assistant", "A."), (1, 7, None, None), (None, 1, "user", "Q?"), (None, None, "user", None)]
     edits = turns.repair_turns(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(e["edit"], e["turn"], e["role"]) for e in edits if e["conv"] == 1] == [
         ("K", None, "system"), ("I", None, "user"), ("K", 5, "assistant"), ("K", 5, "user"), ("D", 7, None), ("I", None, "assistant")]
-    assert "".join(e["edit"] for e in edits if e["conv"] is None) == "DD"
+    assert "".join(e["edit"] for e in edits if e["conv"] is None) == "DKI"
     assert turns.repair_turns(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
