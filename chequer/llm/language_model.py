@@ -1,8 +1,9 @@
 """Probability of texts under a small language model trained on the corpus itself.
 
 A causal self-attention model reads subword ids and predicts the class of the next one from
-a window of those before it. From there, a word's probability is found in two ways, which
-are combined:
+a window of those before it: first the group of classes, then the class in that group, so that a
+place costs two short rows of scores instead of one for all classes. From there, a word's
+probability is found in two ways, which are combined:
 
 * by counts: the class of its first subword, times the word's share of all words that begin
   with that class, from how often each word occurs in the training texts;
@@ -17,10 +18,10 @@ up to a constant. Words are lower-cased (A-Z) and divided by ASCII white space;
 text is a token of its own. Null and empty texts consist of the end alone.
 
 Counts of words and subwords cover every training text. The ``MOST_SENT`` most frequent words go
-to all tasks, all others are joined. The attention model starts from a fit to ``first_texts`` texts.
-Then all partitions train it on one in ``ONE_IN`` of their windows, so their number grows with the
-corpus: in each of ``TURNS`` turns every task goes on from the same weights, and Spark sums what they
-arrive at, weighted by their windows.
+to all tasks, all others are joined. The attention model starts from a fit to about ``FIRST``
+stretches of text. Then every window of the training texts trains it, where it is: in each of
+``TURNS`` turns all tasks go on from the same weights, and Spark sums what they arrive at, weighted by
+their windows.
 """
 
 from __future__ import annotations
@@ -40,10 +41,12 @@ from chequer.session import scratch_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 HALF, WIDTH, CLASSES, BATCH = 16, 16, 192, 192  # a batch of windows fits a processor's cache
+SIDE = 16  # classes of a group
 END_WORD = 0x5EED  # stands for the end of a text among word codes
 WEIGHTS = [0.5, 0.9, 0.97, 0.995]  # of word counts against the attention model
 MOST_SENT = 500_000
-ONE_IN, TURNS = 8, 4
+STRETCH, FIRST, TURNS = 32 * HALF, 2500, 4  # subwords of a stretch
+LEARNT = "subword boolean, code long, times long, stretch array<int>, lead int, draw double"
 
 
 class Subwords:
@@ -81,45 +84,54 @@ class Subwords:
         return np.append(code, np.uint64(END_WORD)).view(np.int64), which, text, ids[flat], start
 
 
-def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For texts at ``first[i]:first[i + 1]``: each window's first scored place, and its text's start."""
-    n = -(-np.diff(first) // HALF)
+def windows_of(first: np.ndarray, lead: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """For texts at ``first[i]:first[i + 1]``: each window's first scored place, and its text.
+
+    The first ``lead`` places of a text are only read.
+    """
+    n = -(-(np.diff(first) - lead) // HALF)
     text = np.repeat(np.arange(len(n)), n)
-    return first[text] + HALF * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)), first[text]
+    return (first[:-1] + lead)[text] + HALF * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)), text
 
 
-def exponentials(x: np.ndarray, seen: np.ndarray | None = None, bound: float = np.inf) -> np.ndarray:
+def exponentials(x: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """Exponentials in place, up to a factor for each row, which is 1 unless a value could leave the range of
-    32-bit floats. Places where ``seen`` is 0 become 0. No value is further from 0 than ``bound``."""
-    if x.size and bound > 60 and max(x.max(), -x.min()) > 60:
-        x -= (x if seen is None else np.where(seen > 0, x, -np.inf)).max(-1, keepdims=True)
+    32-bit floats. Places where ``seen`` is 0 become 0."""
+    if x.size and max(x.max(), -x.min()) > 60:
+        x -= np.where(seen > 0, x, -np.inf).max(-1, keepdims=True)
         np.minimum(x, 0, out=x)
     np.exp(x, out=x)
-    if seen is not None:
-        x *= seen
+    x *= seen
     return x
 
 
+def shares(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from scores, in place; each column adds up to 1."""
+    scores -= scores.max(0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(0)
+    return scores
+
+
 class AttentionModel:
-    """One layer of causal self-attention over subword classes."""
+    """One layer of causal self-attention over subword classes, from how often each subword id occurs and which begin words."""
 
-    def __init__(self, classes: np.ndarray, share: np.ndarray, opening: np.ndarray, seed: int = 0):
-        self.classes, self.share = classes, share  # of each subword id: its class, log of its share of the class
-        self.opening = opening.astype(np.float32)  # of each class: 1 if its subwords begin words
+    def __init__(self, times: np.ndarray, opens: np.ndarray, seed: int = 0):
+        self.classes, self.share, self.opening = subword_classes(times, opens)
         rng = np.random.default_rng(seed)
-        n = int(classes.max()) + 1
-        shapes = {"e": (n + 1, WIDTH), "p": (2 * HALF, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "u": (WIDTH, n), "b": (n,)}
+        n = len(self.opening)
+        shapes = {"e": (n * SIDE + 1, WIDTH), "p": (2 * HALF, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "u": (n, WIDTH), "m": (n, SIDE, WIDTH)}
         self.w = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()}
+        # Constant parts of the scores of groups and of their classes. An unused class has no chance and gets no gradient.
+        often = np.bincount(self.classes, times + 0.05, n * SIDE).reshape(n, SIDE)
+        self.w["b"] = np.log(np.maximum(often.sum(1, keepdims=True), 1e-30)).astype(np.float32)
+        self.w["c"] = np.where(often > 0, np.log(np.maximum(often, 1e-30)) - self.w["b"], -1e4).astype(np.float32)
         self.causal = np.tri(HALF, 2 * HALF, HALF, np.float32)
 
-    def forward(self, classes: np.ndarray, place: np.ndarray, start: np.ndarray, room: np.ndarray | None = None) -> dict[str, np.ndarray]:
-        """Read windows whose second halves start at ``place``. The input at a place is the subword before it.
-
-        ``z`` has the class scores without their constant part ``b``. ``room`` is an array for it, to be used
-        again and again.
-        """
+    def forward(self, classes: np.ndarray, place: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
+        """Read windows whose second halves start at ``place``. The input at a place is the subword before it."""
         w, at = self.w, place[:, None] + np.arange(-HALF, HALF)[None, :]
-        before = np.where(at > start[:, None], classes.take(at - 1, mode="clip"), len(w["b"]))
+        before = np.where(at > start[:, None], classes.take(at - 1, mode="clip"), len(w["e"]) - 1)
         x = w["e"].take(before, axis=0)
         x += w["p"]
         late = x[:, HALF:]
@@ -128,58 +140,77 @@ class AttentionModel:
         seen = self.causal if real.all() else self.causal * real.astype(np.float32)[:, None, :]
         a = exponentials((q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1), seen)
         a *= 1 / (a.reshape(-1, 2 * HALF) @ np.ones(2 * HALF, np.float32)).reshape(*a.shape[:2], 1)
-        h = late + a @ v
-        z = np.matmul(h.reshape(-1, WIDTH), w["u"], out=None if room is None else room[: h.shape[0] * HALF])
-        return {"before": before, "x": x, "late": late, "q": q, "k": k, "v": v, "a": a, "h": h, "z": z}
+        return {"before": before, "x": x, "late": late, "q": q, "k": k, "v": v, "a": a, "h": late + a @ v}
+
+    def predict(self, h: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For columns of ``h``, sorted by the groups asked for: shares of all groups, shares of the classes in the group
+        asked for, and where each group's columns begin."""
+        w, edges = self.w, np.searchsorted(group, np.arange(len(self.opening) + 1))
+        inside = np.empty((SIDE, h.shape[1]), np.float32)
+        for g in np.flatnonzero(np.diff(edges)):
+            some = slice(edges[g], edges[g + 1])
+            inside[:, some] = w["m"][g] @ h[:, some] + w["c"][g][:, None]
+        return shares(w["u"] @ h + w["b"]), shares(inside), edges
 
     def log_probabilities(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural logs for each subword after those before it in its text: of its own probability, of its
         class's, and of the chance that a word begins there."""
-        classes, constant = self.classes[ids], np.exp(self.w["b"])
-        both = np.stack((constant, constant * self.opening), axis=1)
-        room = np.empty((BATCH * HALF, len(self.opening)), np.float32)
-        longest = np.sqrt(np.square(self.w["u"]).sum(0).max())
-        places, starts = windows_of(first)
-        at = places[:, None] + np.arange(HALF)
-        live = at < first[np.searchsorted(first, places, side="right")][:, None] if len(places) else at > 0
-        wanted = classes[np.minimum(at, len(classes) - 1)].ravel()
-        chosen, mass = np.empty(at.size, np.float32), np.empty((at.size, 2), np.float32)
+        classes = self.classes[ids]
+        places, text = windows_of(first)
+        out = np.empty((2, len(ids)), np.float32)
         for i in range(0, len(places), BATCH):
-            f = self.forward(classes, places[i : i + BATCH], starts[i : i + BATCH], room)
-            rows = slice(i * HALF, i * HALF + len(f["z"]))
-            z = exponentials(f["z"], bound=longest * np.sqrt(np.square(f["h"]).sum(-1).max()))
-            chosen[rows] = z[np.arange(len(z)), wanted[rows]]
-            np.matmul(z, both, out=mass[rows])
-        # Windows follow each other as their texts do, so their live places are all places in order.
-        live = live.ravel()
-        total, opening = np.log(mass[live] + np.float32(1e-30)).T
-        of_class = np.log(chosen[live] + np.float32(1e-30)) + self.w["b"][classes] - total
-        return np.stack((of_class + self.share[ids], of_class, opening - total))
-
-    def fit(self, ids: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray, rounds: int = 900, batch: int = 96, rate: float = 0.01, seed: int = 0) -> AttentionModel:
-        """Train by Adam on windows in random order, given by their first scored places and where their texts start and end."""
+            some, of = places[i : i + BATCH], text[i : i + BATCH]
+            h = self.forward(classes, some, first[of])["h"].reshape(-1, WIDTH)
+            at = (some[:, None] + np.arange(HALF)).ravel()
+            live = np.flatnonzero(at < np.repeat(first[of + 1], HALF))
+            live = live[np.argsort((classes[at[live]] // SIDE).astype(np.uint8), kind="stable")]
+            at = at[live]
+            group, member = np.divmod(classes[at], SIDE)
+            groups, inside, _ = self.predict(np.ascontiguousarray(h[live].T), group)
+            n = np.arange(len(at))
+            out[0, at], out[1, at] = groups[group, n] * inside[member, n], self.opening @ groups
+        of_class, opening = np.log(out + np.float32(1e-30))
+        return np.stack((of_class + self.share[ids], of_class, opening))
+
+    def fit(self, ids: np.ndarray, first: np.ndarray, lead: np.ndarray | int = 0, rounds: int | None = None, rate: float = 0.01, seed: int = 0) -> AttentionModel:
+        """Train by Adam on the windows of texts at ``first[i]:first[i + 1]`` in random order, on each once or for so many ``rounds``."""
         w, rng, classes = self.w, np.random.default_rng(seed), self.classes[ids]
-        order = np.concatenate([rng.permutation(len(places)) for _ in range(-(-rounds * batch // len(places)))])
+        places, text = windows_of(first, lead)
+        rounds = rounds or -(-len(places) // BATCH)
+        order = np.concatenate([rng.permutation(len(places)) for _ in range(-(-rounds * BATCH // max(len(places), 1)))])
         slow, fast = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+        flat = lambda m: m.reshape(-1, WIDTH)
         for t in range(1, rounds + 1):
-            pick = order[(t - 1) * batch : t * batch]
-            f = self.forward(classes, places[pick], starts[pick])
+            pick = order[(t - 1) * BATCH : t * BATCH]
+            f = self.forward(classes, places[pick], first[text[pick]])
             at = (places[pick][:, None] + np.arange(HALF)).ravel()
-            live = (at < np.repeat(ends[pick], HALF)).astype(np.float32)
-            dz = exponentials(f["z"] + w["b"])
-            dz /= dz.sum(1, keepdims=True)
-            dz[np.arange(len(at)), classes[np.minimum(at, len(classes) - 1)]] -= 1
-            dz *= live[:, None] / max(live.sum(), 1)
-            flat = lambda m: m.reshape(-1, WIDTH)
-            dh = (dz @ w["u"].T).reshape(f["h"].shape)
+            live = np.flatnonzero(at < np.repeat(first[text[pick] + 1], HALF))
+            live = live[np.argsort((classes[at[live]] // SIDE).astype(np.uint8), kind="stable")]
+            group, member = np.divmod(classes[at[live]], SIDE)
+            h = np.ascontiguousarray(flat(f["h"])[live].T)
+            dg, dm, edges = self.predict(h, group)
+            n = np.arange(len(live))
+            dg[group, n] -= 1
+            dm[member, n] -= 1
+            dg /= len(live)
+            dm /= len(live)
+            du, dc, back = np.zeros_like(w["m"]), np.zeros_like(w["c"]), w["u"].T @ dg
+            for g in np.flatnonzero(np.diff(edges)):
+                some = slice(edges[g], edges[g + 1])
+                du[g], dc[g] = dm[:, some] @ h[:, some].T, dm[:, some].sum(1)
+                back[:, some] += w["m"][g].T @ dm[:, some]
+            dh = np.zeros_like(f["h"])
+            flat(dh)[live] = back.T
             da, dv = dh @ f["v"].transpose(0, 2, 1), f["a"].transpose(0, 2, 1) @ dh
-            ds = f["a"] * (da - (da * f["a"]).sum(2, keepdims=True)) / np.float32(WIDTH**0.5)
-            dq, dk = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"]
+            da -= np.einsum("ijk,ijk->ij", da, f["a"])[:, :, None]
+            da *= f["a"]
+            da *= np.float32(WIDTH**-0.5)
+            dq, dk = da @ f["k"], da.transpose(0, 2, 1) @ f["q"]
             dx = dk @ w["k"].T + dv @ w["v"].T
             dx[:, HALF:] += dh + dq @ w["q"].T
-            de = np.zeros_like(w["e"])
-            np.add.at(de, f["before"], dx)
-            gradient = {"e": de, "p": dx.sum(0), "q": flat(f["late"]).T @ flat(dq), "k": flat(f["x"]).T @ flat(dk), "v": flat(f["x"]).T @ flat(dv), "u": flat(f["h"]).T @ dz, "b": dz.sum(0)}
+            de = np.bincount((f["before"][:, :, None] * WIDTH + np.arange(WIDTH)).ravel(), dx.ravel(), w["e"].size).reshape(w["e"].shape)
+            gradient = {"e": de.astype(np.float32), "p": dx.sum(0), "q": flat(f["late"]).T @ flat(dq), "k": flat(f["x"]).T @ flat(dk), "v": flat(f["x"]).T @ flat(dv),
+                        "u": dg @ h.T, "b": dg.sum(1, keepdims=True), "m": du, "c": dc}
             step = rate * min(1, 3 * (1 - t / (rounds + 1)))
             for k, g in gradient.items():
                 slow[k] = 0.9 * slow[k] + 0.1 * g
@@ -189,29 +220,32 @@ class AttentionModel:
 
 
 def subword_classes(times: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From how often each subword id occurs: its class, the log of its share there, and which classes begin words.
+    """From how often each subword id occurs: its class, the log of its share there, and which groups of classes begin words.
 
     Frequent ids have classes of their own; those that begin words and those that go on share the rest by frequency.
+    Class ``i`` is in group ``i // SIDE``; a group's classes all begin words, or none does.
     """
     times = times + 0.05
     order = np.argsort(-times, kind="stable")
-    own, shared = CLASSES * 3 // 4, CLASSES // 8
-    classes = np.zeros(len(opens), np.int32)
-    classes[order[:own]] = np.arange(own)
-    for base, kind in ((own, opens), (own + shared, ~opens)):
-        some = order[own:][kind[order[own:]]]
+    own, shared, at = CLASSES * 3 // 4, CLASSES // 8, 0
+    classes, opening = np.zeros(len(opens), np.int32), []
+    for kind in (opens, ~opens):
+        single, some = (part[kind[part]] for part in (order[:own], order[own:]))
+        classes[single] = at + np.arange(len(single))
         upto = np.cumsum(times[some])
-        classes[some] = base + np.minimum(upto / upto[-1] * shared, shared - 1).astype(np.int32)
-    opening = np.zeros(own + 2 * shared)
-    opening[classes[opens]] = 1
-    return classes, np.log(times / np.bincount(classes, times)[classes]), opening
+        classes[some] = at + len(single) + np.minimum(upto / upto[-1:] * shared, shared - 1).astype(np.int32)
+        groups = -(-(len(single) + shared) // SIDE)
+        opening += [kind is opens] * groups
+        at += groups * SIDE
+    return classes, np.log(times / np.bincount(classes, times)[classes]), np.array(opening, np.float32)
 
 
 def read_training(texts: DataFrame, ranks: str) -> DataFrame:
     """What all texts (column ``text``) give to learn from, in rows of two kinds.
 
     Counts have ``code``, of a word or the end, or a subword id where ``subword`` is true, and ``times``, to be summed.
-    Windows have subword ids in ``window``, the place of the first to be scored in ``lead``, and their ``turn``.
+    Stretches have subword ids in ``stretch``, how many of these stand before the first window to learn from in ``lead``,
+    and a random number, ``draw``. Together their windows are all windows of the texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, rng = Subwords(ranks), np.random.default_rng(0)
@@ -222,26 +256,26 @@ def read_training(texts: DataFrame, ranks: str) -> DataFrame:
             return code, np.bincount(which, np.concatenate([n for _, n in held]), len(code)).astype(np.int64)
 
         def counts(code: np.ndarray, times: np.ndarray, subword: bool) -> pa.RecordBatch:
-            none = [pa.nulls(len(code), t) for t in (pa.list_(pa.int32()), pa.int32(), pa.int32())]
+            none = [pa.nulls(len(code), t) for t in (pa.list_(pa.int32()), pa.int32(), pa.float64())]
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(code), subword)), pa.array(code), pa.array(times), *none], names)
 
-        names = ["subword", "code", "times", "window", "lead", "turn"]
+        names = ["subword", "code", "times", "stretch", "lead", "draw"]
         for batch in batches:
             for part in slices(batch.column(0)):
                 code, which, text, ids, start = subwords.read(part)
                 held.append((code, np.bincount(which, minlength=len(code))))
                 pieces += np.bincount(ids, minlength=len(pieces))
                 first = start[text]
-                places, starts = windows_of(first)
-                some = np.flatnonzero(rng.random(len(places)) < 1 / ONE_IN)
-                places, starts = places[some], starts[some]
+                parts = -(-np.diff(first) // STRETCH)
+                begin = np.repeat(first[:-1], parts)
+                place = begin + STRETCH * (np.arange(len(begin)) - np.repeat(np.cumsum(parts) - parts, parts))
                 # One subword more than a window reads tells that its text began earlier.
-                low = np.maximum(starts, places - HALF - 1)
-                n = np.minimum(places + HALF, first[np.searchsorted(first, places, side="right")]) - low
+                low = np.maximum(begin, place - HALF - 1)
+                n = np.minimum(place + STRETCH, np.repeat(first[1:], parts)) - low
                 at = np.concatenate(([0], np.cumsum(n)))
-                window = pa.ListArray.from_arrays(at.astype(np.int32), ids[np.arange(at[-1]) + np.repeat(low - at[:-1], n)].astype(np.int32))
-                none = [pa.nulls(len(some), t) for t in (pa.bool_(), pa.int64(), pa.int64())]
-                yield pa.RecordBatch.from_arrays([*none, window, pa.array((places - low).astype(np.int32)), pa.array(rng.integers(0, TURNS, len(some)).astype(np.int32))], names)
+                stretch = pa.ListArray.from_arrays(at.astype(np.int32), ids[np.arange(at[-1]) + np.repeat(low - at[:-1], n)].astype(np.int32))
+                none = [pa.nulls(len(n), t) for t in (pa.bool_(), pa.int64(), pa.int64())]
+                yield pa.RecordBatch.from_arrays([*none, stretch, pa.array((place - low).astype(np.int32)), pa.array(rng.random(len(n)))], names)
                 if sum(len(c) for c, _ in held) > 4_000_000:  # pass on what a task can't hold
                     held = [joined()]
                     if len(held[0][0]) > 2_000_000:
@@ -250,11 +284,18 @@ def read_training(texts: DataFrame, ranks: str) -> DataFrame:
             yield counts(*joined(), False)
         yield counts(np.flatnonzero(pieces), pieces[pieces > 0], True)
 
-    return texts.mapInArrow(run, "subword boolean, code long, times long, window array<int>, lead int, turn int")
+    return texts.mapInArrow(run, LEARNT)
 
 
-def train_everywhere(model: AttentionModel, windows: DataFrame) -> AttentionModel:
-    """Go on training with all ``windows``, where they are."""
+def stretches(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """Subword ids, where each stretch starts in them, and its lead."""
+    ids, lead = batch["stretch"], batch["lead"].to_numpy()
+    ids = ids.combine_chunks() if isinstance(ids, pa.ChunkedArray) else ids
+    return ids.flatten().to_numpy(), np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy(), dtype=np.int64))), lead
+
+
+def train_everywhere(model: AttentionModel, learnt: DataFrame) -> AttentionModel:
+    """Go on training with all windows of the stretches, where they are."""
     for turn in range(TURNS):
         rate = 0.004 * (1 - turn / TURNS)
 
@@ -262,15 +303,13 @@ def train_everywhere(model: AttentionModel, windows: DataFrame) -> AttentionMode
             own, n = copy.deepcopy(model), 0
             for batch in batches:
                 if batch.num_rows:
-                    window, lead = batch.column(0), batch.column(1).to_numpy()
-                    starts = np.concatenate(([0], np.cumsum(window.value_lengths().to_numpy())))
-                    own.fit(window.flatten().to_numpy(), starts[:-1] + lead, starts[:-1], starts[1:], rounds=-(-len(lead) // 96), rate=rate, seed=turn)
-                    n += len(lead)
+                    own.fit(*stretches(batch), rate=rate, seed=turn)
+                    n += batch.num_rows
             if n:
                 flat = np.concatenate([v.ravel() for v in own.w.values()]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["place", "value", "n"])
 
-        summed = (windows.where(F.col("turn") == turn).select("window", "lead").mapInArrow(run, "place long, value double, n long")
+        summed = (learnt.where(F.floor(F.col("draw") * TURNS) == turn).select("stretch", "lead").mapInArrow(run, "place long, value double, n long")
                   .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow().sort_by("place"))
         if len(summed):
             flat, at = summed["value"].to_numpy().astype(np.float32), 0
@@ -280,7 +319,19 @@ def train_everywhere(model: AttentionModel, windows: DataFrame) -> AttentionMode
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None, key: str = "doc_id", text: str = "text", first_texts: int = 1500) -> DataFrame:
+def learn_model(learnt: DataFrame, times: np.ndarray, opens: np.ndarray) -> AttentionModel:
+    """A model of all stretches; ``times`` and ``opens`` tell of each subword id how often it occurs and if it begins words."""
+    model, count = AttentionModel(times, opens), learnt.count()
+    if count:
+        # The turns divide the same numbers, so this draws from all of them alike.
+        first = learnt.where(F.col("draw") * TURNS % 1 < FIRST / count).select("stretch", "lead").toArrow()
+        if len(first):
+            model.fit(*stretches(first), rounds=450)
+        train_everywhere(model, learnt)
+    return model
+
+
+def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id``, n_tokens, n_known, train_tokens, and the log10 scores ``base_score`` and ``score``.
 
     ``training`` has the texts to learn from. ``base_score`` adds one to each word's count and uses nothing else.
@@ -289,8 +340,8 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     read_training(training.select(F.col(text).alias("text")), ranks).write.parquet(path := scratch_path(spark, "training"))
-    learnt = spark.read.schema("subword boolean, code long, times long, window array<int>, lead int, turn int").parquet(path)
-    learnt.where("window is null").groupBy("subword", "code").agg(F.sum("times").alias("times")).write.parquet(path := scratch_path(spark, "token-counts"))
+    learnt = spark.read.schema(LEARNT).parquet(path)
+    learnt.where("stretch is null").groupBy("subword", "code").agg(F.sum("times").alias("times")).write.parquet(path := scratch_path(spark, "token-counts"))
     counted = spark.read.parquet(path)
     counts = counted.where("not subword").select("code", "times")
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
@@ -298,20 +349,11 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: str | None = None,
     sent_code, sent_times = sent["code"].to_numpy(), sent["times"].to_numpy()
     least_sent = int(sent_times.min()) if len(sent_times) else 0
 
-    sample = training.select(F.col(text).alias("text"), F.xxhash64(key).alias("order")).orderBy("order").limit(first_texts).select("text").toArrow()
-    subwords = Subwords(ranks)
-    read = [subwords.read(part)[2:] for part in slices(sample["text"].combine_chunks())] if len(sample) else []
-    ids, first = [np.array([subwords.end], np.int32)], [np.array([0, 1])]
-    for starts, found, at in read:
-        ids.append(found)
-        first.append(first[-1][-1] + at[starts][1:])
-    ids, first = np.concatenate(ids), np.concatenate(first)
-    pieces, times = counted.where("subword").toArrow(), np.zeros(len(subwords.opens), np.int64)
+    pieces, subwords = counted.where("subword").toArrow(), Subwords(ranks)
+    times = np.zeros(len(subwords.opens), np.int64)
     times[pieces["code"].to_numpy()] = pieces["times"].to_numpy()
-    places, starts = windows_of(first)
-    model = AttentionModel(*subword_classes(times, subwords.opens)).fit(ids, places, starts, first[np.searchsorted(first, places, side="right")])
-    model = train_everywhere(model, learnt.where("window is not null"))
-    begins = np.bincount(model.classes, times * subwords.opens, len(model.opening)) + 0.5
+    model = learn_model(learnt.where("stretch is not null"), times, subwords.opens)
+    begins = np.bincount(model.classes, times * subwords.opens, len(model.opening) * SIDE) + 0.5
     begins = begins / begins.sum()  # how often a word begins with each class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,14 +24,34 @@ def test_all_texts_train_the_model(make_docs, tmp_path):
     assert times.sum() == sum(len(t) - t.count(" ") + 1 for t in texts)
     assert read.where("not subword").agg(F.sum("times")).first()[0] == 241 * len(texts)
 
-    windows = read.where("window is not null")
-    assert 0.1 < windows.count() / (len(texts) * 91) < 0.15
-    model = language_model.AttentionModel(*language_model.subword_classes(times, subwords.opens))
-    ids = np.array([tokens.index(b" w"), *b"xyzwx", tokens.index(b" z"), *b"wwxyz", subwords.end])
-    score = lambda: model.log_probabilities(ids, np.array([0, len(ids)]))[0].mean()
-    before = score()
-    language_model.train_everywhere(model, windows)
-    assert score() > before + 0.5
+    stretched = read.where("stretch is not null")
+    learnt = stretched.agg(F.sum(F.size("stretch") - F.col("lead"))).first()[0]
+    assert learnt == times.sum()  # every subword is learnt from once
+    model = language_model.learn_model(stretched, times, subwords.opens)
+    letters = rng.choices(b"wxyz", k=1440)
+    ids = np.array([tokens.index(b" %c" % c) if i % 6 == 0 else c for i, c in enumerate(letters)] + [subwords.end])
+    # Words have six letters, each one of four: no model can expect better than log(1/4) a letter, -1.386.
+    assert model.log_probabilities(ids, np.array([0, len(ids)]))[0].mean() > -1.42
 
-    scored = language_model.score_texts(make_docs([texts[0], None]), docs, str(ranks), first_texts=50).collect()
+    scored = language_model.score_texts(make_docs([texts[0], None]), docs, str(ranks)).collect()
     assert {r["id"]: (r["n_tokens"], r["n_known"]) for r in scored} == {0: (241, 241), 1: (1, 1)} and all(r["score"] < 0 for r in scored)
+
+
+def test_chances_add_up_and_gradients_lower_the_loss():
+    rng = np.random.default_rng(2)
+    opens = np.arange(400) % 3 == 0
+    times = rng.integers(0, 1000, 400)
+    model = language_model.AttentionModel(times, opens)
+    context = rng.integers(0, 400, 40)
+    # All subwords that can follow one context, each at the end of its own text.
+    texts = np.concatenate([np.append(context, i) for i in range(400)])
+    own, of_class, opening = model.log_probabilities(texts, np.arange(401) * 41)[:, 40::41]
+    assert abs(np.exp(own).sum() - 1) < 1e-4 and (own <= of_class + 1e-6).all()
+    assert np.allclose(np.exp(opening), np.exp(own[opens]).sum(), atol=1e-4)
+
+    ids = np.tile(rng.integers(0, 400, 25), 200)
+    first = np.array([0, 3, 3, 2500, 5000])
+    score = lambda: model.log_probabilities(ids, first)[0].mean()
+    before = score()
+    model.fit(ids, first, rounds=300)
+    assert score() > before + 3
