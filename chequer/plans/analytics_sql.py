@@ -1060,3 +1060,56 @@ FROM one LEFT JOIN dim_driver d USING (driver_ref)
 LEFT JOIN dim_constructor c USING (constructor_ref)
 ORDER BY one.driver_ref, one.lap LIMIT 2000
 """
+
+# Winners at the circuit with most result rows.
+CIRCUIT_WINNERS_SQL = f"""
+WITH {STAR_CTE}
+SELECT f.season, f."round", f.driver_ref, d.full_name AS driver, c.name AS constructor
+FROM R f JOIN dim_race dr USING (season, "round")
+LEFT JOIN dim_driver d ON d.driver_ref = f.driver_ref
+LEFT JOIN dim_constructor c ON c.constructor_ref = f.constructor_ref
+WHERE f.position = 1 AND dr.circuit_ref = {_BUSIEST_CIRCUIT}
+"""
+
+# Qualifying positions of every grid, race by race.
+QUALI_BY_ROUND_SQL = f"""
+WITH {STAR_CTE}
+SELECT Q.season, Q."round", dr.name AS race_name, Q.driver_ref, d.full_name AS driver, Q.position
+FROM Q LEFT JOIN dim_race dr ON dr.season = Q.season AND dr."round" = Q."round"
+LEFT JOIN dim_driver d ON d.driver_ref = Q.driver_ref
+"""
+
+
+def _not_in_race(landed: str) -> str:
+    return (f"NOT EXISTS (SELECT 1 FROM results_fact r WHERE r.season = {landed}.season "
+            f"AND r.\"round\" = {landed}.\"round\" AND r.driver_ref = {_t(f'{landed}.driver_ref')})")
+
+
+_BAD_POSITION = f"coalesce({_int('position')} NOT BETWEEN 0 AND 60, true)"
+
+# Landed rows that a full load rejects, by stage and first reason that holds.
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {RESULTS_FACT_CTE},
+judged AS (
+  SELECT 'results' AS stage, CASE WHEN {_t('driver_ref')} IS NULL THEN 'missing driver'
+         WHEN {_t('constructor_ref')} IS NULL THEN 'missing constructor' END AS reason
+  FROM race_results
+  UNION ALL
+  SELECT 'qualifying', CASE WHEN {_t('driver_ref')} IS NULL THEN 'missing driver'
+         WHEN {_BAD_POSITION} THEN 'invalid position' END
+  FROM qualifying_rows
+  UNION ALL
+  SELECT 'pitstops', CASE WHEN {_not_in_race('pit_rows')} THEN 'unknown driver'
+         WHEN {_int('stop')} IS NULL OR {_int('lap')} IS NULL THEN 'invalid stop or lap' END
+  FROM pit_rows WHERE season >= 2011
+  UNION ALL
+  SELECT 'laps', CASE WHEN {_not_in_race('lap_timings')} THEN 'unknown driver'
+         WHEN coalesce({_int('lap_number')} < 1, true) THEN 'invalid lap' END
+  FROM lap_timings WHERE season >= 2015
+  UNION ALL
+  SELECT 'standings', CASE WHEN {_BAD_POSITION} THEN 'invalid position' END
+  FROM (SELECT season, position FROM driver_standings_rows
+        UNION ALL SELECT season, position FROM team_standings_rows) WHERE season >= 1980
+)
+SELECT stage, reason, count(*) AS "rows" FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+"""

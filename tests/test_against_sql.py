@@ -144,6 +144,9 @@ CASES = {
                        ["driver_ref", "lap"]),
     "refresh_pit_stop_count": (analytics_sql.REFRESH_PIT_STOP_COUNT_SQL,
                                ["season", "round", "driver_ref"]),
+    "circuit_winners": (analytics_sql.CIRCUIT_WINNERS_SQL, ["season", "round", "driver_ref"]),
+    "quali_by_round": (analytics_sql.QUALI_BY_ROUND_SQL, ["season", "round", "driver_ref"]),
+    "quarantine_summary": (analytics_sql.QUARANTINE_SUMMARY_SQL, ["stage", "reason"]),
     "driver_kpis": (records_sql.DRIVER_KPIS_SQL, ["driver_ref"]),
     "driver_streaks": (records_sql.DRIVER_STREAKS_SQL, ["driver_ref", "streak"]),
     "standings_check": (records_sql.STANDINGS_CHECK_SQL, ["kind", "season", "round", "ref"]),
@@ -193,3 +196,14 @@ def test_job_matches_sql(spark, data_dir, sample, job):
         tol = MEAN_TOLERANCE if c.startswith("avg_") else 1e-6
         same = same | (both_num & ((na.astype(float) - nb.astype(float)).abs() <= tol))
         assert same.all(), f"{job}.{c}:\n{m.loc[~same, key + [f'{c}_e', f'{c}_g']].head()}"
+
+
+def test_wide_pivot_has_the_cells_of_the_long_one(spark, data_dir):
+    landed = f"{data_dir}/odd"
+    con = duckdb.connect()
+    for t in LANDED:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{landed}/{t}.parquet'")
+    cells = con.execute(analytics_sql.OLAP_PIVOT_SQL).fetchall()
+    wide = catalog.olap_pivot_wide(spark, landed)
+    shown = {(r["row_ref"], c): r[c] for r in wide.collect() for c in wide.columns[2:]}
+    assert shown == {(row, col): pytest.approx(value) for row, _, col, _, value in cells}
