@@ -95,6 +95,7 @@ cleaned AS (
          {_t('race_time')} AS rt,
          {_int('fastest_lap.rank')} AS fastest_lap_rank,
          {_t('fastest_lap.time')} AS flt,
+         {_num('fastest_lap.avg_speed')} AS fl_speed,
          {RESULT_ORDER} AS landed_order
   FROM race_results
 ),

@@ -1113,3 +1113,18 @@ judged AS (
 )
 SELECT stage, reason, count(*) AS "rows" FROM judged WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+# Each driver's best lap of every race, quickest first within the race.
+RACE_FASTEST_LAPS_SQL = f"""
+WITH {STAR_CTE}
+SELECT f.season, f."round", f.driver_ref, d.full_name AS driver, d.code, c.name AS constructor, f.fastest_lap_rank,
+       CASE WHEN starts_with(n.flt, '{{') THEN
+         {_t("json_extract_string(CASE WHEN starts_with(n.flt, '{') THEN n.flt END, '$.time')")}
+         ELSE n.flt END AS fastest_lap_time,
+       f.fastest_lap_seconds, nullif(round(n.fl_speed, 3), 0) AS fastest_lap_speed,
+       CAST(row_number() OVER (PARTITION BY f.season, f."round" ORDER BY f.fastest_lap_seconds, f.driver_ref) AS INTEGER) AS sort_order
+FROM results_fact f JOIN newest n ON n.season = f.season AND n."round" = f."round" AND n.driver_ref = f.driver_ref
+LEFT JOIN dim_driver d ON d.driver_ref = f.driver_ref
+LEFT JOIN dim_constructor c ON c.constructor_ref = f.constructor_ref
+WHERE f.fastest_lap_seconds IS NOT NULL
+"""

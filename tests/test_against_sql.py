@@ -146,6 +146,7 @@ CASES = {
                                ["season", "round", "driver_ref"]),
     "circuit_winners": (analytics_sql.CIRCUIT_WINNERS_SQL, ["season", "round", "driver_ref"]),
     "quali_by_round": (analytics_sql.QUALI_BY_ROUND_SQL, ["season", "round", "driver_ref"]),
+    "race_fastest_laps": (analytics_sql.RACE_FASTEST_LAPS_SQL, ["season", "round", "driver_ref"]),
     "quarantine_summary": (analytics_sql.QUARANTINE_SUMMARY_SQL, ["stage", "reason"]),
     "driver_kpis": (records_sql.DRIVER_KPIS_SQL, ["driver_ref"]),
     "driver_streaks": (records_sql.DRIVER_STREAKS_SQL, ["driver_ref", "streak"]),
