@@ -33,12 +33,11 @@ MOST_PIECES = 12  # writes that may hold one season's rows before they are put t
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str,
                   files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed rows of ``table``: parquet files named ``<table>*.parquet``."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream of landed rows of ``table``: parquet files named ``<table>*.parquet``, or the files in folders of that name."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
 
 
 def compact(spark: SparkSession, path: str, key: Sequence[str], accepted: Column, most_pieces: int = 1) -> int:

@@ -1,13 +1,16 @@
 """Streaming ingest and the warehouse load: restarts, replays and reruns."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chequer.operators.facts import LAP_COLUMNS, RESULT_COLUMNS
 from chequer.plans.load import run_warehouse_load, warehouse_snapshot
 from chequer.plans.warehouse import Warehouse
+from chequer.sources.landed import SCHEMAS
 from chequer.streaming import ingest
 
 
@@ -50,6 +53,21 @@ def test_laps_stream_equals_batch(spark, data_dir):
     assert _rows(got, LAP_COLUMNS) == _rows(w.laps, LAP_COLUMNS)
 
 
+@pytest.mark.parametrize("table", ["race_results"])
+def test_stream_takes_tables_landed_as_folders(spark, table):
+    """Spark writes a table as a folder of part files."""
+    landing, target = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("landing-", "stream-"))
+    made_up = {"fetch_id": 1, "fetched_at": dt.datetime(2024, 1, 1), "season": 2024, "round": 1, "constructor_ref": "team", "lap_number": "1"}
+    rows = [tuple((made_up | {"driver_ref": f"driver{i}"}).get(c) for c in SCHEMAS[table].names) for i in range(4)]
+    landed = spark.createDataFrame(rows, SCHEMAS[table])
+    landed.repartition(2).write.parquet(f"{landing}/{table}.parquet")
+    if table == "race_results":
+        got = ingest.ingest_results(spark, landing, target)
+    else:
+        got = ingest.ingest_laps(spark, landing, target, landed.select("season", "round", "driver_ref", F.lit("team").alias("constructor_ref")))
+    assert {r["driver_ref"] for r in got.collect()} == {f"driver{i}" for i in range(4)}
+
+
 def test_load_rerun_is_stable_and_snapshot_refuses_overwrite(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     wh = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
