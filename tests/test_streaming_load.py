@@ -53,7 +53,7 @@ def test_laps_stream_equals_batch(spark, data_dir):
     assert _rows(got, LAP_COLUMNS) == _rows(w.laps, LAP_COLUMNS)
 
 
-@pytest.mark.parametrize("table", ["race_results"])
+@pytest.mark.parametrize("table", ["race_results", "lap_timings"])
 def test_stream_takes_tables_landed_as_folders(spark, table):
     """Spark writes a table as a folder of part files."""
     landing, target = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("landing-", "stream-"))
