@@ -27,7 +27,7 @@ from chequer.operators.stage import AUDIT_SCHEMA, load_fact, races_without_resul
 from chequer.operators.upsert import store_members
 from chequer.operators.versions import current_version, read_table, replace_partitions, table_exists
 from chequer.plans.warehouse import MEMBER_IDS, WAREHOUSE_TABLES, Warehouse, count_pit_stops
-from chequer.session import scratch_path
+from chequer.session import cleaning_settings, scratch_path
 from chequer.sources.landed import LandedTables
 
 STAGES = ("reference", "results", "qualifying", "pit_stops", "laps", "standings")
@@ -148,8 +148,9 @@ def write_quarantine(w: Warehouse, target_dir: str) -> DataFrame:
     builds = [("results", w.results_build), ("qualifying", w.qualifying_build),
               ("pitstops", w.pit_stops_build), ("laps", w.laps_build),
               ("standings", w.driver_standings_build), ("standings", w.constructor_standings_build)]
-    for stage, build in builds:
-        build.rejects.withColumn("stage", F.lit(stage)).write.mode("append").parquet(target_dir)
+    with cleaning_settings(w.spark):
+        for stage, build in builds:
+            build.rejects.withColumn("stage", F.lit(stage)).write.mode("append").parquet(target_dir)
     return w.spark.read.parquet(target_dir)
 
 

@@ -26,6 +26,7 @@ from chequer.operators import facts as fb
 from chequer.operators.dedupe import latest_per_key
 from chequer.operators.upsert import PARTITION_COLUMN, in_partitions
 from chequer.operators.versions import append_rows, current_version, read_table, read_version, replace_partitions
+from chequer.session import cleaning_settings
 from chequer.sources.landed import SCHEMAS
 
 MOST_PIECES = 12  # writes that may hold one season's rows before they are put together
@@ -61,7 +62,9 @@ def batch_writer(path: str, clean: Callable[[DataFrame], DataFrame], key: Sequen
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"  # kept over restarts
-        if append_rows(spark, path, clean(batch), PARTITION_COLUMN, mark=(stream, batch_id)):
+        with cleaning_settings(spark):
+            new = append_rows(spark, path, clean(batch), PARTITION_COLUMN, mark=(stream, batch_id))
+        if new:
             compact(spark, path, key, accepted, MOST_PIECES)
     return write
 

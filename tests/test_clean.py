@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chequer.functions import clean as C
 from chequer.operators import facts
-from chequer.session import scratch_path
+from chequer.session import cleaning_settings, scratch_path
 from chequer.sources.landed import SCHEMAS
 
 
@@ -142,6 +142,18 @@ def test_qualifying_lap_pit_rules(spark):
     assert len(p) == 1 and p[0]["duration"] is None and pits.judged_once(scratch_path(spark, "judged"))[1]["missing_values_fixed"] == 1
 
 
+def test_cleaning_moves_landed_rows_once(spark, capsys):
+    """Joining the constructor and finding the newest copy leave a race's laps where they are; stored facts drop the landed values."""
+    results = spark.createDataFrame([(2024, 1, "ham", "merc")], "season int, round int, driver_ref string, constructor_ref string")
+    landed = _landed(spark, "lap_timings", [dict(fetch_id=1, fetched_at=T0, season=2024, round=1, lap_number=n, driver_ref="ham") for n in ("0", "1")])
+    laps = facts.clean_laps(facts.by_race(landed), results)
+    with cleaning_settings(spark):
+        laps.rows.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2  # the laps and the results
+    once, _ = laps.judged_once(scratch_path(spark, "judged"))
+    assert {r["lap"]: r[facts.LANDED_ROW] is None for r in once.judged.collect()} == {0: False, 1: True}
+
+
 def test_standings_round_and_team(spark):
     b = facts.clean_driver_standings(_landed(spark, "driver_standings_rows", [
         dict(fetch_id=1, fetched_at=T0, season=2024, requested_round=None, list_round="0",
