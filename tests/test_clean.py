@@ -49,6 +49,14 @@ def test_race_time(spark):
     assert got == [5000123, 4340908, 3971620, 22140, None]
 
 
+def test_embedded_times_are_parsed_few_times(spark, capsys):
+    """Every rule applied to a value inside a JSON text parses that text again."""
+    spark.createDataFrame([('{"millis": " 5000123 "}',)], "v string").select(C.race_time_ms("v").alias("ms")).explain()
+    assert 1 <= capsys.readouterr().out.count("get_json_object(") <= 3
+    assert _one(spark, C.race_time_ms, ['{"millis": " 5000123 "}', '{"millis": "N/A"}', '{"time": "1"}']) == [5000123, None, None]
+    assert _one(spark, C.fastest_lap_seconds, ['{"time": "1:35.707", "milliseconds": "95707"}', '{"time": "1:35.7", "milliseconds": "0"}', "0"]) == [95.707, 95.7, 0.0]
+
+
 def test_name_gain_ref(spark):
     df = spark.createDataFrame([("Lewis", "Hamilton", 5, 2), (None, "Hamilton", 2, 5),
                                 ("A", None, 0, 2), ("B", "C", 3, None)],
