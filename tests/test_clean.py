@@ -57,6 +57,14 @@ def test_embedded_times_are_parsed_few_times(spark, capsys):
     assert _one(spark, C.fastest_lap_seconds, ['{"time": "1:35.707", "milliseconds": "95707"}', '{"time": "1:35.7", "milliseconds": "0"}', "0"]) == [95.707, 95.7, 0.0]
 
 
+def test_cleaned_pages_come_in_parts_that_follow_their_number(spark, capsys):
+    """Cleaned rows take far more memory than landed ones, so the usual number of parts is too small for a large landing."""
+    landed = facts.by_race(_landed(spark, "lap_timings", []))
+    with cleaning_settings(spark):
+        landed.explain()
+    assert ", 2000)" in capsys.readouterr().out
+
+
 def test_name_gain_ref(spark):
     df = spark.createDataFrame([("Lewis", "Hamilton", 5, 2), (None, "Hamilton", 2, 5),
                                 ("A", None, 0, 2), ("B", "C", 3, None)],
